@@ -41,3 +41,23 @@ def sessionize(df: DataFrame, *, user: str, ts: str, gap_seconds: int, tie: str
     numbered = scan.running(starts, [scan.total(SESSION, F.col("_start"))], order=[ts, tie],
                             keys=[user], inclusive=True, bucket=bucket)
     return numbered.drop("_prev_ts", "_start").withColumn(SESSION, F.col(SESSION).cast("long"))
+
+
+def sessionize_intervals(df: DataFrame, *, user: str, start: str, last: str, gap_seconds: int,
+                         tie: str = "seq", width_seconds: int | None = None) -> DataFrame:
+    """Add ``session_no`` to rows that each cover ``[start, last]``.
+
+    Used to merge already-built partial sessions with new rows: an interval
+    opens a new session when it starts more than ``gap_seconds`` after the
+    greatest ``last`` of the user's earlier intervals (by start, then tie).
+    """
+    width = width_seconds or scan.bucket_width(df, start)
+    bucket = F.floor(F.col(start) / F.lit(width))
+    with_prev = scan.running(df, [scan.maximum("_prev_last", F.col(last))], order=[start, tie],
+                             keys=[user], inclusive=False, bucket=bucket)
+    starts = with_prev.withColumn(
+        "_start", (F.col("_prev_last").isNull()
+                   | ((F.col(start) - F.col("_prev_last")) > F.lit(gap_seconds))).cast("int"))
+    numbered = scan.running(starts, [scan.total(SESSION, F.col("_start"))], order=[start, tie],
+                            keys=[user], inclusive=True, bucket=bucket)
+    return numbered.drop("_prev_last", "_start").withColumn(SESSION, F.col(SESSION).cast("long"))

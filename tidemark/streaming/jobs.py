@@ -1,0 +1,482 @@
+"""Structured Streaming jobs over tables read as ordered streams.
+
+Sources are folders of Parquet files read with ``readStream``; files are
+delivered in order, each micro-batch in ``seq`` order.  Jobs whose result
+depends on the watermark a row sees on arrival use ``foreachBatch``: each
+batch is processed with the same exact operators as the batch jobs, with a
+small carried state (greatest event time, open panes, open sessions, recent
+events, per-key totals) kept in per-batch snapshots.  Outputs are written
+per batch id and replace an earlier attempt of the same batch, so a stop and
+restart from the checkpoint neither loses nor repeats a row.  The ingest job
+uses Spark's own exactly-once file sink.
+
+``flush`` closes every open window once a bounded input has been read in
+full, as the end of the stream does.
+"""
+
+from __future__ import annotations
+
+from typing import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.functions.behavior import is_view
+from tidemark.functions.text import route_by_length
+from tidemark.functions.time import HOUR_S, in_valid_range, window_end_ms
+from tidemark.operators import scan
+from tidemark.operators import watermark as wmk
+from tidemark.operators.ranking import top_n_by_count
+from tidemark.operators.sessions import SESSION, sessionize_intervals
+from tidemark.plans.ingest import EVENT_COLUMNS, first_arrivals
+from tidemark.plans.late_data import ASCENDING_DELAY_MS, DEDUP_LATENESS_S, SESSION_LATENESS_S
+from tidemark.plans.words import token_rows
+from tidemark.session import new_work_dir
+from tidemark.sources.tables import SCHEMAS
+from tidemark.streaming.state import FINAL_BATCH, SCALAR, BatchStore, scalar_state
+
+SESSION_GAP_S = 1_800
+
+
+# ------------------------------------------------------------------ plumbing
+
+def ordered_stream(spark: SparkSession, source_dir: str, table: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files ``<table>*.parquet`` of ``source_dir`` in delivery order."""
+    reader = (spark.readStream.schema(SCHEMAS[table])
+              .option("pathGlobFilter", f"{table}*.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(source_dir)
+
+
+def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
+                  checkpoint: str, max_batches: int | None = None) -> None:
+    """Process everything available now (or at most ``max_batches`` batches), then stop."""
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if max_batches is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
+    query = writer.trigger(processingTime="0 seconds").start()
+    try:
+        while True:
+            progress = query.recentProgress
+            done = [p for p in progress if p.get("numInputRows", 0) > 0]
+            if len(done) >= max_batches or not query.isActive:
+                break
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+
+
+def _carried_max(store: BatchStore, batch_id: int) -> int | None:
+    row = store.load_state("max_ts", batch_id, SCALAR).first()
+    return None if row is None else row["value"]
+
+
+def _new_max(carried: int | None, batch_max: int | None) -> int | None:
+    vals = [v for v in (carried, batch_max) if v is not None]
+    return max(vals) if vals else None
+
+
+def _with_prev_max(valid: DataFrame, carried: int | None) -> DataFrame:
+    """Each valid row's greatest earlier time, counting earlier batches too."""
+    out = wmk.with_prev_max(valid)
+    if carried is not None:
+        out = out.withColumn(wmk.PREV_MAX, F.greatest(F.col(wmk.PREV_MAX), F.lit(carried)))
+    return out
+
+
+class _Job:
+    """Common parts: a work folder with checkpoint, outputs and state."""
+
+    def __init__(self, spark: SparkSession, work_dir: str):
+        self.spark = spark
+        self.work_dir = work_dir.rstrip("/")
+        self.store = BatchStore(spark, f"{self.work_dir}/data")
+        self.checkpoint = f"{self.work_dir}/checkpoint"
+
+    def run(self, stream: DataFrame, max_batches: int | None = None) -> None:
+        run_available(stream, self.process, self.checkpoint, max_batches)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        raise NotImplementedError
+
+
+# --------------------------------------------------- watermarked hot items
+
+PANES = T.StructType([T.StructField("item_id", T.LongType()),
+                      T.StructField("window_end", T.LongType()),
+                      T.StructField("view_count", T.LongType())])
+TOP = T.StructType([T.StructField("window_end", T.LongType()),
+                    T.StructField("rank", T.IntegerType()),
+                    T.StructField("item_id", T.LongType()),
+                    T.StructField("view_count", T.LongType())])
+
+
+def _top3(panes: DataFrame) -> DataFrame:
+    return (top_n_by_count(panes, 3, group=["window_end"], item="item_id", count="view_count")
+            .select("window_end", "rank", "item_id", "view_count"))
+
+
+class HotItemsStream(_Job):
+    """Hourly item views under a watermark ``delay_ms`` behind the greatest time.
+
+    Each pane is emitted once, when the watermark passes its window; with
+    ``rank`` each closed window's top three are emitted too.  Rows outside
+    the valid time range are written to the ``set_aside`` output.
+    """
+
+    def __init__(self, spark: SparkSession, work_dir: str, delay_ms: int = ASCENDING_DELAY_MS,
+                 rank: bool = False):
+        super().__init__(spark, work_dir)
+        self.delay_ms = delay_ms
+        self.rank = rank
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            carried = _carried_max(self.store, batch_id)
+            valid = batch.where(in_valid_range("timestamp"))
+            self.store.emit(batch.where(~in_valid_range("timestamp")), "set_aside", batch_id)
+            with_prev = _with_prev_max(valid, carried)
+            we = window_end_ms("timestamp", HOUR_S)
+            kept = with_prev.where(is_view()).where(
+                wmk.classify(wmk.watermark_ms(self.delay_ms), we, 0) == wmk.ON_TIME)
+            new = kept.groupBy("item_id", we.alias("window_end")).agg(
+                F.count(F.lit(1)).alias("view_count"))
+            panes = (self.store.load_state("open_panes", batch_id, PANES).unionByName(new)
+                     .groupBy("item_id", "window_end")
+                     .agg(F.sum("view_count").cast("long").alias("view_count"))).persist()
+            new_max = _new_max(carried, valid.agg(F.max("timestamp")).first()[0])
+            closed_when = (F.lit(False) if new_max is None else
+                           F.col("window_end") - 1 <= F.lit(new_max * 1000 - self.delay_ms))
+            self.store.emit(panes.where(closed_when), "panes", batch_id)
+            if self.rank:
+                self.store.emit(_top3(panes.where(closed_when)), "top3", batch_id)
+            self.store.save_state(panes.where(~closed_when), "open_panes", batch_id)
+            self.store.save_state(scalar_state(self.spark, new_max), "max_ts", batch_id)
+            panes.unpersist()
+        finally:
+            batch.unpersist()
+
+    def flush(self) -> None:
+        """Close every open window: the input is complete."""
+        open_panes = self.store.last_state("open_panes", PANES)
+        self.store.emit(open_panes, "panes", FINAL_BATCH)
+        if self.rank:
+            self.store.emit(_top3(open_panes), "top3", FINAL_BATCH)
+
+    def panes(self) -> DataFrame:
+        return self.store.read_out("panes", PANES)
+
+    def top3(self) -> DataFrame:
+        return self.store.read_out("top3", TOP)
+
+
+def hot_items_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly item views on the clickstream read as a stream, ascending watermark."""
+    job = HotItemsStream(spark, new_work_dir(spark, "hot_items_hourly_stream"))
+    job.run(ordered_stream(spark, tables_dir, "user_behavior"))
+    job.flush()
+    return job.panes()
+
+
+def hot_items_top3_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top three items per hour on the stream, each window ranked once when it closes."""
+    job = HotItemsStream(spark, new_work_dir(spark, "hot_items_top3_stream"), rank=True)
+    job.run(ordered_stream(spark, tables_dir, "user_behavior"))
+    job.flush()
+    return job.top3()
+
+
+# ------------------------------------------------------------- stream dedup
+
+EVENTS = T.StructType([T.StructField("user_id", T.LongType()),
+                       T.StructField("item_id", T.LongType()),
+                       T.StructField("category_id", T.IntegerType()),
+                       T.StructField("behavior", T.StringType()),
+                       T.StructField("timestamp", T.LongType())])
+BEHAVIOR = SCHEMAS["user_behavior"]
+
+
+def _same_event(left: DataFrame, right: DataFrame) -> Column:
+    cond = None
+    for c in EVENT_COLUMNS:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+class DedupStream(_Job):
+    """Drops too-late rows and replays; remembers events only while a replay
+    could still arrive in time (``lateness_s`` behind the greatest time)."""
+
+    def __init__(self, spark: SparkSession, work_dir: str, lateness_s: int = DEDUP_LATENESS_S):
+        super().__init__(spark, work_dir)
+        self.lateness_s = lateness_s
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            carried = _carried_max(self.store, batch_id)
+            valid = batch.where(in_valid_range("timestamp"))
+            self.store.emit(batch.where(~in_valid_range("timestamp")), "set_aside", batch_id)
+            with_prev = _with_prev_max(valid, carried)
+            in_time = with_prev.where(
+                F.col(wmk.PREV_MAX).isNull()
+                | ((F.col(wmk.PREV_MAX) - F.col("timestamp")) < self.lateness_s))
+            firsts = first_arrivals(in_time.drop(wmk.PREV_MAX)).alias("n")
+            seen = self.store.load_state("seen", batch_id, EVENTS).alias("s")
+            fresh = firsts.join(seen, _same_event(firsts, seen), "left_anti").persist()
+            self.store.emit(fresh.select(*BEHAVIOR.fieldNames()), "kept", batch_id)
+            new_max = _new_max(carried, valid.agg(F.max("timestamp")).first()[0])
+            remembered = seen.select(*EVENT_COLUMNS).unionByName(fresh.select(*EVENT_COLUMNS))
+            if new_max is not None:
+                remembered = remembered.where(
+                    F.col("timestamp") >= F.lit(new_max - self.lateness_s))
+            self.store.save_state(remembered, "seen", batch_id)
+            self.store.save_state(scalar_state(self.spark, new_max), "max_ts", batch_id)
+            fresh.unpersist()
+        finally:
+            batch.unpersist()
+
+    def kept(self) -> DataFrame:
+        return self.store.read_out("kept", BEHAVIOR)
+
+
+def behavior_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replayed events dropped from the clickstream stream, one-hour lateness bound."""
+    job = DedupStream(spark, new_work_dir(spark, "behavior_stream_dedup"))
+    job.run(ordered_stream(spark, tables_dir, "user_behavior"))
+    return job.kept()
+
+
+# ---------------------------------------------------------- stream sessions
+
+OPEN_SESSIONS = T.StructType([T.StructField("user_id", T.LongType()),
+                              T.StructField("start", T.LongType()),
+                              T.StructField("last", T.LongType()),
+                              T.StructField("events", T.LongType()),
+                              T.StructField("views", T.LongType()),
+                              T.StructField("buys", T.LongType()),
+                              T.StructField("seq", T.LongType())])
+SESSIONS = T.StructType([T.StructField("user_id", T.LongType()),
+                         T.StructField("session_start", T.TimestampType()),
+                         T.StructField("session_end", T.TimestampType()),
+                         T.StructField("events", T.LongType()),
+                         T.StructField("views", T.LongType()),
+                         T.StructField("buys", T.LongType())])
+
+
+def _session_rows(sessions: DataFrame, gap_s: int) -> DataFrame:
+    return sessions.select("user_id", F.timestamp_seconds("start").alias("session_start"),
+                           F.timestamp_seconds(F.col("last") + F.lit(gap_s)).alias("session_end"),
+                           "events", "views", "buys")
+
+
+class SessionStream(_Job):
+    """Gap sessions per user; a session is emitted once no in-time row can reach it."""
+
+    def __init__(self, spark: SparkSession, work_dir: str, gap_s: int = SESSION_GAP_S,
+                 lateness_s: int = SESSION_LATENESS_S):
+        super().__init__(spark, work_dir)
+        self.gap_s = gap_s
+        self.lateness_s = lateness_s
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            carried = _carried_max(self.store, batch_id)
+            valid = batch.where(in_valid_range("timestamp"))
+            self.store.emit(batch.where(~in_valid_range("timestamp")), "set_aside", batch_id)
+            with_prev = _with_prev_max(valid, carried)
+            kept = with_prev.where(
+                F.col(wmk.PREV_MAX).isNull()
+                | ((F.col(wmk.PREV_MAX) - F.col("timestamp")) <= self.lateness_s))
+            rows = kept.select(
+                "user_id", F.col("timestamp").alias("start"), F.col("timestamp").alias("last"),
+                F.lit(1).cast("long").alias("events"), is_view().cast("long").alias("views"),
+                (F.col("behavior") == "buy").cast("long").alias("buys"), "seq")
+            rows = rows.fillna(0, ["views", "buys"])
+            items = self.store.load_state("open_sessions", batch_id, OPEN_SESSIONS).unionByName(rows)
+            numbered = sessionize_intervals(items, user="user_id", start="start", last="last",
+                                            gap_seconds=self.gap_s, tie="seq")
+            sessions = numbered.groupBy("user_id", SESSION).agg(
+                F.min("start").alias("start"), F.max("last").alias("last"),
+                F.sum("events").cast("long").alias("events"),
+                F.sum("views").cast("long").alias("views"),
+                F.sum("buys").cast("long").alias("buys"), F.min("seq").alias("seq")).persist()
+            new_max = _new_max(carried, valid.agg(F.max("timestamp")).first()[0])
+            closed_when = (F.lit(False) if new_max is None else
+                           F.col("last") + F.lit(self.gap_s) < F.lit(new_max - self.lateness_s))
+            self.store.emit(_session_rows(sessions.where(closed_when), self.gap_s), "sessions",
+                            batch_id)
+            self.store.save_state(sessions.where(~closed_when).select(*OPEN_SESSIONS.fieldNames()),
+                                  "open_sessions", batch_id)
+            self.store.save_state(scalar_state(self.spark, new_max), "max_ts", batch_id)
+            sessions.unpersist()
+        finally:
+            batch.unpersist()
+
+    def flush(self) -> None:
+        open_sessions = self.store.last_state("open_sessions", OPEN_SESSIONS)
+        self.store.emit(_session_rows(open_sessions, self.gap_s), "sessions", FINAL_BATCH)
+
+    def sessions(self) -> DataFrame:
+        return self.store.read_out("sessions", SESSIONS)
+
+
+def user_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User sessions on the clickstream stream with a ten-minute lateness bound."""
+    job = SessionStream(spark, new_work_dir(spark, "user_sessions_stream"))
+    job.run(ordered_stream(spark, tables_dir, "user_behavior"))
+    job.flush()
+    return job.sessions()
+
+
+# ----------------------------------------------------------- running counts
+
+KEY_TOTALS = T.StructType([T.StructField("key", T.LongType()),
+                           T.StructField("total", T.LongType())])
+WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()),
+                            T.StructField("total", T.LongType())])
+
+
+def _add_nullable(a: Column, b: Column) -> Column:
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+
+
+class RollingSumStream(_Job):
+    """One row per pair with its key's running sum; per-key totals carried over."""
+
+    OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("key", T.LongType()),
+                        T.StructField("value", T.LongType()),
+                        T.StructField("running_sum", T.LongType())])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("seq", "key", "value")
+        local = scan.running(rows, [scan.total("_local", F.col("value"))], order=["seq"],
+                             keys=["key"])
+        carried = self.store.load_state("totals", batch_id, KEY_TOTALS)
+        out = local.join(carried, "key", "left").select(
+            "seq", "key", "value", _add_nullable(F.col("total"), F.col("_local"))
+            .alias("running_sum"))
+        self.store.emit(out, "rows", batch_id)
+        batch_totals = rows.groupBy("key").agg(F.sum("value").alias("_b"))
+        merged = carried.join(batch_totals, "key", "full_outer").select(
+            "key", _add_nullable(F.col("total"), F.col("_b")).alias("total"))
+        self.store.save_state(merged, "totals", batch_id)
+
+    def rows(self) -> DataFrame:
+        return self.store.read_out("rows", self.OUT)
+
+
+def rolling_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-key sums on the pairs read as a stream, one row per pair."""
+    job = RollingSumStream(spark, new_work_dir(spark, "rolling_sum_stream"))
+    job.run(ordered_stream(spark, tables_dir, "pairs"))
+    return job.rows()
+
+
+class ShortWordStream(_Job):
+    """Running counts of words under ``short_below`` characters, one row per
+    occurrence; longer tokens go to the ``equalFive`` and ``overFive`` outputs."""
+
+    OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
+                        T.StructField("word", T.StringType()),
+                        T.StructField("running_count", T.LongType())])
+    SIDE = T.StructType([T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
+                         T.StructField("token", T.StringType()),
+                         T.StructField("route", T.StringType())])
+
+    def __init__(self, spark: SparkSession, work_dir: str, short_below: int = 5):
+        super().__init__(spark, work_dir)
+        self.short_below = short_below
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        toks = token_rows(batch, ["seq"]).persist()
+        try:
+            side = toks.where(F.length("token") >= self.short_below).select(
+                "seq", "pos", "token", route_by_length("token", self.short_below).alias("route"))
+            self.store.emit(side, "side", batch_id)
+            short = toks.where(F.length("token") < self.short_below).withColumnRenamed(
+                "token", "word")
+            local = scan.running(short, [scan.count("_local")], order=["seq", "pos"],
+                                 keys=["word"])
+            carried = self.store.load_state("counts", batch_id, WORD_COUNTS)
+            out = local.join(carried, "word", "left").select(
+                "seq", "pos", "word",
+                (F.coalesce(F.col("total"), F.lit(0)) + F.col("_local")).alias("running_count"))
+            self.store.emit(out, "rows", batch_id)
+            batch_counts = short.groupBy("word").agg(F.count(F.lit(1)).alias("_b"))
+            merged = carried.join(batch_counts, "word", "full_outer").select(
+                "word", (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("_b"), F.lit(0)))
+                .alias("total"))
+            self.store.save_state(merged, "counts", batch_id)
+        finally:
+            toks.unpersist()
+
+    def rows(self) -> DataFrame:
+        return self.store.read_out("rows", self.OUT)
+
+    def side(self) -> DataFrame:
+        return self.store.read_out("side", self.SIDE)
+
+
+def short_word_running_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts of short words on the text stream, one row per occurrence."""
+    job = ShortWordStream(spark, new_work_dir(spark, "short_word_running_count_stream"))
+    job.run(ordered_stream(spark, tables_dir, "text_lines"))
+    return job.rows()
+
+
+# ------------------------------------------------------------- text ingest
+
+INGESTED = T.StructType([T.StructField("seq", T.LongType()),
+                         T.StructField("arrival_ts", T.TimestampType()),
+                         T.StructField("channel", T.StringType()),
+                         T.StructField("line", T.StringType()),
+                         T.StructField("arrival_date", T.DateType())])
+
+
+def ingest_text(stream: DataFrame, table_path: str, checkpoint: str,
+                max_batches: int | None = None) -> None:
+    """Append the line stream to a Parquet table partitioned by arrival date.
+
+    Spark's file sink commits each batch's files in its log, so a restart
+    from the checkpoint writes every row exactly once.
+    """
+    out = stream.withColumn("arrival_date", F.to_date("arrival_ts"))
+    writer = (out.writeStream.format("parquet").partitionBy("arrival_date")
+              .option("checkpointLocation", checkpoint).option("path", table_path))
+    if max_batches is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
+    query = writer.trigger(processingTime="0 seconds").start()
+    try:
+        while query.isActive:
+            done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+            if len(done) >= max_batches:
+                break
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+
+
+def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(INGESTED).parquet(table_path).select(*INGESTED.fieldNames())
+
+
+def text_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text line stream ingested exactly once into a date-partitioned table."""
+    work = new_work_dir(spark, "text_stream_ingest")
+    ingest_text(ordered_stream(spark, tables_dir, "text_lines"), f"{work}/table",
+                f"{work}/checkpoint")
+    return read_ingested(spark, f"{work}/table")
+
+
+TEXT_STREAM_INGEST_SQL = """
+SELECT seq, arrival_ts, channel, line, CAST(arrival_ts AS DATE) AS arrival_date FROM text_lines
+"""
