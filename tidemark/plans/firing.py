@@ -87,10 +87,10 @@ def _numbered_views(views: DataFrame, size_seconds: int, *,
                     rows_per_bucket: int | None = None) -> DataFrame:
     """Views with their global position ``g`` and position within their pane ``i``."""
     with_end = views.withColumn("window_end", window_end_ms("timestamp", size_seconds))
-    numbered = scan.running(with_end, [scan.count("g")], order=["seq"],
-                            rows_per_bucket=rows_per_bucket)
+    width = scan.bucket_width(views, "seq", rows_per_bucket)
+    numbered = scan.running(with_end, [scan.count("g")], order=["seq"], width=width)
     return scan.running(numbered, [scan.count("view_count")], order=["seq"],
-                        keys=["item_id", "window_end"], rows_per_bucket=rows_per_bucket)
+                        keys=["item_id", "window_end"], width=width)
 
 
 def feed_every_n(views: DataFrame, n: int = FEED_EVERY, *,
@@ -128,9 +128,11 @@ def feed_every_n_purge(views: DataFrame, n: int = PURGE_EVERY, *,
     """On every n-th view overall, the views of that pane since its previous firing."""
     numbered = _numbered_views(views, HALF_DAY_S, rows_per_bucket=rows_per_bucket)
     fired = numbered.where(F.pmod(F.col("g"), F.lit(n)) == 0)
+    # Firings are a 1/n sample of the views, so buckets n times as wide hold
+    # as many rows as the view buckets did.
+    width = scan.bucket_width(views, "seq", rows_per_bucket) * n
     prev = scan.running(fired, [scan.maximum("_prev", F.col("view_count"))], order=["seq"],
-                        keys=["item_id", "window_end"], inclusive=False,
-                        rows_per_bucket=rows_per_bucket)
+                        keys=["item_id", "window_end"], inclusive=False, width=width)
     since = (F.col("view_count") - F.coalesce(F.col("_prev"), F.lit(0))).alias("view_count")
     out = prev.select("seq", "item_id", "window_end", since)
     return out.select("seq", "item_id", "window_end", "view_count",

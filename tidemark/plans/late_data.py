@@ -28,10 +28,11 @@ DEDUP_LATENESS_S = 3_600
 SESSION_LATENESS_S = 600
 
 
-def valid_with_prev_max(behavior: DataFrame, *, rows_per_bucket: int | None = None) -> DataFrame:
+def valid_with_prev_max(behavior: DataFrame, *, rows_per_bucket: int | None = None,
+                        width: int | None = None) -> DataFrame:
     """Valid rows with the greatest event time among earlier valid rows."""
     valid = behavior.where(in_valid_range("timestamp"))
-    return wmk.with_prev_max(valid, rows_per_bucket=rows_per_bucket)
+    return wmk.with_prev_max(valid, rows_per_bucket=rows_per_bucket, width=width)
 
 
 # ---------------------------------------------------------------- audit
@@ -148,7 +149,8 @@ GROUP BY 1, 2
 def late_updates(behavior: DataFrame, allowed_lateness_ms: int = LATE_UPDATES_LATENESS_MS, *,
                  rows_per_bucket: int | None = None) -> DataFrame:
     """On-time pane counts plus one re-emitted count per accepted late view."""
-    valid = valid_with_prev_max(behavior, rows_per_bucket=rows_per_bucket)
+    width = scan.bucket_width(behavior.where(in_valid_range("timestamp")), "seq", rows_per_bucket)
+    valid = valid_with_prev_max(behavior, width=width)
     we = window_end_ms("timestamp", HOUR_S)
     views = valid.where(is_view()).select(
         "seq", "item_id", we.alias("window_end"),
@@ -158,8 +160,7 @@ def late_updates(behavior: DataFrame, allowed_lateness_ms: int = LATE_UPDATES_LA
         F.count(F.lit(1)).alias("on_time_count"), F.max("seq").alias("trigger_seq"))
     late = views.where(F.col("status") == wmk.LATE).select("seq", "item_id", "window_end")
     late_numbered = scan.running(late, [scan.count("late_so_far")], order=["seq"],
-                                 keys=["item_id", "window_end"],
-                                 rows_per_bucket=rows_per_bucket)
+                                 keys=["item_id", "window_end"], width=width)
     late_rows = (late_numbered
                  .join(on_time.select("item_id", "window_end", "on_time_count"),
                        ["item_id", "window_end"], "left")

@@ -37,31 +37,41 @@ def _int_field(text: Column, dtype: str) -> Column:
 
 
 def parse_lines(feed: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``status`` (good, bad, skipped), ``reason`` and the five typed fields."""
+    """Add ``status`` (good, bad, skipped), ``reason`` and the five typed fields.
+
+    Fields are split and typed in one projection and judged in the next, so
+    each regular expression runs once per line.
+    """
     text = _strip_cr(F.col(line))
     parts = F.split(text, ",", -1)
-    n = F.size(parts)
-    f = [F.get(parts, i) for i in range(5)]
+    staged = feed.select("*", text.alias("_text"), F.size(parts).alias("_n"),
+                         *[F.get(parts, i).alias(f"_f{i}") for i in range(5)])
     typed = {
-        "user_id": _int_field(f[0], "bigint"),
-        "item_id": _int_field(f[1], "bigint"),
-        "category_id": _int_field(f[2], "int"),
-        "behavior": f[3],
-        "timestamp": _int_field(f[4], "bigint"),
+        "user_id": _int_field(F.col("_f0"), "bigint"),
+        "item_id": _int_field(F.col("_f1"), "bigint"),
+        "category_id": _int_field(F.col("_f2"), "int"),
+        "behavior": F.col("_f3"),
+        "timestamp": _int_field(F.col("_f4"), "bigint"),
     }
-    blank = F.regexp_replace(text, "[ \t]", "") == F.lit("")
-    reason = (F.when(blank, F.lit("blank line"))
-               .when(text == F.lit(HEADER), F.lit("header line"))
+    blank = F.regexp_replace(F.col("_text"), "[ \t]", "") == F.lit("")
+    typed_df = staged.select(*feed.columns, "_n", (blank | (F.col("_text") == F.lit(HEADER)))
+                             .alias("_skip"), blank.alias("_blank"),
+                             *[typed[k].alias(k) for k in FIELDS])
+    n = F.col("_n")
+    reason = (F.when(F.col("_blank"), F.lit("blank line"))
+               .when(F.col("_skip"), F.lit("header line"))
                .when(n != 5, F.concat(F.lit("expected 5 fields, found "), n.cast("string")))
-               .when(typed["user_id"].isNull(), F.lit("bad user_id"))
-               .when(typed["item_id"].isNull(), F.lit("bad item_id"))
-               .when(typed["category_id"].isNull(), F.lit("bad category_id"))
-               .when(typed["timestamp"].isNull(), F.lit("bad timestamp")))
-    status = (F.when(blank | (text == F.lit(HEADER)), F.lit(SKIPPED))
+               .when(F.col("user_id").isNull(), F.lit("bad user_id"))
+               .when(F.col("item_id").isNull(), F.lit("bad item_id"))
+               .when(F.col("category_id").isNull(), F.lit("bad category_id"))
+               .when(F.col("timestamp").isNull(), F.lit("bad timestamp")))
+    status = (F.when(F.col("_skip"), F.lit(SKIPPED))
                .when(reason.isNull(), F.lit(GOOD))
                .otherwise(F.lit(BAD)))
-    return feed.select("*", status.alias("status"), reason.alias("reason"),
-                       *[F.when(status == F.lit(GOOD), typed[k]).alias(k) for k in FIELDS])
+    judged = typed_df.select("*", status.alias("status"), reason.alias("reason"))
+    return judged.select(*feed.columns, "status", "reason",
+                         *[F.when(F.col("status") == F.lit(GOOD), F.col(k)).alias(k)
+                           for k in FIELDS])
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
