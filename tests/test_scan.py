@@ -56,3 +56,11 @@ def test_short_words_many_buckets(spark, sf001):
     lines = spark.read.parquet(os.path.join(sf001, "text_lines.parquet"))
     assert_same(wd.short_word_counts(lines, rows_per_bucket=32),
                 wd.SHORT_WORD_RUNNING_COUNT_SQL, sf001)
+
+
+def test_sessions_many_buckets(spark, sf001):
+    from tidemark.functions.time import in_valid_range
+    from tidemark.plans import clickstream as cs
+    rows = spark.read.parquet(os.path.join(sf001, "user_behavior.parquet")).where(
+        in_valid_range("timestamp"))
+    assert_same(cs.sessions_of(rows, rows_per_bucket=16), cs.USER_SESSIONS_SQL, sf001)

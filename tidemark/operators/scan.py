@@ -129,13 +129,19 @@ def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int | None = No
     """
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(order_col).alias("n")).first()
-    n = stats["n"] or 0
-    if n == 0:
+    return width_from_stats(df.sparkSession, stats["lo"], stats["hi"], stats["n"],
+                            rows_per_bucket)
+
+
+def width_from_stats(spark, lo: int | None, hi: int | None, n: int | None,
+                     rows_per_bucket: int | None = None) -> int:
+    """Bucket width from the least and greatest order value and the row count."""
+    if not n:
         return 1
     if rows_per_bucket is None:
-        cores = df.sparkSession.sparkContext.defaultParallelism
+        cores = spark.sparkContext.defaultParallelism
         rows_per_bucket = min(MAX_ROWS_PER_BUCKET, max(MIN_ROWS_PER_BUCKET, n // (4 * cores)))
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
+    span = int(hi) - int(lo) + 1
     return max(1, math.ceil(span * rows_per_bucket / n))
 
 

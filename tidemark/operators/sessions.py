@@ -16,7 +16,7 @@ single giant session is summed map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import scan
@@ -29,18 +29,40 @@ def sessionize(df: DataFrame, *, user: str, ts: str, gap_seconds: int, tie: str
     """Add ``session_no`` to every row (user and time must not be null).
 
     Rows exactly ``gap_seconds`` apart share a session.  ``tie`` orders rows
-    of equal time so the numbering is deterministic.
+    of equal time so the numbering is deterministic.  One shuffle of the rows:
+
+    1. per (user, time bucket), ``lag`` marks session starts after the first
+       row and a running sum counts them;
+    2. per bucket: first and last time and the count of those starts, from
+       the same shuffled rows;
+    3. over each user's buckets (a small table): whether a bucket's first row
+       starts a session (gap to the previous bucket's last time) and how many
+       sessions began in earlier buckets;
+    4. joined back, the session number is the sum of the three parts.
     """
     width = width_seconds or scan.bucket_width(df, ts, rows_per_bucket)
-    bucket = F.floor(F.col(ts) / F.lit(width))
-    with_prev = scan.running(df, [scan.last("_prev_ts", F.col(ts))], order=[ts, tie],
-                             keys=[user], inclusive=False, bucket=bucket)
-    starts = with_prev.withColumn(
-        "_start", (F.col("_prev_ts").isNull()
-                   | ((F.col(ts) - F.col("_prev_ts")) > F.lit(gap_seconds))).cast("int"))
-    numbered = scan.running(starts, [scan.total(SESSION, F.col("_start"))], order=[ts, tie],
-                            keys=[user], inclusive=True, bucket=bucket)
-    return numbered.drop("_prev_ts", "_start").withColumn(SESSION, F.col(SESSION).cast("long"))
+    b = "_sbucket"
+    x = df.withColumn(b, F.coalesce(F.floor(F.col(ts) / F.lit(width)).cast("long"),
+                                    F.lit(0).cast("long")))
+    w = Window.partitionBy(user, b).orderBy(ts, tie)
+    gap = F.lit(gap_seconds)
+    marked = x.withColumn("_ls", F.coalesce((F.col(ts) - F.lag(ts).over(w) > gap).cast("int"),
+                                            F.lit(0)))
+    local = marked.withColumn("_lsum", F.sum("_ls").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    totals = local.groupBy(user, b).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+                                        F.sum("_ls").alias("_starts"))
+    wb = Window.partitionBy(user).orderBy(b)
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    flagged = totals.withColumn("_prev_last", F.max("_last").over(before)).withColumn(
+        "_ff", (F.col("_prev_last").isNull()
+                | (F.col("_first") - F.col("_prev_last") > gap)).cast("long"))
+    prefix = flagged.withColumn(
+        "_before", F.coalesce(F.sum(F.col("_ff") + F.col("_starts")).over(before),
+                              F.lit(0).cast("long"))).select(user, b, "_ff", "_before")
+    joined = local.join(prefix, [user, b], "inner")
+    session = (F.col("_before") + F.col("_ff") + F.col("_lsum")).cast("long")
+    return joined.select(*df.columns, session.alias(SESSION))
 
 
 def sessionize_intervals(df: DataFrame, *, user: str, start: str, last: str, gap_seconds: int,

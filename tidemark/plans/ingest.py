@@ -92,8 +92,8 @@ def file_audit(feed: DataFrame) -> DataFrame:
     Copies are first counted per (file_name, line_no) with a partial
     aggregate; the per-file report then reads one row per distinct line.
     """
-    per_line = feed.groupBy("file_name", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"))
+    per_line = feed.groupBy("file_name", "line_no", "line").agg(
+        F.count(F.lit(1)).alias("copies"))
     parsed = fd.parse_lines(per_line)
     st = F.col("status")
     return parsed.groupBy("file_name").agg(

@@ -36,47 +36,55 @@ def _int_field(text: Column, dtype: str) -> Column:
     return F.when(text.rlike(_INT), text.try_cast(dtype))
 
 
+# The shape of a good line after the carriage return is dropped: integer,
+# integer, integer, any text without a comma, integer.
+GOOD_SHAPE = r"^-?[0-9]+,-?[0-9]+,-?[0-9]+,[^,]*,-?[0-9]+\z"
+
+
 def parse_lines(feed: DataFrame, line: str = "line") -> DataFrame:
     """Add ``status`` (good, bad, skipped), ``reason`` and the five typed fields.
 
-    Fields are split and typed in one projection and judged in the next, so
-    each regular expression runs once per line.
+    One regular expression checks a line's shape; the numbers are then typed
+    with ``try_cast``, which is null when a value does not fit its width.
     """
-    text = _strip_cr(F.col(line))
+    staged = feed.select("*", _strip_cr(F.col(line)).alias("_text"))
+    text = F.col("_text")
     parts = F.split(text, ",", -1)
-    staged = feed.select("*", text.alias("_text"), F.size(parts).alias("_n"),
-                         *[F.get(parts, i).alias(f"_f{i}") for i in range(5)])
+    shaped = text.rlike(GOOD_SHAPE)
     typed = {
-        "user_id": _int_field(F.col("_f0"), "bigint"),
-        "item_id": _int_field(F.col("_f1"), "bigint"),
-        "category_id": _int_field(F.col("_f2"), "int"),
-        "behavior": F.col("_f3"),
-        "timestamp": _int_field(F.col("_f4"), "bigint"),
+        "user_id": F.when(shaped, F.get(parts, 0).try_cast("bigint")),
+        "item_id": F.when(shaped, F.get(parts, 1).try_cast("bigint")),
+        "category_id": F.when(shaped, F.get(parts, 2).try_cast("int")),
+        "behavior": F.when(shaped, F.get(parts, 3)),
+        "timestamp": F.when(shaped, F.get(parts, 4).try_cast("bigint")),
     }
-    blank = F.regexp_replace(F.col("_text"), "[ \t]", "") == F.lit("")
-    typed_df = staged.select(*feed.columns, "_n", (blank | (F.col("_text") == F.lit(HEADER)))
-                             .alias("_skip"), blank.alias("_blank"),
+    blank = F.regexp_replace(text, "[ \t]", "") == F.lit("")
+    header = text == F.lit(HEADER)
+    typed_df = staged.select(*feed.columns, "_text", blank.alias("_blank"),
+                             header.alias("_header"), shaped.alias("_shaped"),
                              *[typed[k].alias(k) for k in FIELDS])
-    n = F.col("_n")
+    fits = (F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+            & F.col("category_id").isNotNull() & F.col("timestamp").isNotNull())
+    n = F.size(F.split(F.col("_text"), ",", -1))
     reason = (F.when(F.col("_blank"), F.lit("blank line"))
-               .when(F.col("_skip"), F.lit("header line"))
+               .when(F.col("_header"), F.lit("header line"))
                .when(n != 5, F.concat(F.lit("expected 5 fields, found "), n.cast("string")))
-               .when(F.col("user_id").isNull(), F.lit("bad user_id"))
-               .when(F.col("item_id").isNull(), F.lit("bad item_id"))
-               .when(F.col("category_id").isNull(), F.lit("bad category_id"))
-               .when(F.col("timestamp").isNull(), F.lit("bad timestamp")))
-    status = (F.when(F.col("_skip"), F.lit(SKIPPED))
-               .when(reason.isNull(), F.lit(GOOD))
+               .when(~F.col("_shaped"), F.lit("a number field is not a plain decimal integer"))
+               .when(~fits, F.lit("a number does not fit its type")))
+    status = (F.when(F.col("_blank") | F.col("_header"), F.lit(SKIPPED))
+               .when(F.col("_shaped") & fits, F.lit(GOOD))
                .otherwise(F.lit(BAD)))
-    judged = typed_df.select("*", status.alias("status"), reason.alias("reason"))
-    return judged.select(*feed.columns, "status", "reason",
-                         *[F.when(F.col("status") == F.lit(GOOD), F.col(k)).alias(k)
-                           for k in FIELDS])
+    return typed_df.select(*feed.columns, status.alias("status"), reason.alias("reason"),
+                           *[F.when(status == F.lit(GOOD), F.col(k)).alias(k) for k in FIELDS])
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no): redelivered copies collapse to one."""
-    return feed.dropDuplicates(["file_name", "line_no"])
+    """One row per (file_name, line_no): redelivered copies collapse to one.
+
+    Copies are identical rows, so a plain ``distinct`` (a hash aggregate on
+    the three columns, partial before the shuffle) removes them.
+    """
+    return feed.select("file_name", "line_no", "line").distinct()
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:

@@ -80,9 +80,16 @@ def _new_max(carried: int | None, batch_max: int | None) -> int | None:
     return max(vals) if vals else None
 
 
-def _with_prev_max(valid: DataFrame, carried: int | None) -> DataFrame:
+def _batch_stats(valid: DataFrame) -> tuple[int, int | None]:
+    """Scan bucket width and greatest event time of a batch, in one pass."""
+    st = valid.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
+                   F.count("seq").alias("n"), F.max("timestamp").alias("ts")).first()
+    return scan.width_from_stats(valid.sparkSession, st["lo"], st["hi"], st["n"]), st["ts"]
+
+
+def _with_prev_max(valid: DataFrame, carried: int | None, width: int) -> DataFrame:
     """Each valid row's greatest earlier time, counting earlier batches too."""
-    out = wmk.with_prev_max(valid)
+    out = wmk.with_prev_max(valid, width=width)
     if carried is not None:
         out = out.withColumn(wmk.PREV_MAX, F.greatest(F.col(wmk.PREV_MAX), F.lit(carried)))
     return out
@@ -140,7 +147,8 @@ class HotItemsStream(_Job):
             carried = _carried_max(self.store, batch_id)
             valid = batch.where(in_valid_range("timestamp"))
             self.store.emit(batch.where(~in_valid_range("timestamp")), "set_aside", batch_id)
-            with_prev = _with_prev_max(valid, carried)
+            width, batch_max = _batch_stats(valid)
+            with_prev = _with_prev_max(valid, carried, width)
             we = window_end_ms("timestamp", HOUR_S)
             kept = with_prev.where(is_view()).where(
                 wmk.classify(wmk.watermark_ms(self.delay_ms), we, 0) == wmk.ON_TIME)
@@ -149,7 +157,7 @@ class HotItemsStream(_Job):
             panes = (self.store.load_state("open_panes", batch_id, PANES).unionByName(new)
                      .groupBy("item_id", "window_end")
                      .agg(F.sum("view_count").cast("long").alias("view_count"))).persist()
-            new_max = _new_max(carried, valid.agg(F.max("timestamp")).first()[0])
+            new_max = _new_max(carried, batch_max)
             closed_when = (F.lit(False) if new_max is None else
                            F.col("window_end") - 1 <= F.lit(new_max * 1000 - self.delay_ms))
             self.store.emit(panes.where(closed_when), "panes", batch_id)
@@ -223,7 +231,8 @@ class DedupStream(_Job):
             carried = _carried_max(self.store, batch_id)
             valid = batch.where(in_valid_range("timestamp"))
             self.store.emit(batch.where(~in_valid_range("timestamp")), "set_aside", batch_id)
-            with_prev = _with_prev_max(valid, carried)
+            width, batch_max = _batch_stats(valid)
+            with_prev = _with_prev_max(valid, carried, width)
             in_time = with_prev.where(
                 F.col(wmk.PREV_MAX).isNull()
                 | ((F.col(wmk.PREV_MAX) - F.col("timestamp")) < self.lateness_s))
@@ -231,7 +240,7 @@ class DedupStream(_Job):
             seen = self.store.load_state("seen", batch_id, EVENTS).alias("s")
             fresh = firsts.join(seen, _same_event(firsts, seen), "left_anti").persist()
             self.store.emit(fresh.select(*BEHAVIOR.fieldNames()), "kept", batch_id)
-            new_max = _new_max(carried, valid.agg(F.max("timestamp")).first()[0])
+            new_max = _new_max(carried, batch_max)
             remembered = seen.select(*EVENT_COLUMNS).unionByName(fresh.select(*EVENT_COLUMNS))
             if new_max is not None:
                 remembered = remembered.where(
@@ -291,7 +300,8 @@ class SessionStream(_Job):
             carried = _carried_max(self.store, batch_id)
             valid = batch.where(in_valid_range("timestamp"))
             self.store.emit(batch.where(~in_valid_range("timestamp")), "set_aside", batch_id)
-            with_prev = _with_prev_max(valid, carried)
+            width, batch_max = _batch_stats(valid)
+            with_prev = _with_prev_max(valid, carried, width)
             kept = with_prev.where(
                 F.col(wmk.PREV_MAX).isNull()
                 | ((F.col(wmk.PREV_MAX) - F.col("timestamp")) <= self.lateness_s))
@@ -308,7 +318,7 @@ class SessionStream(_Job):
                 F.sum("events").cast("long").alias("events"),
                 F.sum("views").cast("long").alias("views"),
                 F.sum("buys").cast("long").alias("buys"), F.min("seq").alias("seq")).persist()
-            new_max = _new_max(carried, valid.agg(F.max("timestamp")).first()[0])
+            new_max = _new_max(carried, batch_max)
             closed_when = (F.lit(False) if new_max is None else
                            F.col("last") + F.lit(self.gap_s) < F.lit(new_max - self.lateness_s))
             self.store.emit(_session_rows(sessions.where(closed_when), self.gap_s), "sessions",
