@@ -25,8 +25,9 @@ def spark():
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemark-ckpt-"))
+    if (not session.conf.get("spark.checkpoint.dir", None)
+            and not session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-ckpt-"))
     yield session
 
 

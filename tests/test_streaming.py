@@ -105,3 +105,18 @@ def test_stream_query_functions(spark, sf0001):
     got = sj.hot_items_hourly_stream(spark, sf0001)
     assert_same(got, ld.HOT_ITEMS_HOURLY_STREAM_SQL, sf0001)
     assert rows(got.toPandas(), got.columns)
+
+
+def test_keyed_state_timers_emit_closed_panes(spark, sf0001):
+    from tidemark.streaming import keyed
+    got = keyed.keyed_state_timers(spark, sf0001)
+    want_sql = """
+        SELECT item_id, (floor("timestamp" / 3600) + 1)::BIGINT * 3600000 AS window_end,
+               count(*) AS view_count
+        FROM user_behavior WHERE behavior = 'pv'
+          AND "timestamp" >= 1772323200 AND "timestamp" < 1775001600
+          AND (floor("timestamp" / 3600) + 1)::BIGINT * 3600000 <= (
+              SELECT max("timestamp") * 1000 FROM user_behavior
+              WHERE "timestamp" >= 1772323200 AND "timestamp" < 1775001600 AND behavior = 'pv')
+        GROUP BY 1, 2"""
+    assert_same(got, want_sql, sf0001)

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import ship_package
+
 RowFunction = Callable[[pd.DataFrame], pd.DataFrame]
 
 
@@ -31,11 +33,13 @@ def map_rows(df: DataFrame, fn: Callable[[DataFrame], Column] | RowFunction,
     otherwise ``fn`` maps each pandas batch to a batch with ``schema``."""
     if schema is None:
         return df.select(fn(df))
+    ship_package(df.sparkSession)
     return df.mapInPandas(lambda it: (fn(pdf) for pdf in it), schema)
 
 
 def filter_rows(df: DataFrame, predicate: Callable[[pd.DataFrame], pd.Series]) -> DataFrame:
     """Keep rows where a vectorised user predicate over a pandas batch is true."""
+    ship_package(df.sparkSession)
     return df.mapInPandas(lambda it: (pdf[predicate(pdf).fillna(False).astype(bool)]
                                       for pdf in it), df.schema)
 
@@ -44,6 +48,7 @@ def key_rows(df: DataFrame, key_fn: Callable[[pd.DataFrame], pd.Series],
              key_type: T.DataType = T.LongType(), name: str = "key") -> DataFrame:
     """Add a user-computed key column (for grouping or partitioning)."""
     schema = T.StructType(df.schema.fields + [T.StructField(name, key_type)])
+    ship_package(df.sparkSession)
     return df.mapInPandas(lambda it: (pdf.assign(**{name: key_fn(pdf)}) for pdf in it), schema)
 
 
@@ -51,6 +56,7 @@ def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
              schema: T.StructType | str) -> DataFrame:
     """Apply a user one-to-many function to each pandas batch; an output may carry
     a ``tag`` column naming its side output."""
+    ship_package(df.sparkSession)
     return df.mapInPandas(lambda it: (fn(pdf) for pdf in it), schema)
 
 
@@ -106,5 +112,6 @@ def accumulate(df: DataFrame, acc: Accumulator, *, keys: Sequence[str],
             value = finish(group, value)
         return pd.DataFrame([{**group, "result": value}])
 
+    ship_package(df.sparkSession)
     partials = df.mapInPandas(fold, partial_schema)
     return partials.groupBy(*keys).applyInPandas(combine, out_schema)

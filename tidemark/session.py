@@ -70,3 +70,26 @@ def local_path(path: str) -> str:
 
 def is_local(path: str) -> bool:
     return path.startswith("file:") or os.path.isabs(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tidemark`` importable in Python workers (for pandas UDF jobs).
+
+    Installed packages need nothing; otherwise the package is zipped once per
+    application and distributed with ``addPyFile``.
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="tidemark-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out_dir, "tidemark"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="tidemark")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
