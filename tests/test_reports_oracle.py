@@ -6,6 +6,7 @@ import pytest
 
 from tests.oracle import assert_same
 from tidemark.plans import clickstream as cs
+from tidemark.plans import event_time as et
 from tidemark.plans import hot_items as hi
 
 CASES = [
@@ -26,6 +27,8 @@ CASES = [
     (cs.hourly_view_anomalies, cs.HOURLY_VIEW_ANOMALIES_SQL),
     (cs.user_sessions, cs.USER_SESSIONS_SQL),
     (cs.session_funnel, cs.SESSION_FUNNEL_SQL),
+    (et.format_event_time, et.FORMAT_EVENT_TIME_SQL),
+    (et.event_time_alignment, et.EVENT_TIME_ALIGNMENT_SQL),
 ]
 
 
