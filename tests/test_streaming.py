@@ -120,3 +120,12 @@ def test_keyed_state_timers_emit_closed_panes(spark, sf0001):
               WHERE "timestamp" >= 1772323200 AND "timestamp" < 1775001600 AND behavior = 'pv')
         GROUP BY 1, 2"""
     assert_same(got, want_sql, sf0001)
+
+
+def test_windowed_word_count_stream_restart(spark, sf0001):
+    from tidemark.plans import firing as fr
+    src = _split(sf0001, "text_lines", 3)
+    job = sj.WindowedWordCountStream(spark, _work())
+    _restarted(job, src, "text_lines")
+    job.flush()
+    assert_same(job.firings(), fr.WORD_COUNT_WINDOWED_SQL, sf0001)

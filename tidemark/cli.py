@@ -72,7 +72,7 @@ JOBS: dict[str, Job] = {
     "hot_items_feed_purge": firing.hot_items_feed_purge,
     "item_count_delay_fire": firing.item_count_delay_fire,
     "hot_items_early_results": firing.hot_items_early_results,
-    "word_count_windowed": firing.word_count_windowed,
+    "word_count_windowed": stream_jobs.word_count_windowed_stream,
     "hot_items_hourly_stream": stream_jobs.hot_items_hourly_stream,
     "hot_items_top3_stream": stream_jobs.hot_items_top3_stream,
     "behavior_stream_dedup": stream_jobs.behavior_stream_dedup,

@@ -490,3 +490,95 @@ def text_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 TEXT_STREAM_INGEST_SQL = """
 SELECT seq, arrival_ts, channel, line, CAST(arrival_ts AS DATE) AS arrival_date FROM text_lines
 """
+
+
+# ------------------------------------------------------ windowed word count
+
+WORD_SLOTS = T.StructType([T.StructField("word", T.StringType()),
+                           T.StructField("_we_us", T.LongType()),
+                           T.StructField("_slot_end_us", T.LongType()),
+                           T.StructField("_n", T.LongType()),
+                           T.StructField("_first", T.LongType())])
+WORD_FIRINGS = T.StructType([T.StructField("word", T.StringType()),
+                             T.StructField("window_end", T.LongType()),
+                             T.StructField("fire_time", T.LongType()),
+                             T.StructField("count", T.LongType()),
+                             T.StructField("json", T.StringType())])
+
+
+def _with_json(fires: DataFrame) -> DataFrame:
+    json = F.concat(F.lit('{"count":{"'), F.col("word"), F.lit('":'),
+                    F.col("count").cast("string"), F.lit("}}"))
+    return fires.select("word", "window_end", "fire_time", "count", json.alias("json"))
+
+
+class WindowedWordCountStream(_Job):
+    """Per-word counts in arrival-time windows with early results every interval.
+
+    Lines are stamped on arrival (``arrival_ts``); stamps may run a little
+    behind.  A firing at boundary ``T`` is emitted once the watermark - the
+    greatest stamp seen minus ``lateness_ms`` - has passed ``T``, so every
+    token stamped before ``T`` has arrived and the count is final; no token
+    is dropped.  State holds slot counts of windows not yet closed.
+    """
+
+    def __init__(self, spark: SparkSession, work_dir: str, window_ms: int = 60_000,
+                 interval_ms: int = 4_000, lateness_ms: int = 10_000):
+        super().__init__(spark, work_dir)
+        self.window_ms = window_ms
+        self.interval_ms = interval_ms
+        self.lateness_us = lateness_ms * 1000
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        from tidemark.functions.text import tokens
+        from tidemark.operators import emission
+
+        row = self.store.load_state("max_us", batch_id, SCALAR).first()
+        carried = None if row is None else row["value"]
+        stamped = batch.select(F.unix_micros("arrival_ts").alias("t_us"), "line").persist()
+        try:
+            toks = stamped.select("t_us", F.explode(tokens("line")).alias("word"))
+            new = emission.slot_counts(toks, keys=["word"], t_us="t_us",
+                                       window_ms=self.window_ms, interval_ms=self.interval_ms)
+            slots = emission.merge_slot_counts(
+                self.store.load_state("slots", batch_id, WORD_SLOTS).unionByName(new),
+                ["word"]).persist()
+            new_max = _new_max(carried, stamped.agg(F.max("t_us")).first()[0])
+            before = None if carried is None else carried - self.lateness_us
+            until = None if new_max is None else new_max - self.lateness_us
+            if until is None:
+                fires = self.spark.createDataFrame([], WORD_FIRINGS)
+                still_open = slots
+            else:
+                fires = _with_json(emission.fire_slots(slots, keys=["word"],
+                                                       interval_ms=self.interval_ms,
+                                                       after_us=before, until_us=until))
+                still_open = slots.where(F.col("_we_us") > F.lit(until))
+            self.store.emit(fires, "firings", batch_id)
+            self.store.save_state(still_open, "slots", batch_id)
+            self.store.save_state(scalar_state(self.spark, new_max), "max_us", batch_id)
+            slots.unpersist()
+        finally:
+            stamped.unpersist()
+
+    def flush(self) -> None:
+        """Emit every remaining firing: the input is complete."""
+        from tidemark.operators import emission
+
+        row = self.store.last_state("max_us", SCALAR).first()
+        before = None if row is None or row["value"] is None else row["value"] - self.lateness_us
+        slots = self.store.last_state("slots", WORD_SLOTS)
+        fires = emission.fire_slots(slots, keys=["word"], interval_ms=self.interval_ms,
+                                    after_us=before)
+        self.store.emit(_with_json(fires), "firings", FINAL_BATCH)
+
+    def firings(self) -> DataFrame:
+        return self.store.read_out("firings", WORD_FIRINGS)
+
+
+def word_count_windowed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The windowed word count on the text stream, early results every four seconds."""
+    job = WindowedWordCountStream(spark, new_work_dir(spark, "word_count_windowed"))
+    job.run(ordered_stream(spark, tables_dir, "text_lines"))
+    job.flush()
+    return job.firings()
