@@ -21,14 +21,16 @@ def _split(table_dir: str, name: str, parts: int) -> str:
     """Copy one table into ``parts`` files ordered by seq, delivered in that order."""
     out = tempfile.mkdtemp(prefix=f"stream-src-{name}-")
     table = pq.read_table(os.path.join(table_dir, f"{name}.parquet"))
-    table = table.sort_by("seq")
+    order = "seq" if "seq" in table.column_names else "line_no"
+    table = table.sort_by([("file_name", "ascending"), (order, "ascending")]
+                          if "file_name" in table.column_names else order)
     n = table.num_rows
     for i in range(parts):
         chunk = table.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
         path = os.path.join(out, f"{name}-{i:04d}.parquet")
         pq.write_table(chunk, path)
         os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
-    assert pc.sum(pc.is_null(table["seq"])).as_py() == 0
+    assert pc.sum(pc.is_null(table[order])).as_py() == 0
     return out
 
 
@@ -129,3 +131,11 @@ def test_windowed_word_count_stream_restart(spark, sf0001):
     _restarted(job, src, "text_lines")
     job.flush()
     assert_same(job.firings(), fr.WORD_COUNT_WINDOWED_SQL, sf0001)
+
+
+def test_feed_ingest_stream_is_idempotent(spark, sf0001):
+    from tidemark.plans import ingest as ig
+    src = _split(sf0001, "behavior_feed", 3)
+    job = sj.FeedIngestStream(spark, _work())
+    _restarted(job, src, "behavior_feed")
+    assert_same(job.typed(), ig.BEHAVIOR_CSV_INGEST_SQL, sf0001)

@@ -74,6 +74,8 @@ JOBS: dict[str, Job] = {
     "hot_items_early_results": firing.hot_items_early_results,
     "word_count_windowed": stream_jobs.word_count_windowed_stream,
     "hot_items_hourly_stream": stream_jobs.hot_items_hourly_stream,
+    "hot_items_bounded_watermark_stream": stream_jobs.hot_items_bounded_watermark_stream,
+    "behavior_feed_ingest_stream": stream_jobs.behavior_feed_ingest_stream,
     "hot_items_top3_stream": stream_jobs.hot_items_top3_stream,
     "behavior_stream_dedup": stream_jobs.behavior_stream_dedup,
     "user_sessions_stream": stream_jobs.user_sessions_stream,

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.behavior import KNOWN_BEHAVIORS, is_view, normalized
 from tidemark.functions.time import HOUR_S, in_valid_range, window_end_ms
@@ -25,6 +26,11 @@ from tidemark.sources import feed as fd
 from tidemark.sources.tables import behavior_feed, user_behavior
 
 TYPED_COLUMNS = ["file_name", "line_no", *fd.FIELDS]
+TYPED_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
+    T.StructField("category_id", T.IntegerType()), T.StructField("behavior", T.StringType()),
+    T.StructField("timestamp", T.LongType())])
 
 
 # ------------------------------------------------------------- csv ingest

@@ -582,3 +582,51 @@ def word_count_windowed_stream(spark: SparkSession, tables_dir: str) -> DataFram
     job.run(ordered_stream(spark, tables_dir, "text_lines"))
     job.flush()
     return job.firings()
+
+
+def hot_items_bounded_watermark_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly item views on the stream with a watermark five minutes behind."""
+    from tidemark.plans.late_data import BOUNDED_DELAY_MS
+
+    job = HotItemsStream(spark, new_work_dir(spark, "hot_items_bounded_watermark"),
+                         delay_ms=BOUNDED_DELAY_MS)
+    job.run(ordered_stream(spark, tables_dir, "user_behavior"))
+    job.flush()
+    return job.panes()
+
+
+# ------------------------------------------------------------- feed ingest
+
+class FeedIngestStream(_Job):
+    """Loads delivered feed lines incrementally into the typed clickstream table.
+
+    Each micro-batch is parsed; good lines not yet in the table - by
+    (file_name, line_no) - are appended, bad lines go to quarantine the same
+    way.  A replayed batch or a redelivered file therefore adds nothing.
+    """
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        from tidemark.plans.ingest import load_feed
+
+        load_feed(self.spark, batch.select("file_name", "line_no", "line"), self.table_path,
+                  self.quarantine_path)
+
+    @property
+    def table_path(self) -> str:
+        return f"{self.work_dir}/data/typed"
+
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.work_dir}/data/quarantine"
+
+    def typed(self) -> DataFrame:
+        from tidemark.plans.ingest import TYPED_SCHEMA
+
+        return self.spark.read.schema(TYPED_SCHEMA).parquet(self.table_path)
+
+
+def behavior_feed_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered feed loaded incrementally, once per line, as a stream."""
+    job = FeedIngestStream(spark, new_work_dir(spark, "behavior_csv_ingest"))
+    job.run(ordered_stream(spark, tables_dir, "behavior_feed"))
+    return job.typed()
