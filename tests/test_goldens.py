@@ -117,3 +117,20 @@ def test_formats(spark):
     r = df.select(format_epoch_millis("t").alias("s"), off.alias("o"), start.alias("a"),
                   nxt.alias("b")).first()
     assert (r.s, r.o, r.a, r.b) == ("2019-07-25 02:49:48", 48062, 1564022940000, 1564023000000)
+
+
+def test_line_stream_stamps_arrival(spark, tmp_path):
+    from tidemark.sources.streams import line_stream, literal_rows
+    src = tmp_path / "in"
+    src.mkdir()
+    # Made-up lines of verse-like text for the stream.
+    (src / "a.txt").write_text("To be, or not\nthat is\n")
+    got = []
+    q = (line_stream(spark, str(src)).writeStream
+         .foreachBatch(lambda b, i: got.extend(b.collect()))
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r.line for r in got) == ["To be, or not", "that is"]
+    assert all(r.arrival_ts is not None for r in got)
+    rows = literal_rows(spark, [(2, 6), (5, 3)], "key long, value long").collect()
+    assert [(r.seq, r.key, r.value) for r in rows] == [(1, 2, 6), (2, 5, 3)]

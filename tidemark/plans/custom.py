@@ -115,8 +115,13 @@ def custom_window_accumulator(spark: SparkSession, tables_dir: str) -> DataFrame
 # -------------------------------------------------------------------- merges
 
 def latest_state(current: DataFrame, increment: DataFrame) -> DataFrame:
+    """Upsert: per (user, item), the row with the greatest (timestamp, seq) of
+    the current state and the increment together."""
+    return latest_of(current.unionByName(increment))
+
+
+def latest_of(rows: DataFrame) -> DataFrame:
     """Per (user, item), the row with the greatest (timestamp, seq)."""
-    rows = current.unionByName(increment)
     best = rows.groupBy("user_id", "item_id").agg(
         F.max(F.struct("timestamp", "seq", "behavior")).alias("b"))
     return best.select("user_id", "item_id", F.col("b.behavior").alias("behavior"),
@@ -126,9 +131,7 @@ def latest_state(current: DataFrame, increment: DataFrame) -> DataFrame:
 def user_item_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest known behaviour per user and item; late older events never overwrite."""
     rows = user_behavior(spark, tables_dir).where(is_known() & F.col("timestamp").isNotNull())
-    increment = rows.select("user_id", "item_id", "behavior", "timestamp", "seq")
-    empty = increment.limit(0)
-    return latest_state(empty, increment)
+    return latest_of(rows.select("user_id", "item_id", "behavior", "timestamp", "seq"))
 
 
 USER_ITEM_STATE_MERGE_SQL = """
@@ -169,9 +172,7 @@ def profiles(increments: DataFrame) -> DataFrame:
 def user_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user activity totals after merging every day's increment."""
     rows = user_behavior(spark, tables_dir).where(valid_known())
-    increments = daily_increments(rows)
-    merged = merge_increments(increments.limit(0), increments)
-    return profiles(merged)
+    return profiles(daily_increments(rows))
 
 
 USER_PROFILE_UPSERT_SQL = """
@@ -189,8 +190,13 @@ GROUP BY 1
 
 
 def latest_panes(current: DataFrame, emissions: DataFrame) -> DataFrame:
+    """Upsert: per (item, window), the emission with the greatest seq of the
+    current table and the new emissions together."""
+    return latest_pane_of(current.unionByName(emissions))
+
+
+def latest_pane_of(rows: DataFrame) -> DataFrame:
     """Per (item, window), the emission with the greatest seq (copies are identical)."""
-    rows = current.unionByName(emissions)
     best = rows.groupBy("item_id", "window_end").agg(
         F.max(F.struct("seq", "view_count")).alias("b"))
     return best.select("item_id", "window_end", F.col("b.view_count").alias("view_count"),
@@ -201,7 +207,7 @@ def view_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest pane count of each item and hour from re-emitted pane counts."""
     emissions = view_counts(spark, tables_dir).select("seq", "item_id", "window_end",
                                                       "view_count")
-    return latest_panes(emissions.limit(0), emissions)
+    return latest_pane_of(emissions)
 
 
 VIEW_COUNT_UPSERT_SQL = """

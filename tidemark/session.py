@@ -59,19 +59,6 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local folders can be listed."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or os.path.isabs(path)
-
-
 _SHIPPED: set[str] = set()
 
 
