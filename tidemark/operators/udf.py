@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from typing import Any, Callable, Iterator, Sequence
+from typing import Any, Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -69,11 +69,17 @@ def side_output(df: DataFrame, tag: str, tag_col: str = "tag") -> DataFrame:
 class Accumulator:
     """A mergeable aggregate: ``partial`` folds a pandas frame of one group's
     rows into a JSON-serialisable state, ``merge`` combines states, ``result``
-    turns the final state into the output value (a JSON-serialisable value)."""
+    turns the final state into the output value.
+
+    ``partial_by_group(frame, keys)``, when given, folds a whole batch at once
+    and yields ``(group key tuple, state)`` pairs; it avoids one Python call
+    per group and is preferred for many small groups.
+    """
 
     partial: Callable[[pd.DataFrame], Any]
     merge: Callable[[Any, Any], Any]
     result: Callable[[Any], Any]
+    partial_by_group: Callable[[pd.DataFrame, list[str]], Iterable[tuple[tuple, Any]]] | None = None
 
 
 def accumulate(df: DataFrame, acc: Accumulator, *, keys: Sequence[str],
@@ -81,8 +87,11 @@ def accumulate(df: DataFrame, acc: Accumulator, *, keys: Sequence[str],
                result_type: T.DataType = T.StringType()) -> DataFrame:
     """Run ``acc`` per group of ``keys``; output keys and ``result``.
 
-    ``finish(group_keys, value)`` optionally post-processes each group's result
-    (the per-window function).  Values are passed between steps as JSON.
+    Every task folds its rows into one partial state per group; the partial
+    states are hash-partitioned by the keys and merged, one pass per
+    partition, so a hot key ships at most one state per input task.
+    ``finish(group_keys, value)`` optionally post-processes each group's
+    result (the per-window function).  States travel between steps as JSON.
     """
     keys = list(keys)
     key_fields = [df.schema[k] for k in keys]
@@ -91,9 +100,12 @@ def accumulate(df: DataFrame, acc: Accumulator, *, keys: Sequence[str],
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         states: dict[tuple, Any] = {}
         for pdf in batches:
-            for group, part in pdf.groupby(keys, dropna=False, sort=False):
-                group = group if isinstance(group, tuple) else (group,)
-                state = acc.partial(part)
+            if acc.partial_by_group is not None:
+                pairs = acc.partial_by_group(pdf, keys)
+            else:
+                pairs = ((g if isinstance(g, tuple) else (g,), acc.partial(part))
+                         for g, part in pdf.groupby(keys, dropna=False, sort=False))
+            for group, state in pairs:
                 states[group] = state if group not in states else acc.merge(states[group], state)
         if states:
             yield pd.DataFrame([list(g) + [json.dumps(s)] for g, s in states.items()],
@@ -101,17 +113,21 @@ def accumulate(df: DataFrame, acc: Accumulator, *, keys: Sequence[str],
 
     out_schema = T.StructType(key_fields + [T.StructField("result", result_type)])
 
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = None
-        for s in pdf["_state"]:
-            value = json.loads(s)
-            state = value if state is None else acc.merge(state, value)
-        value = acc.result(state)
-        group = {k: pdf[k].iloc[0] for k in keys}
-        if finish is not None:
-            value = finish(group, value)
-        return pd.DataFrame([{**group, "result": value}])
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        states: dict[tuple, Any] = {}
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                group, value = tuple(row[:-1]), json.loads(row[-1])
+                states[group] = value if group not in states else acc.merge(states[group], value)
+        rows = []
+        for group, state in states.items():
+            value = acc.result(state)
+            if finish is not None:
+                value = finish(dict(zip(keys, group)), value)
+            rows.append(list(group) + [value])
+        if rows:
+            yield pd.DataFrame(rows, columns=keys + ["result"])
 
     ship_package(df.sparkSession)
     partials = df.mapInPandas(fold, partial_schema)
-    return partials.groupBy(*keys).applyInPandas(combine, out_schema)
+    return partials.repartition(*keys).mapInPandas(combine, out_schema)

@@ -95,8 +95,17 @@ def _merge_counts(a: dict, b: dict) -> dict:
     return out
 
 
+def _count_behaviors_by_group(pdf: pd.DataFrame, keys: list[str]):
+    sizes = pdf.groupby(keys + ["behavior"], dropna=False, sort=False).size()
+    out: dict[tuple, dict] = {}
+    for idx, n in sizes.items():
+        out.setdefault(tuple(idx[:-1]), {})[str(idx[-1])] = int(n)
+    return out.items()
+
+
 BEHAVIOR_MIX = udf.Accumulator(partial=_count_behaviors, merge=_merge_counts,
-                               result=lambda state: state)
+                               result=lambda state: state,
+                               partial_by_group=_count_behaviors_by_group)
 
 
 def _as_record(group: dict, counts: dict) -> str:
