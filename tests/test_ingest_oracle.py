@@ -61,3 +61,25 @@ def test_load_feed_is_idempotent(spark, sf0001, tmp_path):
     first = ig.load_feed(spark, feed, table, quarantine).count()
     again = ig.load_feed(spark, feed.union(feed), table, quarantine).count()
     assert first == again == ig.fd.good_rows(ig.parse_feed(feed)).count()
+
+
+def test_read_and_stream_delivered_files(spark, tmp_path):
+    from tidemark.streaming import jobs as sj
+    src = tmp_path / "feed"
+    src.mkdir()
+    # Made-up delivered files: a header, a carriage return, a bad line, a blank line.
+    (src / "behavior-1.csv").write_text(
+        "user_id,item_id,category_id,behavior,timestamp\n1,2,3,pv,1772409669\r\n"
+        "1,x,3,pv,1772409669\n\n")
+    (src / "behavior-2.csv").write_text("4,5,6,buy,1772409700\n")
+    lines = fd.read_feed_files(spark, str(src))
+    parsed = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.status
+              for r in fd.parse_lines(lines).collect()}
+    assert parsed == {("behavior-1.csv", 1): "skipped", ("behavior-1.csv", 2): "good",
+                      ("behavior-1.csv", 3): "bad", ("behavior-1.csv", 4): "skipped",
+                      ("behavior-2.csv", 1): "good"}
+    job = sj.FeedIngestStream(spark, str(tmp_path / "work"))
+    job.run(fd.feed_file_stream(spark, str(src)))
+    job.run(fd.feed_file_stream(spark, str(src)))
+    got = sorted((r.user_id, r.behavior) for r in job.typed().collect())
+    assert got == [(1, "pv"), (4, "buy")]

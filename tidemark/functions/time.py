@@ -35,11 +35,6 @@ def window_end_ms(ts_seconds: str | Column, size_seconds: int) -> Column:
     return (ts - F.pmod(ts, F.lit(size_seconds)) + F.lit(size_seconds)) * F.lit(1000)
 
 
-def window_start_s(ts_seconds: str | Column, size_seconds: int) -> Column:
-    ts = col_(ts_seconds)
-    return ts - F.pmod(ts, F.lit(size_seconds))
-
-
 def epoch_ms(ts_seconds: str | Column) -> Column:
     """Epoch seconds to epoch milliseconds."""
     return col_(ts_seconds) * F.lit(1000)
@@ -65,10 +60,6 @@ def time_align(t_ms: str | Column, period_ms: int) -> tuple[Column, Column, Colu
     return offset, start, start + F.lit(period_ms)
 
 
-def epoch_ms_of_timestamp(ts: str | Column) -> Column:
-    return F.unix_millis(col_(ts))
-
-
 # Largest epoch second whose UTC rendering still has a four-digit year
 # (9999-12-31 23:59:59) and the smallest (0001-01-01 00:00:00).
 MAX_RENDERABLE_S = 253_402_300_799

@@ -25,7 +25,6 @@ from tidemark.operators.ranking import top_n_by_count
 from tidemark.sources import feed as fd
 from tidemark.sources.tables import behavior_feed, user_behavior
 
-TYPED_COLUMNS = ["file_name", "line_no", *fd.FIELDS]
 TYPED_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),

@@ -117,3 +117,14 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file_name"), F.col("value").alias("body"))
     return split_files(files)
+
+
+def feed_file_stream(spark: SparkSession, folder: str, *,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Delivered CSV files arriving in ``folder`` as a stream of numbered lines."""
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(folder).select(F.input_file_name().alias("file_name"),
+                                       F.col("value").alias("body"))
+    return split_files(files)
