@@ -40,10 +40,9 @@ from pyspark.sql import functions as F
 
 BUCKET = "_scan_bucket"
 
-# Bounds on rows per bucket: enough rows that per-bucket overhead vanishes,
-# few enough that a single task sorts a bucket comfortably in memory.
-MIN_ROWS_PER_BUCKET = 1 << 14
-MAX_ROWS_PER_BUCKET = 1 << 20
+# Rows per bucket: enough that the per-bucket prefix table stays small, few
+# enough that one task sorts a bucket comfortably in memory.
+ROWS_PER_BUCKET = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -123,24 +122,22 @@ def _combine(agg: Agg, prefix: Column, local: Column) -> Column:
 def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int | None = None) -> int:
     """Width of ``order_col`` ranges so that a bucket holds about ``rows_per_bucket`` rows.
 
-    Reads one column and returns three numbers to the Spark driver.  Without a
-    target the bucket size follows the data: enough buckets to keep every core
-    busy, never more than ``MAX_ROWS_PER_BUCKET`` rows per bucket.
+    Reads one column and returns three numbers to the Spark driver.  The
+    default target is ``ROWS_PER_BUCKET``; the number of buckets grows with
+    the data, so tasks stay the same size at any scale.
     """
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(order_col).alias("n")).first()
-    return width_from_stats(df.sparkSession, stats["lo"], stats["hi"], stats["n"],
-                            rows_per_bucket)
+    return width_from_stats(stats["lo"], stats["hi"], stats["n"], rows_per_bucket)
 
 
-def width_from_stats(spark, lo: int | None, hi: int | None, n: int | None,
+def width_from_stats(lo: int | None, hi: int | None, n: int | None,
                      rows_per_bucket: int | None = None) -> int:
     """Bucket width from the least and greatest order value and the row count."""
     if not n:
         return 1
     if rows_per_bucket is None:
-        cores = spark.sparkContext.defaultParallelism
-        rows_per_bucket = min(MAX_ROWS_PER_BUCKET, max(MIN_ROWS_PER_BUCKET, n // (4 * cores)))
+        rows_per_bucket = ROWS_PER_BUCKET
     span = int(hi) - int(lo) + 1
     return max(1, math.ceil(span * rows_per_bucket / n))
 

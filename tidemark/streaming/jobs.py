@@ -84,7 +84,7 @@ def _batch_stats(valid: DataFrame) -> tuple[int, int | None]:
     """Scan bucket width and greatest event time of a batch, in one pass."""
     st = valid.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
                    F.count("seq").alias("n"), F.max("timestamp").alias("ts")).first()
-    return scan.width_from_stats(valid.sparkSession, st["lo"], st["hi"], st["n"]), st["ts"]
+    return scan.width_from_stats(st["lo"], st["hi"], st["n"]), st["ts"]
 
 
 def _with_prev_max(valid: DataFrame, carried: int | None, width: int) -> DataFrame:
