@@ -224,19 +224,27 @@ def hourly_view_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item hours with views at least four standard deviations above the item's mean.
 
     Mean and population deviation are over all 744 hours of March, zero hours
-    included, from exact integer sums of views and squared views per item.
+    included.  With n hours, S1 = sum of views and S2 = sum of squared views,
+    n * var * n = n*S2 - S1^2, so ``z >= 4`` is decided exactly in integers:
+    views*n - S1 >= 0 and (views*n - S1)^2 >= 16 * (n*S2 - S1^2), evaluated as
+    38-digit decimals so no hot item can overflow it.  Each item has at most
+    744 hourly rows, so the per-item window is small.
     """
     hourly = hourly_item_views(spark, tables_dir)
     w = Window.partitionBy("item_id")
-    n = float(HOURS_IN_MARCH)
-    s1 = F.sum("views").over(w).cast("double")
-    s2 = F.sum(F.col("views") * F.col("views")).over(w).cast("double")
-    stats = hourly.select("item_id", "window_end", "views", (s1 / n).alias("mean"),
-                          F.sqrt(F.greatest(s2 / n - (s1 / n) * (s1 / n), F.lit(0.0)))
-                          .alias("std"))
-    z = (F.col("views") - F.col("mean")) / F.col("std")
-    return (stats.where(F.col("std") > 0).withColumn("z", z).where(F.col("z") >= 4)
-            .select("item_id", "window_end", "views", "mean", "std", "z"))
+    dec = "decimal(38,0)"
+    n = F.lit(HOURS_IN_MARCH).cast(dec)
+    s1 = F.sum(F.col("views").cast(dec)).over(w)
+    s2 = F.sum(F.col("views").cast(dec) * F.col("views").cast(dec)).over(w)
+    stats = hourly.select("item_id", "window_end", "views", s1.alias("_s1"), s2.alias("_s2"))
+    spread = (n * F.col("_s2") - F.col("_s1") * F.col("_s1"))          # n^2 * variance
+    lead = F.col("views").cast(dec) * n - F.col("_s1")                  # n * (views - mean)
+    outlier = (spread > 0) & (lead >= 0) & (lead * lead >= F.lit(16).cast(dec) * spread)
+    mean = F.col("_s1").cast("double") / F.lit(float(HOURS_IN_MARCH))
+    std = F.sqrt(spread.cast("double")) / F.lit(float(HOURS_IN_MARCH))
+    return stats.where(outlier).select(
+        "item_id", "window_end", "views", mean.alias("mean"), std.alias("std"),
+        (lead.cast("double") / F.sqrt(spread.cast("double"))).alias("z"))
 
 
 HOURLY_VIEW_ANOMALIES_SQL = """
