@@ -49,7 +49,7 @@ def behavior_src(sf0001):
 
 
 def test_hot_items_stream_restart(spark, sf0001, behavior_src):
-    job = sj.HotItemsStream(spark, _work(), rank=True)
+    job = sj.HourlyViewsStream(spark, _work(), rank=True)
     _restarted(job, behavior_src, "user_behavior")
     job.flush()
     assert_same(job.panes(), ld.HOT_ITEMS_HOURLY_STREAM_SQL, sf0001)
@@ -57,7 +57,7 @@ def test_hot_items_stream_restart(spark, sf0001, behavior_src):
 
 
 def test_bounded_watermark_stream(spark, sf0001, behavior_src):
-    job = sj.HotItemsStream(spark, _work(), delay_ms=ld.BOUNDED_DELAY_MS)
+    job = sj.HourlyViewsStream(spark, _work(), delay_ms=ld.BOUNDED_DELAY_MS)
     _restarted(job, behavior_src, "user_behavior")
     job.flush()
     assert_same(job.panes(), ld.HOT_ITEMS_BOUNDED_WATERMARK_SQL, sf0001)

@@ -8,7 +8,7 @@
 * Heavy hitters and frequent words are counted exactly with a partial
   (map-side) aggregate - one small partial count per key and task crosses the
   network - and reported above the guaranteed threshold.  Exact counts meet
-  every bound of the approximate contract and cost no more at scale.
+  every stated error bound and cost no more at scale.
 * Quantiles use ``percentile_approx``, whose answers are values of the
   population with rank error at most n / accuracy.
 """

@@ -1,6 +1,6 @@
 """User functions on the clickstream and text stream, and keyed merges (upserts).
 
-The user-function jobs show the extension points with the project's own
+The user-function jobs show the extension points with hot-item and word
 logic written as user code: a vectorised row map / filter / key function, a
 one-to-many line splitter that tags its outputs, and a mergeable accumulator
 per key and event-time window with a finishing function.

@@ -21,7 +21,7 @@ PURGE_EVERY = 32
 
 
 def feed_record(item: str = "item_id", count: str = "view_count", end: str = "window_end"):
-    """'item:<id>, count:<n>,<window_end>', the project's printed record."""
+    """'item:<id>, count:<n>,<window_end>', the feed's printed record."""
     return F.concat(F.lit("item:"), F.col(item).cast("string"), F.lit(", count:"),
                     F.col(count).cast("string"), F.lit(","), F.col(end).cast("string"))
 

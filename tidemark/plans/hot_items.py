@@ -18,7 +18,7 @@ from tidemark.operators.windows import sliding_counts, tumbling_counts
 from tidemark.sources.tables import user_behavior
 
 # Leaderboard layout: a rule of 36 '=' characters, then labels for the time,
-# the item id and the view count (the project's default labels, in Chinese:
+# the item id and the view count (the default labels, in Chinese:
 # "time", "item ID", "views").
 REPORT_RULE = "=" * 36
 TIME_LABEL = "时间: "

@@ -127,7 +127,7 @@ def _top3(panes: DataFrame) -> DataFrame:
             .select("window_end", "rank", "item_id", "view_count"))
 
 
-class HotItemsStream(_Job):
+class HourlyViewsStream(_Job):
     """Hourly item views under a watermark ``delay_ms`` behind the greatest time.
 
     Each pane is emitted once, when the watermark passes its window; with
@@ -185,7 +185,7 @@ class HotItemsStream(_Job):
 
 def hot_items_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly item views on the clickstream read as a stream, ascending watermark."""
-    job = HotItemsStream(spark, new_work_dir(spark, "hot_items_hourly_stream"))
+    job = HourlyViewsStream(spark, new_work_dir(spark, "hot_items_hourly_stream"))
     job.run(ordered_stream(spark, tables_dir, "user_behavior"))
     job.flush()
     return job.panes()
@@ -193,7 +193,7 @@ def hot_items_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_items_top3_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three items per hour on the stream, each window ranked once when it closes."""
-    job = HotItemsStream(spark, new_work_dir(spark, "hot_items_top3_stream"), rank=True)
+    job = HourlyViewsStream(spark, new_work_dir(spark, "hot_items_top3_stream"), rank=True)
     job.run(ordered_stream(spark, tables_dir, "user_behavior"))
     job.flush()
     return job.top3()
@@ -588,7 +588,7 @@ def hot_items_bounded_watermark_stream(spark: SparkSession, tables_dir: str) ->
     """Hourly item views on the stream with a watermark five minutes behind."""
     from tidemark.plans.late_data import BOUNDED_DELAY_MS
 
-    job = HotItemsStream(spark, new_work_dir(spark, "hot_items_bounded_watermark"),
+    job = HourlyViewsStream(spark, new_work_dir(spark, "hot_items_bounded_watermark"),
                          delay_ms=BOUNDED_DELAY_MS)
     job.run(ordered_stream(spark, tables_dir, "user_behavior"))
     job.flush()
