@@ -148,3 +148,22 @@ def test_upserts_are_idempotent(spark, sf0001, tmp_path):
         table = custom.upsert_table(spark, root, part, merge, st)
     want = custom.view_count_upsert(spark, sf0001)
     assert table.exceptAll(want).count() == 0 and want.exceptAll(table).count() == 0
+
+
+def test_merged_sketches_keep_the_bound(spark, sf001):
+    from tidemark.functions.behavior import is_view, valid_known
+    from tidemark.functions.time import utc_day
+    views = (spark.read.parquet(f"{sf001}/user_behavior.parquet")
+             .where(valid_known() & is_view())
+             .select("item_id", utc_day("timestamp").alias("day"), "user_id", "seq"))
+    parts = [views.where(F.pmod("seq", F.lit(3)) == i) for i in range(3)]
+    sketches = approx.distinct_sketches(parts[0], ["item_id", "day"], "user_id")
+    for p in parts[1:]:
+        sketches = sketches.unionByName(approx.distinct_sketches(p, ["item_id", "day"], "user_id"))
+    merged = approx.merge_sketches(sketches, ["item_id", "day"]).select(
+        "item_id", "day", F.hll_sketch_estimate("sketch").alias("est"))
+    exact = views.groupBy("item_id", "day").agg(F.count_distinct("user_id").alias("n"))
+    m = merged.join(exact, ["item_id", "day"]).toPandas()
+    assert len(m) == exact.count()
+    err = (m["est"] - m["n"]).abs() / m["n"]
+    assert (err <= 0.15).all() and (err <= 0.05).mean() >= 0.95

@@ -86,6 +86,8 @@ def vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words with more than 0.2% of all token occurrences, with their counts."""
     words = text_lines(spark, tables_dir).select(F.explode(tokens("line")).alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count_est"))
+    # The vocabulary-sized counts are written once to the checkpoint folder, so
+    # the total and the report read them instead of tokenising the text twice.
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count_est")).checkpoint()
     total = counts.agg(F.sum("count_est")).first()[0] or 0
     return counts.where(F.col("count_est") > F.lit(total * FREQUENT_SHARE))
