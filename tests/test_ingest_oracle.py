@@ -83,3 +83,15 @@ def test_read_and_stream_delivered_files(spark, tmp_path):
     job.run(fd.feed_file_stream(spark, str(src)))
     got = sorted((r.user_id, r.behavior) for r in job.typed().collect())
     assert got == [(1, "pv"), (4, "buy")]
+
+
+def test_csv_scan_agrees_with_ingest_and_audit(spark, odd):
+    scanned = ig.csv_scan(spark, odd)
+    good = scanned.where(F.col("status") == "good").drop("status", "reason").distinct()
+    assert good.exceptAll(ig.behavior_csv_ingest(spark, odd)).count() == 0
+    assert ig.behavior_csv_ingest(spark, odd).exceptAll(good).count() == 0
+    per_file = scanned.distinct().groupBy("file_name", "status").count().collect()
+    audit = {r.file_name: r for r in ig.feed_file_audit(spark, odd).collect()}
+    for r in per_file:
+        assert getattr(audit[r.file_name], r.status) == r["count"]
+    assert scanned.where((F.col("status") != "good") & F.col("reason").isNull()).count() == 0

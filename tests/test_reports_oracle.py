@@ -28,6 +28,8 @@ CASES = [
     (cs.user_sessions, cs.USER_SESSIONS_SQL),
     (cs.session_funnel, cs.SESSION_FUNNEL_SQL),
     (et.format_event_time, et.FORMAT_EVENT_TIME_SQL),
+    (et.event_times, et.EVENT_TIMES_SQL),
+    (hi.views, hi.FILTER_BEHAVIOR_SQL),
     (et.event_time_alignment, et.EVENT_TIME_ALIGNMENT_SQL),
 ]
 

@@ -25,6 +25,10 @@ from tidemark.streaming import keyed
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "csv_scan": ingest.csv_scan,
+    "filter_behavior": hot_items.views,
+    "event_times": event_time.event_times,
+    "line_stream": stream_jobs.line_stream_stamped,
     "hot_items_hourly": hot_items.hot_items_hourly,
     "hot_items_top3": hot_items.hot_items_top3,
     "hot_items_report": hot_items.hot_items_report,

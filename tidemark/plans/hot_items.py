@@ -28,6 +28,16 @@ VIEWS_LABEL = "浏览量="
 
 # ---------------------------------------------------------------- operators
 
+def views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clickstream rows that are views (behaviour exactly 'pv'), all columns."""
+    return user_behavior(spark, tables_dir).where(is_view())
+
+
+FILTER_BEHAVIOR_SQL = """
+SELECT * FROM user_behavior WHERE behavior = 'pv'
+"""
+
+
 def item_views_per_window(behavior: DataFrame, size_seconds: int = HOUR_S) -> DataFrame:
     """(item_id, window_end, view_count) for every pane with a view.
 
@@ -221,7 +231,7 @@ SELECT category_id, day, rank::INTEGER AS rank, item_id, view_count FROM r WHERE
 """
 
 __all__ = [
-    "item_views_per_window", "top_items", "leaderboard", "hot_items_hourly", "hot_items_top3",
+    "views", "item_views_per_window", "top_items", "leaderboard", "hot_items_hourly", "hot_items_top3",
     "hot_items_report", "hot_items_sliding", "hot_items_daily_top10",
     "hot_categories_hourly_top3", "category_top_items_daily",
 ]

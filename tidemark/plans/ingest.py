@@ -61,6 +61,14 @@ WHERE len(f) = 5
 """
 
 
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered line parsed in the fixed field order: its status
+    (good, bad, skipped), the reason for a bad or skipped line, and the typed
+    fields of a good one."""
+    parsed = fd.parse_lines(behavior_feed(spark, tables_dir))
+    return parsed.select("file_name", "line_no", "status", "reason", *fd.FIELDS)
+
+
 def load_feed(spark: SparkSession, feed: DataFrame, table_path: str,
               quarantine_path: str) -> DataFrame:
     """Append the feed's new good lines to the typed table at ``table_path``.

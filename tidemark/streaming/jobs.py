@@ -630,3 +630,25 @@ def behavior_feed_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFra
     job = FeedIngestStream(spark, new_work_dir(spark, "behavior_csv_ingest"))
     job.run(ordered_stream(spark, tables_dir, "behavior_feed"))
     return job.typed()
+
+
+# ----------------------------------------------------- ingestion-time stamps
+
+STAMPED = T.StructType([T.StructField("seq", T.LongType()),
+                        T.StructField("channel", T.StringType()),
+                        T.StructField("line", T.StringType()),
+                        T.StructField("arrival_ts", T.TimestampType()),
+                        T.StructField("ingested_at", T.TimestampType())])
+
+
+def line_stream_stamped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text lines read as a stream, each stamped with its ingestion time
+    (one stamp per micro-batch), appended exactly once to a file table."""
+    from tidemark.sources.streams import stamp_arrival
+
+    work = new_work_dir(spark, "line_stream")
+    lines = stamp_arrival(ordered_stream(spark, tables_dir, "text_lines"), "ingested_at")
+    (lines.select(*STAMPED.fieldNames()).writeStream.format("parquet")
+     .option("path", f"{work}/table").option("checkpointLocation", f"{work}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(STAMPED).parquet(f"{work}/table")
