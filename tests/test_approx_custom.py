@@ -167,3 +167,30 @@ def test_merged_sketches_keep_the_bound(spark, sf001):
     assert len(m) == exact.count()
     err = (m["est"] - m["n"]).abs() / m["n"]
     assert (err <= 0.15).all() and (err <= 0.05).mean() >= 0.95
+
+
+def test_state_and_profile_merges_are_idempotent(spark, sf0001, tmp_path):
+    from pyspark.sql import types as T
+    from tidemark.functions.behavior import is_known, valid_known
+    rows = spark.read.parquet(f"{sf0001}/user_behavior.parquet")
+    events = rows.where(is_known() & F.col("timestamp").isNotNull()).select(
+        "user_id", "item_id", "behavior", "timestamp", "seq")
+    state_schema = T._parse_datatype_string(
+        "user_id long, item_id long, behavior string, timestamp long, seq long")
+    halves = events.randomSplit([0.5, 0.5], seed=3)
+    for part in (halves[1], halves[0], halves[1]):
+        state = custom.upsert_table(spark, str(tmp_path / "state"), part, custom.latest_state,
+                                    state_schema)
+    want = custom.user_item_state_merge(spark, sf0001)
+    assert state.exceptAll(want).count() == 0 and want.exceptAll(state).count() == 0
+
+    increments = custom.daily_increments(rows.where(valid_known()))
+    inc_schema = increments.schema
+    days = [r.day for r in increments.select("day").distinct().orderBy("day").collect()]
+    for day in days + days[:1]:
+        table = custom.upsert_table(spark, str(tmp_path / "profile"),
+                                    increments.where(F.col("day") == day),
+                                    custom.merge_increments, inc_schema)
+    got = custom.profiles(table)
+    want = custom.user_profile_upsert(spark, sf0001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

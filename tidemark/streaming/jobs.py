@@ -105,8 +105,15 @@ class _Job:
         self.checkpoint = f"{self.work_dir}/checkpoint"
 
     def run(self, stream: DataFrame, max_batches: int | None = None) -> None:
+        """Process what is available now (or ``max_batches`` batches) and stop."""
         run_available(stream, self.process, self.checkpoint, max_batches)
 
+    def start(self, stream: DataFrame, every: str = "1 minute"):
+        """Run continuously, one micro-batch per ``every``; returns the query."""
+        return (stream.writeStream.foreachBatch(self.process)
+                .option("checkpointLocation", self.checkpoint)
+                .trigger(processingTime=every).start())
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
