@@ -16,7 +16,8 @@ This operator splits the order into buckets of contiguous ``seq`` ranges:
    so only small partial results cross the network;
 3. ``prefix``: the aggregate of all earlier buckets of the same key, from a
    window over the small totals table;
-4. the prefix is joined back on (keys, bucket) and combined with ``local``.
+4. the prefix - for buckets that have an earlier bucket of the same key - is
+   joined back on (keys, bucket) and combined with ``local``.
 
 Because ``seq`` is unique, a bucket of width ``w`` holds at most ``w`` rows
 per key; the width is chosen from the data so that buckets hold about
@@ -187,10 +188,15 @@ def running(df: DataFrame, aggs: Sequence[Agg], *, order: Sequence[str],
         for a in aggs])
     w_prefix = (Window.partitionBy(*keys) if keys else Window).orderBy(BUCKET) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select(*part, *[_prefix_expr(a, f"_t_{a.name}").over(w_prefix)
-                                    .alias(f"_p_{a.name}") for a in aggs])
-
-    joined = local.join(prefix, on=part, how="inner")
+    prefix = totals.select(*part, F.count(F.lit(1)).over(w_prefix).alias("_earlier"),
+                           *[_prefix_expr(a, f"_t_{a.name}").over(w_prefix)
+                             .alias(f"_p_{a.name}") for a in aggs])
+    # Only buckets with an earlier bucket of the same key carry a prefix.  Most
+    # keys of a sparse key space sit in one bucket, so the joined table is
+    # small; rows without a match take no prefix.
+    prefix = prefix.where(F.col("_earlier") > 0).drop("_earlier")
+
+    joined = local.join(prefix, on=part, how="left")
     out_cols = [c for c in df.columns if c not in {a.name for a in aggs}]
     return joined.select(*out_cols, *[
         _combine(a, F.col(f"_p_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name) for a in aggs])
