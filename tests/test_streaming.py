@@ -139,3 +139,15 @@ def test_feed_ingest_stream_is_idempotent(spark, sf0001):
     job = sj.FeedIngestStream(spark, _work())
     _restarted(job, src, "behavior_feed")
     assert_same(job.typed(), ig.BEHAVIOR_CSV_INGEST_SQL, sf0001)
+
+
+def test_dedup_and_sessions_streams_on_dirty_rows(spark, odd):
+    # The odd tables hold nulls, replays and repeated keys.
+    src = _split(odd, "user_behavior", 4)
+    dedup = sj.DedupStream(spark, _work())
+    _restarted(dedup, src, "user_behavior")
+    assert_same(dedup.kept(), ld.BEHAVIOR_STREAM_DEDUP_SQL, odd)
+    sessions = sj.SessionStream(spark, _work())
+    _restarted(sessions, src, "user_behavior")
+    sessions.flush()
+    assert_same(sessions.sessions(), ld.USER_SESSIONS_STREAM_SQL, odd)
