@@ -64,7 +64,7 @@ def test_load_feed_is_idempotent(spark, sf0001, tmp_path):
 
 
 def test_read_and_stream_delivered_files(spark, tmp_path):
-    from tidemark.streaming import jobs as sj
+    from tidemark.streaming import feed as stream_feed
     src = tmp_path / "feed"
     src.mkdir()
     # Made-up delivered files: a header, a carriage return, a bad line, a blank line.
@@ -78,7 +78,7 @@ def test_read_and_stream_delivered_files(spark, tmp_path):
     assert parsed == {("behavior-1.csv", 1): "skipped", ("behavior-1.csv", 2): "good",
                       ("behavior-1.csv", 3): "bad", ("behavior-1.csv", 4): "skipped",
                       ("behavior-2.csv", 1): "good"}
-    job = sj.FeedIngestStream(spark, str(tmp_path / "work"))
+    job = stream_feed.FeedIngestStream(spark, str(tmp_path / "work"))
     job.run(fd.feed_file_stream(spark, str(src)))
     job.run(fd.feed_file_stream(spark, str(src)))
     got = sorted((r.user_id, r.behavior) for r in job.typed().collect())

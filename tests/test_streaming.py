@@ -14,7 +14,10 @@ from tests.oracle import assert_same, rows
 from tidemark.plans import late_data as ld
 from tidemark.plans import pairs as pr
 from tidemark.plans import words as wd
-from tidemark.streaming import jobs as sj
+from tidemark.streaming import feed as stream_feed
+from tidemark.streaming import runner as stream_runner
+from tidemark.streaming import running, watermarked
+from tidemark.streaming import text as stream_text
 
 
 def _split(table_dir: str, name: str, parts: int) -> str:
@@ -39,8 +42,8 @@ def _work() -> str:
 
 
 def _restarted(job, src, table):
-    job.run(sj.ordered_stream(job.spark, src, table, max_files_per_trigger=1), max_batches=1)
-    job.run(sj.ordered_stream(job.spark, src, table, max_files_per_trigger=1))
+    job.run(stream_runner.ordered_stream(job.spark, src, table, max_files_per_trigger=1), max_batches=1)
+    job.run(stream_runner.ordered_stream(job.spark, src, table, max_files_per_trigger=1))
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +52,7 @@ def behavior_src(sf0001):
 
 
 def test_hot_items_stream_restart(spark, sf0001, behavior_src):
-    job = sj.HourlyViewsStream(spark, _work(), rank=True)
+    job = watermarked.HourlyViewsStream(spark, _work(), rank=True)
     _restarted(job, behavior_src, "user_behavior")
     job.flush()
     assert_same(job.panes(), ld.HOT_ITEMS_HOURLY_STREAM_SQL, sf0001)
@@ -57,20 +60,20 @@ def test_hot_items_stream_restart(spark, sf0001, behavior_src):
 
 
 def test_bounded_watermark_stream(spark, sf0001, behavior_src):
-    job = sj.HourlyViewsStream(spark, _work(), delay_ms=ld.BOUNDED_DELAY_MS)
+    job = watermarked.HourlyViewsStream(spark, _work(), delay_ms=ld.BOUNDED_DELAY_MS)
     _restarted(job, behavior_src, "user_behavior")
     job.flush()
     assert_same(job.panes(), ld.HOT_ITEMS_BOUNDED_WATERMARK_SQL, sf0001)
 
 
 def test_dedup_stream_restart(spark, sf0001, behavior_src):
-    job = sj.DedupStream(spark, _work())
+    job = watermarked.DedupStream(spark, _work())
     _restarted(job, behavior_src, "user_behavior")
     assert_same(job.kept(), ld.BEHAVIOR_STREAM_DEDUP_SQL, sf0001)
 
 
 def test_sessions_stream_restart(spark, sf0001, behavior_src):
-    job = sj.SessionStream(spark, _work())
+    job = watermarked.SessionStream(spark, _work())
     _restarted(job, behavior_src, "user_behavior")
     job.flush()
     assert_same(job.sessions(), ld.USER_SESSIONS_STREAM_SQL, sf0001)
@@ -78,14 +81,14 @@ def test_sessions_stream_restart(spark, sf0001, behavior_src):
 
 def test_rolling_sum_stream_restart(spark, sf0001):
     src = _split(sf0001, "pairs", 3)
-    job = sj.RollingSumStream(spark, _work())
+    job = running.RollingSumStream(spark, _work())
     _restarted(job, src, "pairs")
     assert_same(job.rows(), pr.ROLLING_SUM_SQL, sf0001)
 
 
 def test_short_words_stream_restart(spark, sf0001):
     src = _split(sf0001, "text_lines", 3)
-    job = sj.ShortWordStream(spark, _work())
+    job = running.ShortWordStream(spark, _work())
     _restarted(job, src, "text_lines")
     assert_same(job.rows(), wd.SHORT_WORD_RUNNING_COUNT_SQL, sf0001)
     side = job.side().toPandas()
@@ -96,15 +99,15 @@ def test_short_words_stream_restart(spark, sf0001):
 def test_text_ingest_restart(spark, sf0001):
     src = _split(sf0001, "text_lines", 3)
     work = _work()
-    stream = sj.ordered_stream(spark, src, "text_lines", max_files_per_trigger=1)
-    sj.ingest_text(stream, f"{work}/t", f"{work}/c", max_batches=1)
-    sj.ingest_text(sj.ordered_stream(spark, src, "text_lines", max_files_per_trigger=1),
+    stream = stream_runner.ordered_stream(spark, src, "text_lines", max_files_per_trigger=1)
+    stream_text.ingest_text(stream, f"{work}/t", f"{work}/c", max_batches=1)
+    stream_text.ingest_text(stream_runner.ordered_stream(spark, src, "text_lines", max_files_per_trigger=1),
                    f"{work}/t", f"{work}/c")
-    assert_same(sj.read_ingested(spark, f"{work}/t"), sj.TEXT_STREAM_INGEST_SQL, sf0001)
+    assert_same(stream_text.read_ingested(spark, f"{work}/t"), stream_text.TEXT_STREAM_INGEST_SQL, sf0001)
 
 
 def test_stream_query_functions(spark, sf0001):
-    got = sj.hot_items_hourly_stream(spark, sf0001)
+    got = watermarked.hot_items_hourly_stream(spark, sf0001)
     assert_same(got, ld.HOT_ITEMS_HOURLY_STREAM_SQL, sf0001)
     assert rows(got.toPandas(), got.columns)
 
@@ -127,7 +130,7 @@ def test_keyed_state_timers_emit_closed_panes(spark, sf0001):
 def test_windowed_word_count_stream_restart(spark, sf0001):
     from tidemark.plans import firing as fr
     src = _split(sf0001, "text_lines", 3)
-    job = sj.WindowedWordCountStream(spark, _work())
+    job = stream_text.WindowedWordCountStream(spark, _work())
     _restarted(job, src, "text_lines")
     job.flush()
     assert_same(job.firings(), fr.WORD_COUNT_WINDOWED_SQL, sf0001)
@@ -136,7 +139,7 @@ def test_windowed_word_count_stream_restart(spark, sf0001):
 def test_feed_ingest_stream_is_idempotent(spark, sf0001):
     from tidemark.plans import ingest as ig
     src = _split(sf0001, "behavior_feed", 3)
-    job = sj.FeedIngestStream(spark, _work())
+    job = stream_feed.FeedIngestStream(spark, _work())
     _restarted(job, src, "behavior_feed")
     assert_same(job.typed(), ig.BEHAVIOR_CSV_INGEST_SQL, sf0001)
 
@@ -144,10 +147,10 @@ def test_feed_ingest_stream_is_idempotent(spark, sf0001):
 def test_dedup_and_sessions_streams_on_dirty_rows(spark, odd):
     # The odd tables hold nulls, replays and repeated keys.
     src = _split(odd, "user_behavior", 4)
-    dedup = sj.DedupStream(spark, _work())
+    dedup = watermarked.DedupStream(spark, _work())
     _restarted(dedup, src, "user_behavior")
     assert_same(dedup.kept(), ld.BEHAVIOR_STREAM_DEDUP_SQL, odd)
-    sessions = sj.SessionStream(spark, _work())
+    sessions = watermarked.SessionStream(spark, _work())
     _restarted(sessions, src, "user_behavior")
     sessions.flush()
     assert_same(sessions.sessions(), ld.USER_SESSIONS_STREAM_SQL, odd)

@@ -19,7 +19,9 @@ from tidemark.plans import (approx, clickstream, custom, event_time, firing, hot
                             late_data, pairs, words)
 from tidemark.session import build_session
 from tidemark.sources.tables import behavior_feed, text_lines, user_behavior
-from tidemark.streaming import jobs as stream_jobs
+from tidemark.streaming import feed as stream_feed
+from tidemark.streaming import running, watermarked
+from tidemark.streaming import text as stream_text
 from tidemark.streaming import keyed
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -28,7 +30,7 @@ JOBS: dict[str, Job] = {
     "csv_scan": ingest.csv_scan,
     "filter_behavior": hot_items.views,
     "event_times": event_time.event_times,
-    "line_stream": stream_jobs.line_stream_stamped,
+    "line_stream": stream_text.line_stream_stamped,
     "hot_items_hourly": hot_items.hot_items_hourly,
     "hot_items_top3": hot_items.hot_items_top3,
     "hot_items_report": hot_items.hot_items_report,
@@ -76,16 +78,16 @@ JOBS: dict[str, Job] = {
     "hot_items_feed_purge": firing.hot_items_feed_purge,
     "item_count_delay_fire": firing.item_count_delay_fire,
     "hot_items_early_results": firing.hot_items_early_results,
-    "word_count_windowed": stream_jobs.word_count_windowed_stream,
-    "hot_items_hourly_stream": stream_jobs.hot_items_hourly_stream,
-    "hot_items_bounded_watermark_stream": stream_jobs.hot_items_bounded_watermark_stream,
-    "behavior_feed_ingest_stream": stream_jobs.behavior_feed_ingest_stream,
-    "hot_items_top3_stream": stream_jobs.hot_items_top3_stream,
-    "behavior_stream_dedup": stream_jobs.behavior_stream_dedup,
-    "user_sessions_stream": stream_jobs.user_sessions_stream,
-    "rolling_sum_stream": stream_jobs.rolling_sum_stream,
-    "short_word_running_count_stream": stream_jobs.short_word_running_count_stream,
-    "text_stream_ingest": stream_jobs.text_stream_ingest,
+    "word_count_windowed": stream_text.word_count_windowed_stream,
+    "hot_items_hourly_stream": watermarked.hot_items_hourly_stream,
+    "hot_items_bounded_watermark_stream": watermarked.hot_items_bounded_watermark_stream,
+    "behavior_feed_ingest_stream": stream_feed.behavior_feed_ingest_stream,
+    "hot_items_top3_stream": watermarked.hot_items_top3_stream,
+    "behavior_stream_dedup": watermarked.behavior_stream_dedup,
+    "user_sessions_stream": watermarked.user_sessions_stream,
+    "rolling_sum_stream": running.rolling_sum_stream,
+    "short_word_running_count_stream": running.short_word_running_count_stream,
+    "text_stream_ingest": stream_text.text_stream_ingest,
     "keyed_state_timers": keyed.keyed_state_timers,
     "item_distinct_users_approx": approx.item_distinct_users_approx,
     "heavy_hitter_items_approx": approx.heavy_hitter_items_approx,

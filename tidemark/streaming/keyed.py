@@ -103,6 +103,6 @@ def run_pane_counter(spark: SparkSession, source: DataFrame, work_dir: str) -> D
 
 def keyed_state_timers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly item views counted in keyed state and emitted by event-time timers."""
-    from tidemark.streaming.jobs import ordered_stream
+    from tidemark.streaming.runner import ordered_stream
     work = new_work_dir(spark, "keyed_state_timers")
     return run_pane_counter(spark, ordered_stream(spark, tables_dir, "user_behavior"), work)
