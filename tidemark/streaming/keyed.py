@@ -86,8 +86,14 @@ def pane_counts_with_timers(views: DataFrame, delay: str = "1 millisecond") -> D
                                         outputMode="Append", timeMode="EventTime"))
 
 
-def run_pane_counter(spark: SparkSession, source: DataFrame, work_dir: str) -> DataFrame:
-    """Run the keyed processor over everything available; return the emitted panes."""
+def run_pane_counter(spark: SparkSession, source: DataFrame, work_dir: str,
+                     state_partitions: int | None = None) -> DataFrame:
+    """Run the keyed processor over everything available; return the emitted panes.
+
+    The state is split into ``state_partitions`` parts (default: the
+    cluster's default parallelism).  The number is fixed in the checkpoint
+    when the query first starts; the session setting is restored after.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     ship_package(spark)
     # The processor is also unpickled by a Python process beside the Spark
@@ -95,9 +101,16 @@ def run_pane_counter(spark: SparkSession, source: DataFrame, work_dir: str) -> D
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     views = source.where(in_valid_range("timestamp") & is_view()).select("item_id", "timestamp")
     out = f"{work_dir}/panes"
-    (pane_counts_with_timers(views).writeStream.format("parquet")
-     .option("path", out).option("checkpointLocation", f"{work_dir}/checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        query = (pane_counts_with_timers(views).writeStream.format("parquet")
+                 .option("path", out).option("checkpointLocation", f"{work_dir}/checkpoint")
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    query.awaitTermination()
     return spark.read.schema(PANES).parquet(out)
 
 
