@@ -134,3 +134,20 @@ def test_line_stream_stamps_arrival(spark, tmp_path):
     assert all(r.arrival_ts is not None for r in got)
     rows = literal_rows(spark, [(2, 6), (5, 3)], "key long, value long").collect()
     assert [(r.seq, r.key, r.value) for r in rows] == [(1, 2, 6), (2, 5, 3)]
+
+
+def test_dates_and_text_ignore_the_session_time_zone(spark):
+    from tidemark.functions.time import format_epoch_seconds, utc_date_of, utc_day
+    df = spark.createDataFrame([(1564022988, 0, -1, 253402300799)], "a long, b long, c long, d long")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        r = df.select(format_epoch_seconds("a").alias("a"), format_epoch_seconds("b").alias("b"),
+                      format_epoch_seconds("c").alias("c"), format_epoch_seconds("d").alias("d"),
+                      utc_day("a").alias("day"),
+                      utc_date_of(F.timestamp_seconds(F.lit(1772409599))).alias("d2")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (r.a, r.b, r.c, r.d) == ("2019-07-25 02:49:48", "1970-01-01 00:00:00",
+                                    "1969-12-31 23:59:59", "9999-12-31 23:59:59")
+    assert str(r.day) == "2019-07-25" and str(r.d2) == "2026-03-01"

@@ -41,8 +41,14 @@ def epoch_ms(ts_seconds: str | Column) -> Column:
 
 
 def utc_day(ts_seconds: str | Column) -> Column:
-    """UTC calendar date of an epoch-seconds value (session time zone UTC)."""
-    return F.to_date(F.timestamp_seconds(col_(ts_seconds)))
+    """UTC calendar date of an epoch-seconds value, whatever the session time zone."""
+    ts = col_(ts_seconds)
+    return F.date_from_unix_date(((ts - F.pmod(ts, F.lit(DAY_S))) / F.lit(DAY_S)).cast("int"))
+
+
+def utc_date_of(ts: str | Column) -> Column:
+    """UTC calendar date of a timestamp column, whatever the session time zone."""
+    return utc_day(F.unix_seconds(col_(ts)))
 
 
 def in_valid_range(ts_seconds: str | Column,
@@ -66,17 +72,29 @@ MAX_RENDERABLE_S = 253_402_300_799
 MIN_RENDERABLE_S = -62_135_596_800
 
 
-def format_epoch_seconds(ts_seconds: str | Column,
-                         pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Render epoch seconds as UTC text; null outside years 0001 to 9999."""
+def _utc_text(ts: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' of epoch seconds in UTC, built from the UTC date
+    and the seconds of the day so no session time zone is involved."""
+    sod = F.pmod(ts, F.lit(DAY_S))
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(F.date_format(utc_day(ts), "yyyy-MM-dd"), F.lit(" "),
+                    two(F.floor(sod / 3600)), F.lit(":"), two(F.floor(F.pmod(sod, F.lit(3600)) / 60)),
+                    F.lit(":"), two(F.pmod(sod, F.lit(60))))
+
+
+def format_epoch_seconds(ts_seconds: str | Column) -> Column:
+    """Epoch seconds as UTC 'yyyy-MM-dd HH:mm:ss'; null outside years 0001 to 9999."""
     ts = col_(ts_seconds)
     ok = ts.between(F.lit(MIN_RENDERABLE_S), F.lit(MAX_RENDERABLE_S))
-    return F.when(ok, F.date_format(F.timestamp_seconds(ts), pattern))
+    return F.when(ok, _utc_text(ts))
 
 
-def format_epoch_millis(t_ms: str | Column,
-                        pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Render epoch milliseconds as UTC text; null outside years 0001 to 9999."""
+def format_epoch_millis(t_ms: str | Column) -> Column:
+    """Epoch milliseconds as UTC 'yyyy-MM-dd HH:mm:ss' (whole seconds); null
+    outside years 0001 to 9999."""
     t = col_(t_ms)
     ok = t.between(F.lit(MIN_RENDERABLE_S * 1000), F.lit(MAX_RENDERABLE_S * 1000 + 999))
-    return F.when(ok, F.date_format(F.timestamp_millis(t), pattern))
+    return F.when(ok, _utc_text(F.floor(t / 1000).cast("long")))

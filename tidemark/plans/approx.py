@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.behavior import is_view, valid_known
 from tidemark.functions.text import tokens
-from tidemark.functions.time import HOUR_S, utc_day, window_end_ms
+from tidemark.functions.time import HOUR_S, utc_date_of, utc_day, window_end_ms
 from tidemark.sources.tables import text_lines, user_behavior
 
 HLL_LG_K = 12
@@ -76,7 +76,7 @@ def item_view_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFram
 def vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct words and exact token count per channel and arrival day."""
     toks = text_lines(spark, tables_dir).select(
-        "channel", F.to_date("arrival_ts").alias("arrival_date"),
+        "channel", utc_date_of("arrival_ts").alias("arrival_date"),
         F.explode(tokens("line")).alias("word"))
     return toks.groupBy("channel", "arrival_date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("word", HLL_LG_K)).alias("words_est"),

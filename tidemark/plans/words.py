@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import explode_tokens, route_by_length, tokens
+from tidemark.functions.time import utc_date_of
 from tidemark.operators import scan
 from tidemark.operators.ranking import top_n
 from tidemark.sources.tables import text_lines
@@ -132,7 +133,7 @@ def window_word_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily line and token statistics per channel."""
     lines = text_lines(spark, tables_dir).select(
-        "channel", F.to_date("arrival_ts").alias("arrival_date"), "line",
+        "channel", utc_date_of("arrival_ts").alias("arrival_date"), "line",
         tokens("line").alias("toks"))
     per_line = lines.groupBy("channel", "arrival_date").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.text import tokens
+from tidemark.functions.time import utc_date_of
 from tidemark.operators import emission
 from tidemark.session import new_work_dir
 from tidemark.sources.streams import stamp_arrival
@@ -29,7 +30,7 @@ def ingest_text(stream: DataFrame, table_path: str, checkpoint: str,
     Spark's file sink commits each batch's files in its log, so a restart
     from the checkpoint writes every row exactly once.
     """
-    out = stream.withColumn("arrival_date", F.to_date("arrival_ts"))
+    out = stream.withColumn("arrival_date", utc_date_of("arrival_ts"))
     writer = (out.writeStream.format("parquet").partitionBy("arrival_date")
               .option("checkpointLocation", checkpoint).option("path", table_path))
     if max_batches is None:
