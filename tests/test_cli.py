@@ -22,3 +22,13 @@ def test_run_writes_result_and_side_output(spark, sf0001, tmp_path):
     path = cli.run(spark, "route_word_lengths", sf0001, out)
     routes = {d for d in os.listdir(f"{out}/route_word_lengths_routes") if d.startswith("route=")}
     assert routes == {"route=main", "route=equalFive", "route=overFive"}
+
+
+def test_command_line_lists_jobs(capsys):
+    import pytest
+    with pytest.raises(SystemExit):
+        cli.main(["--help"])
+    out = capsys.readouterr().out
+    assert "--tables" in out and "hot_items_top3" in out
+    with pytest.raises(SystemExit):
+        cli.main(["no_such_job", "--tables", "t", "--out", "o"])
