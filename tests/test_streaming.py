@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.oracle import assert_same, rows
+from tests.oracle import assert_same, duckdb_frame, rows
 from tidemark.plans import late_data as ld
 from tidemark.plans import pairs as pr
 from tidemark.plans import words as wd
@@ -154,3 +154,25 @@ def test_dedup_and_sessions_streams_on_dirty_rows(spark, odd):
     _restarted(sessions, src, "user_behavior")
     sessions.flush()
     assert_same(sessions.sessions(), ld.USER_SESSIONS_STREAM_SQL, odd)
+
+
+def test_native_watermark_keeps_at_least_the_exact_rows(spark, sf0001, behavior_src):
+    from tidemark.streaming import native
+    work = _work()
+    stream = stream_runner.ordered_stream(spark, behavior_src, "user_behavior",
+                                          max_files_per_trigger=1)
+    native.run_hourly_views_appended(spark, stream, work, max_batches=1)
+    got = native.run_hourly_views_appended(
+        spark, stream_runner.ordered_stream(spark, behavior_src, "user_behavior",
+                                            max_files_per_trigger=1), work).toPandas()
+    exact = duckdb_frame(ld.HOT_ITEMS_HOURLY_STREAM_SQL, sf0001)
+    total = duckdb_frame("""
+        SELECT item_id, (floor("timestamp" / 3600) + 1)::BIGINT * 3600000 AS window_end,
+               count(*) AS n FROM user_behavior WHERE behavior = 'pv'
+          AND "timestamp" >= 1772323200 AND "timestamp" < 1775001600 GROUP BY 1, 2""", sf0001)
+    assert len(got) > 0 and not got.duplicated(["item_id", "window_end"]).any()
+    m = got.merge(total, on=["item_id", "window_end"]).merge(
+        exact, on=["item_id", "window_end"], how="left", suffixes=("", "_exact"))
+    assert len(m) == len(got)
+    assert (m["view_count"] <= m["n"]).all()
+    assert (m["view_count"] >= m["view_count_exact"].fillna(0)).all()

@@ -22,7 +22,7 @@ from tidemark.sources.tables import behavior_feed, text_lines, user_behavior
 from tidemark.streaming import feed as stream_feed
 from tidemark.streaming import running, watermarked
 from tidemark.streaming import text as stream_text
-from tidemark.streaming import keyed
+from tidemark.streaming import keyed, native
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -89,6 +89,7 @@ JOBS: dict[str, Job] = {
     "short_word_running_count_stream": running.short_word_running_count_stream,
     "text_stream_ingest": stream_text.text_stream_ingest,
     "keyed_state_timers": keyed.keyed_state_timers,
+    "hot_items_hourly_native": native.hot_items_hourly_native,
     "item_distinct_users_approx": approx.item_distinct_users_approx,
     "heavy_hitter_items_approx": approx.heavy_hitter_items_approx,
     "item_view_quantiles_approx": approx.item_view_quantiles_approx,
