@@ -80,3 +80,20 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir="tidemark")
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def start_with_state_partitions(spark: SparkSession, start, partitions: int | None = None):
+    """Start a stateful streaming query with its state split into ``partitions``
+    parts (default: the cluster's default parallelism) and return the query.
+
+    Spark fixes a stateful query's partition count from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in the
+    checkpoint; the session setting is restored once the query has started.
+    """
+    parts = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, Stateful
 
 from tidemark.functions.behavior import is_view
 from tidemark.functions.time import HOUR_S, in_valid_range, window_end_ms
-from tidemark.session import new_work_dir, ship_package
+from tidemark.session import new_work_dir, ship_package, start_with_state_partitions
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -101,15 +101,10 @@ def run_pane_counter(spark: SparkSession, source: DataFrame, work_dir: str,
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     views = source.where(in_valid_range("timestamp") & is_view()).select("item_id", "timestamp")
     out = f"{work_dir}/panes"
-    parts = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
-        query = (pane_counts_with_timers(views).writeStream.format("parquet")
-                 .option("path", out).option("checkpointLocation", f"{work_dir}/checkpoint")
-                 .trigger(availableNow=True).start())
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    writer = (pane_counts_with_timers(views).writeStream.format("parquet")
+              .option("path", out).option("checkpointLocation", f"{work_dir}/checkpoint")
+              .trigger(availableNow=True))
+    query = start_with_state_partitions(spark, writer.start, state_partitions)
     query.awaitTermination()
     return spark.read.schema(PANES).parquet(out)
 

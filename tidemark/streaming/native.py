@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.behavior import is_view
 from tidemark.functions.time import in_valid_range
-from tidemark.session import new_work_dir
+from tidemark.session import new_work_dir, start_with_state_partitions
 
 PANES = T.StructType([T.StructField("item_id", T.LongType()),
                       T.StructField("window_end", T.LongType()),
@@ -43,9 +43,11 @@ def run_hourly_views_appended(spark: SparkSession, stream: DataFrame, work_dir:
     writer = (hourly_views_appended(stream).writeStream.outputMode("append").format("parquet")
               .option("path", out).option("checkpointLocation", f"{work_dir}/checkpoint"))
     if max_batches is None:
-        writer.trigger(availableNow=True).start().awaitTermination()
+        start_with_state_partitions(spark, writer.trigger(availableNow=True).start) \
+            .awaitTermination()
     else:
-        query = writer.trigger(processingTime="0 seconds").start()
+        query = start_with_state_partitions(
+            spark, writer.trigger(processingTime="0 seconds").start)
         try:
             while query.isActive:
                 done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
