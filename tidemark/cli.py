@@ -131,7 +131,8 @@ def run(spark: SparkSession, job: str, tables: str, out: str) -> str:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS), metavar="JOB",
+                        help="the job to run, one of: " + ", ".join(sorted(JOBS)))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--out", required=True, help="folder for result tables")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]")
