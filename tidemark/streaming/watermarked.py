@@ -136,14 +136,43 @@ def _same_event(left: DataFrame, right: DataFrame) -> Column:
     return cond
 
 
+SEEN = T.StructType(EVENTS.fields + [T.StructField("batch_id", T.LongType()),
+                                     T.StructField("hour", T.LongType())])
+
+
 class DedupStream(BatchJob):
-    """Drops too-late rows and replays; remembers events only while a replay
-    could still arrive in time (``lateness_s`` behind the greatest time)."""
+    """Drops too-late rows and replays of an earlier kept event.
+
+    Each batch writes only the events it keeps, once, under
+    ``seen/batch_id=<n>/hour=<event hour>``.  A batch reads the events kept by
+    earlier batches in the hours a replay could still match - a row is kept
+    only within ``lateness_s`` of the greatest time, and a replay has the same
+    time as its event - so partition pruning bounds the read by the lateness
+    horizon and nothing is ever rewritten.  A replayed batch skips its own
+    earlier attempt (``batch_id < n``) and overwrites it.
+    """
 
     def __init__(self, spark: SparkSession, work_dir: str, lateness_s: int = DEDUP_LATENESS_S):
         super().__init__(spark, work_dir)
         self.lateness_s = lateness_s
 
+    @property
+    def seen_root(self) -> str:
+        return f"{self.store.root}/seen"
+
+    def remembered(self, batch_id: int, carried: int | None) -> DataFrame:
+        """Events kept by earlier batches that a row of this batch could repeat."""
+        try:
+            seen = self.spark.read.schema(SEEN).parquet(self.seen_root)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], EVENTS)
+        seen = seen.where(F.col("batch_id") < F.lit(batch_id))
+        if carried is not None:
+            seen = seen.where(F.col("hour") >= F.lit((carried - self.lateness_s) // HOUR_S))
+        return seen.select(*EVENT_COLUMNS)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -156,15 +185,15 @@ class DedupStream(BatchJob):
                 F.col(wmk.PREV_MAX).isNull()
                 | ((F.col(wmk.PREV_MAX) - F.col("timestamp")) < self.lateness_s))
             firsts = first_arrivals(in_time.drop(wmk.PREV_MAX)).alias("n")
-            seen = self.store.load_state("seen", batch_id, EVENTS).alias("s")
+            seen = self.remembered(batch_id, carried).alias("s")
             fresh = firsts.join(seen, _same_event(firsts, seen), "left_anti").persist()
             self.store.emit(fresh.select(*BEHAVIOR.fieldNames()), "kept", batch_id)
+            ts = F.col("timestamp")
+            (fresh.select(*EVENT_COLUMNS)
+             .withColumn("hour", ((ts - F.pmod(ts, F.lit(HOUR_S))) / F.lit(HOUR_S)).cast("long"))
+             .write.mode("overwrite").partitionBy("hour")
+             .parquet(f"{self.seen_root}/batch_id={batch_id}"))
             new_max = greatest_known(carried, batch_max)
-            remembered = seen.select(*EVENT_COLUMNS).unionByName(fresh.select(*EVENT_COLUMNS))
-            if new_max is not None:
-                remembered = remembered.where(
-                    F.col("timestamp") >= F.lit(new_max - self.lateness_s))
-            self.store.save_state(remembered, "seen", batch_id)
             self.store.save_state(scalar_state(self.spark, new_max), "max_ts", batch_id)
             fresh.unpersist()
         finally:
