@@ -33,9 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one holds.
 
-    A character that is cut in half goes too.
+    What is left of a character that was cut in half goes too.
     """
-    text = F.regexp_replace(F.decode(F.col("kept"), F.lit("UTF-8")), "�", "")
+    left = F.col("kept").cast("string")
+    text = F.coalesce(F.try_validate_utf8(left), F.replace(F.make_valid_utf8(left), F.lit("\ufffd"), F.lit("")))
     cut = remove_repeats(docs).withColumn("text", text).select("doc_id", "text", "others.*")
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
