@@ -32,7 +32,7 @@ from tidemark.session import ship_package
 PIECE_CHARS = 32_768
 WINDOW_CHARS = 64
 # Words remembered per Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 # A letter and the sign after it never share a token, so words end there too.
 _LETTER = np.zeros(256, dtype=bool)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 # White space that separates words: space and the control characters 0x09-0x0D.
 IS_SPACE = np.zeros(256, dtype=bool)

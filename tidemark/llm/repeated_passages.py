@@ -31,7 +31,7 @@ from tidemark.session import ship_package
 LENGTH = 100
 HEAD = 48
 # Entries in the suffix array of one batch, and text bytes per slice of the hash range, about.
-BATCH_ENTRIES = 1_000_000
+BATCH_ENTRIES = 500_000
 SLICE_BYTES = 100_000_000
 LEAST_SLICES = 64
 # If a batch has more runs under one head, all but two skip the slice and are compared
@@ -109,7 +109,8 @@ def text_runs(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> Entrie
     start, last = strings[first], strings[np.append(first[1:] - 1, len(strings) - 1)]
     bodies = _between(codes, start, last + LENGTH) + (last - start).astype(np.uint64)
     row = rows_of(start, offsets)
-    return Entries(hashes[suffix[first]], (mix(bodies) >> np.uint64(32)).astype(np.uint32), docs[row],
+    # Chosen hashes are small ones; mixed again they spread evenly over the slices.
+    return Entries(mix(hashes[suffix[first]]), (mix(bodies) >> np.uint64(32)).astype(np.uint32), docs[row],
                    (start - offsets[row]).astype(np.int32), (last - start).astype(np.uint8))
 
 
