@@ -87,7 +87,7 @@ def test_vocabulary_and_top_words(spark, sf001):
 def test_custom_row_function_matches_columns(spark, sf001):
     got = custom.custom_row_function(spark, sf001)
     rows = spark.read.parquet(f"{sf001}/user_behavior.parquet").where(
-        F.col("timestamp").isNotNull() & (F.lower(F.trim(F.col("behavior"), F.lit(" \t"))) == "pv"))
+        F.lower(F.trim(F.col("behavior"), F.lit(" \t"))) == "pv")
     assert got.count() == rows.count()
     assert got.where(F.col("key") != F.col("item_id") % 64).count() == 0
 
@@ -138,14 +138,10 @@ def test_upserts_are_idempotent(spark, sf0001, tmp_path):
     halves = emissions.randomSplit([0.5, 0.5], seed=7)
     root = str(tmp_path / "panes")
 
-    def merge(cur, inc):
-        return custom.latest_panes(
-            cur.select(F.col("last_seq").alias("seq"), "item_id", "window_end", "view_count"),
-            inc.select("seq", "item_id", "window_end", "view_count"))
     from pyspark.sql import types as T
     st = T._parse_datatype_string(schema)
     for part in (halves[1], halves[0], halves[1], emissions):
-        table = custom.upsert_table(spark, root, part, merge, st)
+        table = custom.upsert_table(spark, root, part, custom.latest_panes, st)
     want = custom.view_count_upsert(spark, sf0001)
     assert table.exceptAll(want).count() == 0 and want.exceptAll(table).count() == 0
 

@@ -161,8 +161,6 @@ def running(df: DataFrame, aggs: Sequence[Agg], *, order: Sequence[str],
     if bucket is None:
         w = width if width is not None else bucket_width(df, order[0], rows_per_bucket)
         bucket = F.floor(F.col(order[0]) / F.lit(w)) if w > 1 else F.col(order[0])
-    # A non-null bucket keeps the join from adding a null filter to one side
-    # only, so both uses of the shuffled rows stay identical and are reused.
     x = df.withColumn(BUCKET, F.coalesce(bucket.cast("long"), F.lit(0).cast("long")))
     part = keys + [BUCKET]
 
@@ -178,14 +176,9 @@ def running(df: DataFrame, aggs: Sequence[Agg], *, order: Sequence[str],
         else:
             local = local.withColumn(f"_l_{a.name}", F.col(f"_i_{a.name}"))
 
-    # A bucket's total is the inclusive running value at its last row.  Taking
-    # it from ``local`` (already partitioned by key and bucket) needs no
-    # further shuffle of the rows, and both branches share one exchange.
-    last_row = [F.col(o) for o in order]
-    totals = local.groupBy(*part).agg(*[
-        F.max(F.struct(*[c.alias(f"o{i}") for i, c in enumerate(last_row)],
-                       F.col(f"_i_{a.name}").alias("v"))).getField("v").alias(f"_t_{a.name}")
-        for a in aggs])
+    # Totals are summed before their shuffle, from the columns they need, so the rows
+    # themselves are shuffled once, for the windows.
+    totals = x.groupBy(*part).agg(*[_window_expr(a, order).alias(f"_t_{a.name}") for a in aggs])
     w_prefix = (Window.partitionBy(*keys) if keys else Window).orderBy(BUCKET) \
         .rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(*part, F.count(F.lit(1)).over(w_prefix).alias("_earlier"),

@@ -25,7 +25,9 @@ from tidemark.functions.behavior import BUY, CART, FAV, VIEW, is_known, valid_kn
 from tidemark.functions.time import HOUR_S, utc_day, window_end_ms
 from tidemark.operators import udf
 from tidemark.operators.ranking import top_n_by_count
+from tidemark.session import new_work_dir
 from tidemark.sources.tables import text_lines, user_behavior, view_counts
+from tidemark.streaming.state import newest_snapshot
 
 
 # ------------------------------------------------------------ user functions
@@ -37,8 +39,8 @@ MAPPED = T.StructType([T.StructField("seq", T.LongType()),
 
 
 def _normalise_batch(pdf: pd.DataFrame) -> pd.DataFrame:
-    """A user map: trimmed, lower-cased behaviour and the hour's end in ms."""
-    ts = pdf["timestamp"]
+    """A user map: trimmed, lower-cased behaviour and the hour's end in ms, if it has a time."""
+    ts = pdf["timestamp"].astype("Int64")
     return pd.DataFrame({
         "seq": pdf["seq"], "item_id": pdf["item_id"],
         "window_end": (ts - ts % HOUR_S + HOUR_S) * 1000,
@@ -58,7 +60,7 @@ def _item_bucket(pdf: pd.DataFrame) -> pd.Series:
 
 def custom_row_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User map, filter and key functions applied to every clickstream row."""
-    rows = user_behavior(spark, tables_dir).where(F.col("timestamp").isNotNull())
+    rows = user_behavior(spark, tables_dir)
     mapped = udf.map_rows(rows, _normalise_batch, MAPPED)
     views = udf.filter_rows(mapped, _is_view_batch)
     return udf.key_rows(views, _item_bucket)
@@ -137,10 +139,18 @@ def latest_of(rows: DataFrame) -> DataFrame:
                        F.col("b.timestamp").alias("timestamp"), F.col("b.seq").alias("seq"))
 
 
+USER_ITEM_STATE = T.StructType([T.StructField("user_id", T.LongType()),
+                                T.StructField("item_id", T.LongType()),
+                                T.StructField("behavior", T.StringType()),
+                                T.StructField("timestamp", T.LongType()),
+                                T.StructField("seq", T.LongType())])
+
+
 def user_item_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest known behaviour per user and item; late older events never overwrite."""
     rows = user_behavior(spark, tables_dir).where(is_known() & F.col("timestamp").isNotNull())
-    return latest_of(rows.select("user_id", "item_id", "behavior", "timestamp", "seq"))
+    return upsert_table(spark, new_work_dir(spark, "user_item_state"),
+                        rows.select(*USER_ITEM_STATE.fieldNames()), latest_state, USER_ITEM_STATE)
 
 
 USER_ITEM_STATE_MERGE_SQL = """
@@ -169,6 +179,13 @@ def merge_increments(current: DataFrame, increment: DataFrame) -> DataFrame:
     return kept.unionByName(increment)
 
 
+def merge_days(increments: DataFrame, table_root: str) -> DataFrame:
+    """Write increments into a table partitioned by day; each replaces its own day only."""
+    (increments.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(table_root))
+    return increments.sparkSession.read.schema(increments.schema).parquet(table_root)
+
+
 def profiles(increments: DataFrame) -> DataFrame:
     """Per-user totals from the merged daily increments."""
     return increments.groupBy("user_id").agg(
@@ -181,7 +198,7 @@ def profiles(increments: DataFrame) -> DataFrame:
 def user_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user activity totals after merging every day's increment."""
     rows = user_behavior(spark, tables_dir).where(valid_known())
-    return profiles(daily_increments(rows))
+    return profiles(merge_days(daily_increments(rows), new_work_dir(spark, "user_days")))
 
 
 USER_PROFILE_UPSERT_SQL = """
@@ -201,7 +218,8 @@ GROUP BY 1
 def latest_panes(current: DataFrame, emissions: DataFrame) -> DataFrame:
     """Upsert: per (item, window), the emission with the greatest seq of the
     current table and the new emissions together."""
-    return latest_pane_of(current.unionByName(emissions))
+    held = current.withColumnRenamed("last_seq", "seq")
+    return latest_pane_of(held.unionByName(emissions.select(held.columns)))
 
 
 def latest_pane_of(rows: DataFrame) -> DataFrame:
@@ -212,11 +230,17 @@ def latest_pane_of(rows: DataFrame) -> DataFrame:
                        F.col("b.seq").alias("last_seq"))
 
 
+LATEST_PANES = T.StructType([T.StructField("item_id", T.LongType()),
+                             T.StructField("window_end", T.LongType()),
+                             T.StructField("view_count", T.LongType()),
+                             T.StructField("last_seq", T.LongType())])
+
+
 def view_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest pane count of each item and hour from re-emitted pane counts."""
     emissions = view_counts(spark, tables_dir).select("seq", "item_id", "window_end",
                                                       "view_count")
-    return latest_pane_of(emissions)
+    return upsert_table(spark, new_work_dir(spark, "view_counts"), emissions, latest_panes, LATEST_PANES)
 
 
 VIEW_COUNT_UPSERT_SQL = """
@@ -248,13 +272,7 @@ def upsert_table(spark: SparkSession, table_root: str, increment: DataFrame,
     Snapshots are immutable, so a reader never sees a half-written merge and
     a failed merge leaves the previous version in place.
     """
-    try:
-        versions = spark.read.parquet(table_root).select("version").distinct()
-        newest = versions.agg(F.max("version")).first()[0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        newest = None
+    newest = newest_snapshot(spark, table_root, "version")
     if newest is None:
         current = spark.createDataFrame([], schema)
         nxt = 0

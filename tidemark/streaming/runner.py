@@ -23,14 +23,19 @@ from tidemark.streaming.state import SCALAR, BatchStore
 
 # ------------------------------------------------------------------ plumbing
 
+# Files in a micro-batch, at most.
+FILES_PER_BATCH = 200
+
+
 def ordered_stream(spark: SparkSession, source_dir: str, table: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files ``<table>*.parquet`` of ``source_dir`` in delivery order."""
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+                   max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream a table in delivery order of its files.
+
+    The table is ``<table>*.parquet`` in ``source_dir``: files, or folders of part files.
+    """
+    return (spark.readStream.schema(SCHEMAS[table])
+            .option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(f"{source_dir.rstrip('/')}/{table}*.parquet"))
 
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],

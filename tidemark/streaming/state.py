@@ -20,12 +20,22 @@ events, per-key totals), never the raw stream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FINAL_BATCH = "final"
 
 
+def newest_snapshot(spark: SparkSession, folder: str, key: str) -> int | None:
+    """The greatest ``n`` of the complete snapshots ``<folder>/<key>=<n>``.
+
+    Found by folder name, so a snapshot without rows counts too.
+    """
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{key}=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    numbers = [status.getPath().getParent().getName().split("=")[1] for status in found]
+    return max((int(n) for n in numbers if n.isdigit()), default=None)
+
+
 class BatchStore:
     """Per-batch outputs and state snapshots below ``root``."""
 
@@ -54,13 +64,7 @@ class BatchStore:
 
     def last_state(self, name: str, schema: T.StructType) -> DataFrame:
         """The newest state snapshot, for flushing after the stream ends."""
-        base = f"{self.root}/state/{name}"
-        try:
-            newest = self.spark.read.parquet(base).agg(F.max("batch_id")).first()[0]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            newest = None
+        newest = newest_snapshot(self.spark, f"{self.root}/state/{name}", "batch_id")
         if newest is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.state_path(name, newest))

@@ -87,11 +87,13 @@ def _with_json(fires: DataFrame) -> DataFrame:
 class WindowedWordCountStream(BatchJob):
     """Per-word counts in arrival-time windows with early results every interval.
 
-    Lines are stamped on arrival (``arrival_ts``); stamps may run a little
-    behind.  A firing at boundary ``T`` is emitted once the watermark - the
-    greatest stamp seen minus ``lateness_ms`` - has passed ``T``, so every
-    token stamped before ``T`` has arrived and the count is final; no token
-    is dropped.  State holds slot counts of windows not yet closed.
+    Lines are stamped on arrival (``arrival_ts``); stamps may run behind.  A
+    firing at boundary ``T`` is emitted once the watermark - the greatest stamp
+    seen minus ``lateness_ms`` - has passed ``T``.  State holds slot counts of
+    windows not yet closed.  No token is dropped: the slot counts of every batch
+    are kept as an output, and a pane that gets a token behind the watermark fires
+    its past boundaries again from them.  Counts only grow, so readers take the
+    greatest count of each firing.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, window_ms: int = 60_000,
@@ -123,6 +125,10 @@ class WindowedWordCountStream(BatchJob):
                                                        interval_ms=self.interval_ms,
                                                        after_us=before, until_us=until))
                 still_open = slots.where(F.col("_we_us") > F.lit(until))
+            self.store.emit(new, "slots", batch_id)
+            if before is not None:
+                fires = fires.unionByName(self._fired_again(
+                    new.where(F.col("_slot_end_us") <= F.lit(before)), before))
             self.store.emit(fires, "firings", batch_id)
             self.store.save_state(still_open, "slots", batch_id)
             self.store.save_state(scalar_state(self.spark, new_max), "max_us", batch_id)
@@ -130,6 +136,14 @@ class WindowedWordCountStream(BatchJob):
         finally:
             stamped.unpersist()
 
+    def _fired_again(self, late: DataFrame, until_us: int) -> DataFrame:
+        """All firings up to ``until_us`` of the panes that ``late`` slots belong to."""
+        panes = late.select("word", "_we_us").distinct()
+        slots = self.store.read_out("slots", WORD_SLOTS).join(panes, ["word", "_we_us"], "left_semi")
+        return _with_json(emission.fire_slots(
+            emission.merge_slot_counts(slots, ["word"]), keys=["word"],
+            interval_ms=self.interval_ms, until_us=until_us))
+
     def flush(self) -> None:
         """Emit every remaining firing: the input is complete."""
         row = self.store.last_state("max_us", SCALAR).first()
@@ -140,7 +154,9 @@ class WindowedWordCountStream(BatchJob):
         self.store.emit(_with_json(fires), "firings", FINAL_BATCH)
 
     def firings(self) -> DataFrame:
-        return self.store.read_out("firings", WORD_FIRINGS)
+        """The latest result of every firing."""
+        fired = self.store.read_out("firings", WORD_FIRINGS)
+        return _with_json(fired.groupBy("word", "window_end", "fire_time").agg(F.max("count").alias("count")))
 
 
 def word_count_windowed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
