@@ -14,6 +14,7 @@ CASES = [
     (ld.hot_items_top3_watermarked, ld.HOT_ITEMS_TOP3_STREAM_SQL),
     (ld.hot_items_bounded_watermark, ld.HOT_ITEMS_BOUNDED_WATERMARK_SQL),
     (ld.hot_items_late_updates, ld.HOT_ITEMS_LATE_UPDATES_SQL),
+    (ld.on_time_accuracy_hourly, ld.ON_TIME_ACCURACY_HOURLY_SQL),
     (ld.late_arrival_stats, ld.LATE_ARRIVAL_STATS_SQL),
     (ld.behavior_stream_dedup_exact, ld.BEHAVIOR_STREAM_DEDUP_SQL),
     (ld.user_sessions_watermarked, ld.USER_SESSIONS_STREAM_SQL),

@@ -8,6 +8,7 @@ from tests.oracle import assert_same
 from tidemark.plans import clickstream as cs
 from tidemark.plans import event_time as et
 from tidemark.plans import hot_items as hi
+from tidemark.plans import users as us
 
 CASES = [
     (hi.hot_items_hourly, hi.HOT_ITEMS_HOURLY_SQL),
@@ -27,6 +28,10 @@ CASES = [
     (cs.hourly_view_anomalies, cs.HOURLY_VIEW_ANOMALIES_SQL),
     (cs.user_sessions, cs.USER_SESSIONS_SQL),
     (cs.session_funnel, cs.SESSION_FUNNEL_SQL),
+    (us.active_users_daily, us.ACTIVE_USERS_DAILY_SQL),
+    (us.user_retention_cohorts, us.USER_RETENTION_COHORTS_SQL),
+    (us.purchase_journeys, us.PURCHASE_JOURNEYS_SQL),
+    (us.next_items_viewed, us.NEXT_ITEMS_VIEWED_SQL),
     (et.format_event_time, et.FORMAT_EVENT_TIME_SQL),
     (et.event_times, et.EVENT_TIMES_SQL),
     (hi.views, hi.FILTER_BEHAVIOR_SQL),

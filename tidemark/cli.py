@@ -16,7 +16,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import (approx, clickstream, custom, event_time, firing, hot_items, ingest,
-                            late_data, pairs, words)
+                            late_data, pairs, users, words)
 from tidemark.session import build_session
 from tidemark.sources.tables import behavior_feed, text_lines, user_behavior
 from tidemark.streaming import feed as stream_feed
@@ -48,6 +48,12 @@ JOBS: dict[str, Job] = {
     "hourly_view_anomalies": clickstream.hourly_view_anomalies,
     "user_sessions": clickstream.user_sessions,
     "session_funnel": clickstream.session_funnel,
+    "active_users_daily": users.active_users_daily,
+    "user_retention_cohorts": users.user_retention_cohorts,
+    "purchase_journeys": users.purchase_journeys,
+    "next_items_viewed": users.next_items_viewed,
+    "channel_keywords": words.channel_keywords,
+    "on_time_accuracy_hourly": late_data.on_time_accuracy_hourly,
     "format_event_time": event_time.format_event_time,
     "event_time_alignment": event_time.event_time_alignment,
     "keyed_map": pairs.keyed_map,

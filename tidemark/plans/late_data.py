@@ -19,7 +19,7 @@ from tidemark.operators import watermark as wmk
 from tidemark.operators.ranking import top_n_by_count
 from tidemark.plans.clickstream import sessions_of
 from tidemark.plans.ingest import first_arrivals
-from tidemark.sources.tables import user_behavior
+from tidemark.sources.tables import user_behavior, view_counts
 
 ASCENDING_DELAY_MS = 1          # ascending timestamps: watermark = max seen - 1 ms
 BOUNDED_DELAY_MS = 300_000      # five minutes out of order
@@ -226,6 +226,43 @@ FROM l GROUP BY 1
 """
 
 
+# ------------------------------------------------------------ early accuracy
+
+def on_time_accuracy_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, how close the first emitted view counts and their top three were to the last.
+
+    A pane's first and last emission come from one partial aggregate; the top
+    three of both kinds are ranked together, three per task before the shuffle.
+    """
+    panes = view_counts(spark, tables_dir).groupBy("window_end", "item_id").agg(
+        F.min_by("view_count", "seq").alias("on_time"), F.max_by("view_count", "seq").alias("final"))
+    sums = panes.groupBy("window_end").agg(
+        F.count(F.lit(1)).alias("panes"),
+        F.count(F.when(F.col("on_time") != F.col("final"), F.lit(1))).alias("revised_panes"),
+        F.sum("on_time").alias("on_time_views"), F.sum("final").alias("final_views"))
+    both = panes.select("window_end", "item_id", F.expr("stack(2, 0, on_time, 1, final) AS (kind, view_count)"))
+    top = top_n_by_count(both, 3, group=["window_end", "kind"], item="item_id", count="view_count")
+    kept = top.groupBy("window_end", "item_id").count().where(F.col("count") == 2).groupBy("window_end").agg(
+        F.count(F.lit(1)).cast("int").alias("top3_kept"))
+    complete = F.when(F.col("final_views") != 0, F.col("on_time_views") / F.col("final_views"))
+    return sums.join(kept, "window_end", "left").select(
+        "window_end", "panes", "revised_panes", "on_time_views", "final_views", complete.alias("completeness"),
+        F.coalesce("top3_kept", F.lit(0)).alias("top3_kept"))
+
+
+ON_TIME_ACCURACY_HOURLY_SQL = """
+WITH p AS (SELECT window_end, item_id, arg_min(view_count, seq) AS o, arg_max(view_count, seq) AS f
+           FROM view_counts GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY o DESC, item_id) AS ro,
+             row_number() OVER (PARTITION BY window_end ORDER BY f DESC, item_id) AS rf FROM p)
+SELECT window_end, count(*) AS panes, count(*) FILTER (WHERE o <> f) AS revised_panes,
+       sum(o)::BIGINT AS on_time_views, sum(f)::BIGINT AS final_views,
+       CASE WHEN sum(f) <> 0 THEN sum(o)::DOUBLE / sum(f) END AS completeness,
+       (count(*) FILTER (WHERE ro <= 3 AND rf <= 3))::INTEGER AS top3_kept
+FROM r GROUP BY 1
+"""
+
+
 # --------------------------------------------------- lateness-bounded dedup
 
 def bounded_dedup(behavior: DataFrame, lateness_s: int = DEDUP_LATENESS_S, *,

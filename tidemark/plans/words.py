@@ -9,7 +9,7 @@ scan so that a hot word is split over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import explode_tokens, route_by_length, tokens
@@ -99,6 +99,39 @@ GROUP BY 1, 2
 """
 
 
+# The least score of a keyword: chance alone reaches it once in a thousand words.
+KEYWORD_SCORE = 10.83
+
+
+def channel_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words significantly more frequent in one channel than in all others, by log-likelihood."""
+    lines = text_lines(spark, tables_dir)
+    # One row per channel: its tokens, and those of the others.
+    sizes = lines.groupBy("channel").agg(F.sum(F.size(F.coalesce(tokens("line"), F.array()))).alias("m"))
+    sizes = sizes.withColumn("n", F.sum("m").over(Window.partitionBy()) - F.col("m"))
+    counts = word_counts(lines, ["channel"])
+    # A word has at most one row per channel.
+    others = F.sum("count").over(Window.partitionBy("word")) - F.col("count")
+    a, b, m, n = (F.col(c).cast("double") for c in ("count", "other_count", "m", "n"))
+    share = (a + b) / (m + n)
+    score = 2 * (a * F.log(a / (m * share)) + F.when(b > 0, b * F.log(b / (n * share))).otherwise(F.lit(0.0)))
+    scored = counts.withColumn("other_count", others).join(sizes, "channel").where(a * n > b * m)
+    return scored.select("channel", "word", "count", "other_count", score.alias("score")).where(
+        F.col("score") >= KEYWORD_SCORE)
+
+
+CHANNEL_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_CHANNEL_SQL}),
+t AS (SELECT *, sum(count) OVER (PARTITION BY word) - count AS b,
+             sum(count) OVER (PARTITION BY channel) AS m, sum(count) OVER () AS total FROM c),
+p AS (SELECT channel, word, count::DOUBLE AS a, b::DOUBLE AS b, m::DOUBLE AS m,
+             (total - m)::DOUBLE AS n, (count + b)::DOUBLE / total AS p FROM t),
+s AS (SELECT *, 2 * (a * ln(a / (m * p)) + CASE WHEN b > 0 THEN b * ln(b / (n * p)) ELSE 0 END) AS score
+      FROM p WHERE a * n > b * m)
+SELECT channel, word, a::BIGINT AS count, b::BIGINT AS other_count, score FROM s WHERE score >= 10.83
+"""
+
+
 def top_words_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent words in each hour of arrival."""
     lines = text_lines(spark, tables_dir).select(
