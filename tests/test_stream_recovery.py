@@ -75,3 +75,19 @@ def test_row_function_gets_rows_without_a_time(spark, tmp_path):
     rows = spark.createDataFrame([(1, 1, 5, 1, "pv", None), (2, 1, 6, 1, "pv", 1_772_420_400)], SCHEMAS["user_behavior"])
     rows.write.parquet(str(tmp_path / "user_behavior.parquet"))
     assert custom.custom_row_function(spark, str(tmp_path)).count() == 2
+
+
+def test_a_job_stopped_before_its_commit_resumes(spark, tmp_path):
+    class Stopping(running.RollingSumStream):
+        def process(self, batch, batch_id):
+            super().process(batch, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("stopped after the output was written")
+
+    work = str(tmp_path / "work")
+    rows = [[(1, 7, 10), (2, 8, None)], [(3, 7, 5), (4, 8, 1)], [(5, 7, None), (6, 7, 2)]]
+    with pytest.raises(Exception, match="stopped after"):
+        Stopping(spark, work).run(_batches(spark, tmp_path, "pairs", rows))
+    got = running.rolling_sum_stream(spark, str(tmp_path), work)
+    assert sorted((r["seq"], r["running_sum"]) for r in got.collect()) == [
+        (1, 10), (2, None), (3, 15), (4, 1), (5, 15), (6, 17)]

@@ -11,12 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.oracle import assert_same, duckdb_frame, rows
+from tidemark.plans import firing as fr
 from tidemark.plans import late_data as ld
 from tidemark.plans import pairs as pr
 from tidemark.plans import words as wd
 from tidemark.streaming import feed as stream_feed
 from tidemark.streaming import runner as stream_runner
-from tidemark.streaming import running, watermarked
+from tidemark.streaming import revised, running, watermarked
 from tidemark.streaming import text as stream_text
 
 
@@ -79,11 +80,39 @@ def test_sessions_stream_restart(spark, sf0001, behavior_src):
     assert_same(job.sessions(), ld.USER_SESSIONS_STREAM_SQL, sf0001)
 
 
-def test_rolling_sum_stream_restart(spark, sf0001):
+@pytest.mark.parametrize("stream,sql", [
+    (running.RollingSumStream, pr.ROLLING_SUM_SQL), (running.RollingReduceStream, pr.ROLLING_REDUCE_SQL),
+    (running.RollingMinByStream, pr.ROLLING_MIN_BY_SQL)])
+def test_running_pairs_restart(spark, sf0001, stream, sql):
     src = _split(sf0001, "pairs", 3)
-    job = running.RollingSumStream(spark, _work())
+    job = stream(spark, _work())
     _restarted(job, src, "pairs")
-    assert_same(job.rows(), pr.ROLLING_SUM_SQL, sf0001)
+    assert_same(job.rows(), sql, sf0001)
+
+
+@pytest.mark.parametrize("options,sql", [
+    ({}, fr.HOT_ITEMS_FEED_SQL), ({"every": 32, "purge": True}, fr.HOT_ITEMS_FEED_PURGE_SQL)])
+def test_feed_streams_restart(spark, sf0001, behavior_src, options, sql):
+    job = running.FeedStream(spark, _work(), **options)
+    _restarted(job, behavior_src, "user_behavior")
+    assert_same(job.records(), sql, sf0001)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_revised_reports_restart(spark, request, which):
+    tables = request.getfixturevalue(which)
+    src = _split(tables, "user_behavior", 4)
+    updates = revised.LateUpdatesStream(spark, _work())
+    _restarted(updates, src, "user_behavior")
+    updates.flush()
+    assert_same(updates.counts(), ld.HOT_ITEMS_LATE_UPDATES_SQL, tables)
+    delayed = revised.DelayedCountsStream(spark, _work())
+    _restarted(delayed, src, "user_behavior")
+    delayed.flush()
+    assert_same(delayed.reports(), fr.ITEM_COUNT_DELAY_FIRE_SQL, tables)
+    carts = revised.AbandonedCartsStream(spark, _work())
+    _restarted(carts, src, "user_behavior")
+    assert_same(carts.alerts(), revised.ABANDONED_CARTS_SQL, tables)
 
 
 def test_short_words_stream_restart(spark, sf0001):
@@ -112,7 +141,7 @@ def test_stream_query_functions(spark, sf0001):
     assert rows(got.toPandas(), got.columns)
 
 
-def test_keyed_state_timers_emit_closed_panes(spark, sf0001):
+def test_keyed_state_timers_count_every_pane(spark, sf0001):
     from tidemark.streaming import keyed
     got = keyed.keyed_state_timers(spark, sf0001)
     want_sql = """
@@ -120,15 +149,11 @@ def test_keyed_state_timers_emit_closed_panes(spark, sf0001):
                count(*) AS view_count
         FROM user_behavior WHERE behavior = 'pv'
           AND "timestamp" >= 1772323200 AND "timestamp" < 1775001600
-          AND (floor("timestamp" / 3600) + 1)::BIGINT * 3600000 <= (
-              SELECT max("timestamp") * 1000 FROM user_behavior
-              WHERE "timestamp" >= 1772323200 AND "timestamp" < 1775001600 AND behavior = 'pv')
         GROUP BY 1, 2"""
     assert_same(got, want_sql, sf0001)
 
 
 def test_windowed_word_count_stream_restart(spark, sf0001):
-    from tidemark.plans import firing as fr
     src = _split(sf0001, "text_lines", 3)
     job = stream_text.WindowedWordCountStream(spark, _work())
     _restarted(job, src, "text_lines")
@@ -170,6 +195,7 @@ def test_native_watermark_keeps_at_least_the_exact_rows(spark, sf0001, behavior_
         SELECT item_id, (floor("timestamp" / 3600) + 1)::BIGINT * 3600000 AS window_end,
                count(*) AS n FROM user_behavior WHERE behavior = 'pv'
           AND "timestamp" >= 1772323200 AND "timestamp" < 1775001600 GROUP BY 1, 2""", sf0001)
+    assert got["window_end"].max() == total["window_end"].max()
     assert len(got) > 0 and not got.duplicated(["item_id", "window_end"]).any()
     m = got.merge(total, on=["item_id", "window_end"]).merge(
         exact, on=["item_id", "window_end"], how="left", suffixes=("", "_exact"))

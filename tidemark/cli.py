@@ -5,7 +5,8 @@
 ``--tables`` holds ``<table>.parquet`` inputs.  The result goes to
 ``<out>/<job>``; jobs with side outputs (quarantined lines, set-aside rows,
 dropped rows, routed tokens) write them beside it.  Stream jobs keep their
-checkpoints below ``spark.checkpoint.dir``.
+checkpoints below ``spark.checkpoint.dir``, or in the folder given as ``--work``,
+where a later run resumes them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tidemark.sources.tables import behavior_feed, text_lines, user_behavior
 from tidemark.streaming import feed as stream_feed
 from tidemark.streaming import running, watermarked
 from tidemark.streaming import text as stream_text
-from tidemark.streaming import keyed, native
+from tidemark.streaming import keyed, native, revised
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -92,6 +93,13 @@ JOBS: dict[str, Job] = {
     "behavior_stream_dedup": watermarked.behavior_stream_dedup,
     "user_sessions_stream": watermarked.user_sessions_stream,
     "rolling_sum_stream": running.rolling_sum_stream,
+    "rolling_reduce_stream": running.rolling_reduce_stream,
+    "rolling_min_by_stream": running.rolling_min_by_stream,
+    "hot_items_feed_stream": running.hot_items_feed_stream,
+    "hot_items_feed_purge_stream": running.hot_items_feed_purge_stream,
+    "hot_items_late_updates_stream": revised.hot_items_late_updates_stream,
+    "item_count_delay_fire_stream": revised.item_count_delay_fire_stream,
+    "abandoned_carts": revised.abandoned_carts,
     "short_word_running_count_stream": running.short_word_running_count_stream,
     "text_stream_ingest": stream_text.text_stream_ingest,
     "keyed_state_timers": keyed.keyed_state_timers,
@@ -126,9 +134,12 @@ def _side_outputs(spark: SparkSession, job: str, tables: str, out: str) -> None:
                            f"{out}/{job}_routes")
 
 
-def run(spark: SparkSession, job: str, tables: str, out: str) -> str:
-    """Run ``job`` over ``tables`` and write its result below ``out``; returns the path."""
-    result = JOBS[job](spark, tables)
+def run(spark: SparkSession, job: str, tables: str, out: str, work: str | None = None) -> str:
+    """Run ``job`` over ``tables`` and write its result below ``out``; returns the path.
+
+    ``work`` is the folder that a stream job keeps its progress in.
+    """
+    result = JOBS[job](spark, tables, work) if work else JOBS[job](spark, tables)
     path = f"{out.rstrip('/')}/{job}"
     result.write.mode("overwrite").parquet(path)
     _side_outputs(spark, job, tables, out.rstrip("/"))
@@ -141,10 +152,14 @@ def main(argv: list[str] | None = None) -> None:
                         help="the job to run, one of: " + ", ".join(sorted(JOBS)))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--out", required=True, help="folder for result tables")
+    parser.add_argument("--work", default=None,
+                        help="stream jobs only: shared folder of their progress; the same one resumes them")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]")
     args = parser.parse_args(argv)
+    if args.work and not JOBS[args.job].__module__.startswith("tidemark.streaming"):
+        parser.error(f"{args.job} is not a stream job; it takes no --work")
     spark = build_session(args.master)
-    print(run(spark, args.job, args.tables, args.out))
+    print(run(spark, args.job, args.tables, args.out, args.work))
 
 
 if __name__ == "__main__":

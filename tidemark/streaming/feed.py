@@ -34,8 +34,9 @@ class FeedIngestStream(BatchJob):
         return self.spark.read.schema(TYPED_SCHEMA).parquet(self.table_path)
 
 
-def behavior_feed_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def behavior_feed_ingest_stream(spark: SparkSession, tables_dir: str,
+                                work_dir: str | None = None) -> DataFrame:
     """The delivered feed loaded incrementally, once per line, as a stream."""
-    job = FeedIngestStream(spark, new_work_dir(spark, "behavior_csv_ingest"))
+    job = FeedIngestStream(spark, work_dir or new_work_dir(spark, "behavior_csv_ingest"))
     job.run(ordered_stream(spark, tables_dir, "behavior_feed"))
     return job.typed()

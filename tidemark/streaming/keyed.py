@@ -6,9 +6,9 @@ passes a window's end the timer fires, the pane's count is emitted once and
 its state entry is removed, so state holds only open windows.  Spark stores
 the state in RocksDB under the query checkpoint; a restart resumes from it.
 
-Rows arrive per key in micro-batches; a hot item's rows of one batch are
-handled by one task, bounded by the batch size, and its state is one small
-entry per open window.
+An item's rows are dealt over ``PARTS`` keys, so that a hot item does not sit in
+one task; readers add up the parts.  Windows still open when the input ends are
+read from the state.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ PANES = T.StructType([T.StructField("item_id", T.LongType()),
                       T.StructField("view_count", T.LongType())])
 
 
+PARTS = 8
+
+
 class PaneCounter(StatefulProcessor):
     """Per-key view counts per window, emitted by an event-time timer at window end."""
 
@@ -74,43 +77,54 @@ class PaneCounter(StatefulProcessor):
 
 
 def pane_counts_with_timers(views: DataFrame, delay: str = "1 millisecond") -> DataFrame:
-    """Stream of (item_id, window_end, view_count), one row per closed pane.
+    """Stream of (item_id, window_end, view_count), one row per closed pane and part.
 
-    ``views`` is a streaming frame of (item_id, timestamp) view rows.
+    ``views`` is a streaming frame of (item_id, part, timestamp) view rows.
     """
-    timed = views.select("item_id", window_end_ms("timestamp", HOUR_S).alias("window_end"),
+    timed = views.select("item_id", "part", window_end_ms("timestamp", HOUR_S).alias("window_end"),
                          F.timestamp_seconds("timestamp").alias("event_time"))
     return (timed.withWatermark("event_time", delay)
-            .groupBy("item_id")
+            .groupBy("item_id", "part")
             .transformWithStateInPandas(statefulProcessor=PaneCounter(), outputStructType=PANES,
                                         outputMode="Append", timeMode="EventTime"))
 
 
 def run_pane_counter(spark: SparkSession, source: DataFrame, work_dir: str,
                      state_partitions: int | None = None) -> DataFrame:
-    """Run the keyed processor over everything available; return the emitted panes.
+    """Run the keyed processor over everything available; return all panes.
 
     The state is split into ``state_partitions`` parts (default: the
     cluster's default parallelism).  The number is fixed in the checkpoint
     when the query first starts; the session setting is restored after.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     ship_package(spark)
     # The processor is also unpickled by a Python process beside the Spark
     # driver that does not see added files; send its class by value.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    views = source.where(in_valid_range("timestamp") & is_view()).select("item_id", "timestamp")
+    views = source.where(in_valid_range("timestamp") & is_view()).select(
+        "item_id", F.pmod("seq", F.lit(PARTS)).alias("part"), "timestamp")
     out = f"{work_dir}/panes"
     writer = (pane_counts_with_timers(views).writeStream.format("parquet")
               .option("path", out).option("checkpointLocation", f"{work_dir}/checkpoint")
               .trigger(availableNow=True))
-    query = start_with_state_partitions(spark, writer.start, state_partitions)
-    query.awaitTermination()
-    return spark.read.schema(PANES).parquet(out)
-
-
-def keyed_state_timers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, ROCKSDB)
+    try:
+        query = start_with_state_partitions(spark, writer.start, state_partitions)
+        query.awaitTermination()
+    finally:
+        spark.conf.set(provider, before)
+    still_open = spark.read.format("statestore").option("stateVarName", "counts").load(
+        f"{work_dir}/checkpoint").select(F.col("key.item_id"), F.col("user_map_key.window_end"),
+                                         F.col("user_map_value.n").alias("view_count"))
+    return spark.read.schema(PANES).parquet(out).unionByName(still_open).groupBy("item_id", "window_end").agg(
+        F.sum("view_count").alias("view_count"))
+
+
+def keyed_state_timers(spark: SparkSession, tables_dir: str,
+                       work_dir: str | None = None) -> DataFrame:
     """Hourly item views counted in keyed state and emitted by event-time timers."""
     from tidemark.streaming.runner import ordered_stream
-    work = new_work_dir(spark, "keyed_state_timers")
+    work = work_dir or new_work_dir(spark, "keyed_state_timers")
     return run_pane_counter(spark, ordered_stream(spark, tables_dir, "user_behavior"), work)

@@ -56,12 +56,20 @@ def run_hourly_views_appended(spark: SparkSession, stream: DataFrame, work_dir:
                 query.awaitTermination(0.2)
         finally:
             query.stop()
-    return spark.read.schema(PANES).parquet(out)
+    closed = spark.read.schema(PANES).parquet(out)
+    if max_batches is not None:
+        return closed
+    # The input is complete: windows still open are in the state store.
+    still_open = spark.read.format("statestore").load(f"{work_dir}/checkpoint").select(
+        F.col("key.item_id"), F.unix_millis(F.col("key.window.end")).alias("window_end"),
+        F.col("value.count").alias("view_count"))
+    return closed.unionByName(still_open)
 
 
-def hot_items_hourly_native(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hot_items_hourly_native(spark: SparkSession, tables_dir: str,
+                            work_dir: str | None = None) -> DataFrame:
     """Hourly item views with Spark's per-batch watermark and append output."""
     from tidemark.streaming.runner import ordered_stream
-    work = new_work_dir(spark, "hot_items_hourly_native")
+    work = work_dir or new_work_dir(spark, "hot_items_hourly_native")
     return run_hourly_views_appended(spark, ordered_stream(spark, tables_dir, "user_behavior"),
                                      work)

@@ -51,9 +51,10 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(INGESTED).parquet(table_path).select(*INGESTED.fieldNames())
 
 
-def text_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def text_stream_ingest(spark: SparkSession, tables_dir: str,
+                       work_dir: str | None = None) -> DataFrame:
     """The text line stream ingested exactly once into a date-partitioned table."""
-    work = new_work_dir(spark, "text_stream_ingest")
+    work = work_dir or new_work_dir(spark, "text_stream_ingest")
     ingest_text(ordered_stream(spark, tables_dir, "text_lines"), f"{work}/table",
                 f"{work}/checkpoint")
     return read_ingested(spark, f"{work}/table")
@@ -159,9 +160,10 @@ class WindowedWordCountStream(BatchJob):
         return _with_json(fired.groupBy("word", "window_end", "fire_time").agg(F.max("count").alias("count")))
 
 
-def word_count_windowed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count_windowed_stream(spark: SparkSession, tables_dir: str,
+                               work_dir: str | None = None) -> DataFrame:
     """The windowed word count on the text stream, early results every four seconds."""
-    job = WindowedWordCountStream(spark, new_work_dir(spark, "word_count_windowed"))
+    job = WindowedWordCountStream(spark, work_dir or new_work_dir(spark, "word_count_windowed"))
     job.run(ordered_stream(spark, tables_dir, "text_lines"))
     job.flush()
     return job.firings()
@@ -176,10 +178,11 @@ STAMPED = T.StructType([T.StructField("seq", T.LongType()),
                         T.StructField("ingested_at", T.TimestampType())])
 
 
-def line_stream_stamped(spark: SparkSession, tables_dir: str) -> DataFrame:
+def line_stream_stamped(spark: SparkSession, tables_dir: str,
+                        work_dir: str | None = None) -> DataFrame:
     """The text lines read as a stream, each stamped with its ingestion time
     (one stamp per micro-batch), appended exactly once to a file table."""
-    work = new_work_dir(spark, "line_stream")
+    work = work_dir or new_work_dir(spark, "line_stream")
     lines = stamp_arrival(ordered_stream(spark, tables_dir, "text_lines"), "ingested_at")
     (lines.select(*STAMPED.fieldNames()).writeStream.format("parquet")
      .option("path", f"{work}/table").option("checkpointLocation", f"{work}/checkpoint")

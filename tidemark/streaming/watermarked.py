@@ -102,17 +102,19 @@ class HourlyViewsStream(BatchJob):
         return self.store.read_out("top3", TOP)
 
 
-def hot_items_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hot_items_hourly_stream(spark: SparkSession, tables_dir: str,
+                            work_dir: str | None = None) -> DataFrame:
     """Hourly item views on the clickstream read as a stream, ascending watermark."""
-    job = HourlyViewsStream(spark, new_work_dir(spark, "hot_items_hourly_stream"))
+    job = HourlyViewsStream(spark, work_dir or new_work_dir(spark, "hot_items_hourly_stream"))
     job.run(ordered_stream(spark, tables_dir, "user_behavior"))
     job.flush()
     return job.panes()
 
 
-def hot_items_top3_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hot_items_top3_stream(spark: SparkSession, tables_dir: str,
+                          work_dir: str | None = None) -> DataFrame:
     """Top three items per hour on the stream, each window ranked once when it closes."""
-    job = HourlyViewsStream(spark, new_work_dir(spark, "hot_items_top3_stream"), rank=True)
+    job = HourlyViewsStream(spark, work_dir or new_work_dir(spark, "hot_items_top3_stream"), rank=True)
     job.run(ordered_stream(spark, tables_dir, "user_behavior"))
     job.flush()
     return job.top3()
@@ -203,9 +205,10 @@ class DedupStream(BatchJob):
         return self.store.read_out("kept", BEHAVIOR)
 
 
-def behavior_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def behavior_stream_dedup(spark: SparkSession, tables_dir: str,
+                          work_dir: str | None = None) -> DataFrame:
     """Replayed events dropped from the clickstream stream, one-hour lateness bound."""
-    job = DedupStream(spark, new_work_dir(spark, "behavior_stream_dedup"))
+    job = DedupStream(spark, work_dir or new_work_dir(spark, "behavior_stream_dedup"))
     job.run(ordered_stream(spark, tables_dir, "user_behavior"))
     return job.kept()
 
@@ -286,17 +289,19 @@ class SessionStream(BatchJob):
         return self.store.read_out("sessions", SESSIONS)
 
 
-def user_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_sessions_stream(spark: SparkSession, tables_dir: str,
+                         work_dir: str | None = None) -> DataFrame:
     """User sessions on the clickstream stream with a ten-minute lateness bound."""
-    job = SessionStream(spark, new_work_dir(spark, "user_sessions_stream"))
+    job = SessionStream(spark, work_dir or new_work_dir(spark, "user_sessions_stream"))
     job.run(ordered_stream(spark, tables_dir, "user_behavior"))
     job.flush()
     return job.sessions()
 
 
-def hot_items_bounded_watermark_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hot_items_bounded_watermark_stream(spark: SparkSession, tables_dir: str,
+                                       work_dir: str | None = None) -> DataFrame:
     """Hourly item views on the stream with a watermark five minutes behind."""
-    job = HourlyViewsStream(spark, new_work_dir(spark, "hot_items_bounded_watermark"),
+    job = HourlyViewsStream(spark, work_dir or new_work_dir(spark, "hot_items_bounded_watermark"),
                          delay_ms=BOUNDED_DELAY_MS)
     job.run(ordered_stream(spark, tables_dir, "user_behavior"))
     job.flush()
