@@ -17,7 +17,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import (approx, clickstream, custom, event_time, firing, hot_items, ingest,
-                            late_data, pairs, users, words)
+                            late_data, models, pairs, users, words)
 from tidemark.session import build_session
 from tidemark.sources.tables import behavior_feed, text_lines, user_behavior
 from tidemark.streaming import feed as stream_feed
@@ -53,6 +53,9 @@ JOBS: dict[str, Job] = {
     "user_retention_cohorts": users.user_retention_cohorts,
     "purchase_journeys": users.purchase_journeys,
     "next_items_viewed": users.next_items_viewed,
+    "user_segments_kmeans": models.user_segments_kmeans,
+    "buy_propensity_model": models.buy_propensity_model,
+    "view_forecast_hourly": models.view_forecast_hourly,
     "channel_keywords": words.channel_keywords,
     "on_time_accuracy_hourly": late_data.on_time_accuracy_hourly,
     "format_event_time": event_time.format_event_time,
