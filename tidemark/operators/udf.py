@@ -15,6 +15,9 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
@@ -65,6 +68,10 @@ def side_output(df: DataFrame, tag: str, tag_col: str = "tag") -> DataFrame:
     return df.where(F.col(tag_col) == F.lit(tag))
 
 
+# Groups whose states or results a task holds before handing them on.
+HELD_GROUPS = 20_000
+
+
 @dataclass(frozen=True)
 class Accumulator:
     """A mergeable aggregate: ``partial`` folds a pandas frame of one group's
@@ -87,9 +94,10 @@ def accumulate(df: DataFrame, acc: Accumulator, *, keys: Sequence[str],
                result_type: T.DataType = T.StringType()) -> DataFrame:
     """Run ``acc`` per group of ``keys``; output keys and ``result``.
 
-    Every task folds its rows into one partial state per group; the partial
-    states are hash-partitioned by the keys and merged, one pass per
-    partition, so a hot key ships at most one state per input task.
+    Every task folds its rows into partial states, and hands them on whenever it
+    holds ``HELD_GROUPS`` groups.  The states are dealt and sorted by key and
+    merged group by group, so a task holds one group's state at a time and a hot
+    key ships few states per input task.
     ``finish(group_keys, value)`` optionally post-processes each group's
     result (the per-window function).  States travel between steps as JSON.
     """
@@ -97,6 +105,9 @@ def accumulate(df: DataFrame, acc: Accumulator, *, keys: Sequence[str],
     key_fields = [df.schema[k] for k in keys]
     partial_schema = T.StructType(key_fields + [T.StructField("_state", T.StringType())])
 
+    def as_frame(states: dict[tuple, Any]) -> pd.DataFrame:
+        return pd.DataFrame([list(g) + [json.dumps(s)] for g, s in states.items()], columns=keys + ["_state"])
+
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         states: dict[tuple, Any] = {}
         for pdf in batches:
@@ -107,27 +118,29 @@ def accumulate(df: DataFrame, acc: Accumulator, *, keys: Sequence[str],
                          for g, part in pdf.groupby(keys, dropna=False, sort=False))
             for group, state in pairs:
                 states[group] = state if group not in states else acc.merge(states[group], state)
+                if len(states) >= HELD_GROUPS:
+                    yield as_frame(states)
+                    states = {}
         if states:
-            yield pd.DataFrame([list(g) + [json.dumps(s)] for g, s in states.items()],
-                               columns=keys + ["_state"])
+            yield as_frame(states)
 
     out_schema = T.StructType(key_fields + [T.StructField("result", result_type)])
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict[tuple, Any] = {}
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                group, value = tuple(row[:-1]), json.loads(row[-1])
-                states[group] = value if group not in states else acc.merge(states[group], value)
-        rows = []
-        for group, state in states.items():
-            value = acc.result(state)
+        states = ((tuple(None if pd.isna(k) else k for k in row[:-1]), json.loads(row[-1]))
+                  for pdf in batches for row in pdf.itertuples(index=False, name=None))
+        done = []
+        for group, parts in groupby(states, key=itemgetter(0)):
+            value = acc.result(reduce(acc.merge, (state for _, state in parts)))
             if finish is not None:
                 value = finish(dict(zip(keys, group)), value)
-            rows.append(list(group) + [value])
-        if rows:
-            yield pd.DataFrame(rows, columns=keys + ["result"])
+            done.append([*group, value])
+            if len(done) >= HELD_GROUPS:
+                yield pd.DataFrame(done, columns=keys + ["result"])
+                done = []
+        if done:
+            yield pd.DataFrame(done, columns=keys + ["result"])
 
     ship_package(df.sparkSession)
     partials = df.mapInPandas(fold, partial_schema)
-    return partials.repartition(*keys).mapInPandas(combine, out_schema)
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(combine, out_schema)

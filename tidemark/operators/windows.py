@@ -51,7 +51,8 @@ def sliding_counts(df: DataFrame, *, keys: Sequence[str], ts: str, size_seconds:
                    .groupBy(*keys, (F.col(ts) - F.pmod(F.col(ts), F.lit(slide_seconds)))
                             .alias("_slide_start"))
                    .agg(F.count(F.lit(1)).alias("_n")))
-    return (per_slide
+    # Dealt by key before the fan-out, so no copy is shuffled.
+    return (per_slide.repartition(*keys)
             .select(*keys, "_n", F.explode(sliding_window_ends(F.col("_slide_start"),
                                                               size_seconds, slide_seconds))
                     .alias(window_col))

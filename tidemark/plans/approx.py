@@ -57,7 +57,7 @@ def heavy_hitter_items_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     """Items with more than one percent of a day's views, with their view counts."""
     views = _views(spark, tables_dir).select("item_id", utc_day("timestamp").alias("day"))
     per_item = views.groupBy("day", "item_id").agg(F.count(F.lit(1)).alias("views_est"))
-    per_day = views.groupBy("day").agg(F.count(F.lit(1)).alias("_n"))
+    per_day = per_item.groupBy("day").agg(F.sum("views_est").alias("_n"))
     out = per_item.join(per_day, "day")
     return (out.where(F.col("views_est") > F.col("_n") * F.lit(HEAVY_SHARE))
             .select("day", "item_id", "views_est"))

@@ -15,7 +15,7 @@ redelivery changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,32 +69,43 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("file_name", "line_no", "status", "reason", *fd.FIELDS)
 
 
+# Tables of feed lines are partitioned by the date in the name of the delivered file.
+DELIVERED = "delivered"
+
+
 def load_feed(spark: SparkSession, feed: DataFrame, table_path: str,
               quarantine_path: str) -> DataFrame:
     """Append the feed's new good lines to the typed table at ``table_path``.
 
     Lines already loaded - same (file_name, line_no) - are skipped with an
-    anti join, so a rerun or a redelivered file changes nothing.  Bad lines
-    go to ``quarantine_path`` the same way.  Returns the rows appended.
+    anti join over the delivery dates of the feed, so a rerun or a redelivered
+    file changes nothing.  Bad lines go to ``quarantine_path`` the same way.
+    Returns the typed table.
     """
-    parsed = parse_feed(feed)
-    good = fd.good_rows(parsed)
-    bad = fd.quarantine(parsed)
-    good_new = _new_lines(spark, good, table_path)
-    bad_new = _new_lines(spark, bad, quarantine_path)
-    good_new.write.mode("append").parquet(table_path)
-    bad_new.write.mode("append").parquet(quarantine_path)
-    return spark.read.parquet(table_path)
+    parsed = parse_feed(feed).persist()
+    try:
+        dates = [row[0] for row in parsed.select(_delivered()).distinct().collect()]
+        for rows, path in ((fd.good_rows(parsed), table_path), (fd.quarantine(parsed), quarantine_path)):
+            _new_lines(spark, rows.withColumn(DELIVERED, _delivered()), path, dates).write.mode(
+                "append").partitionBy(DELIVERED).parquet(path)
+    finally:
+        parsed.unpersist()
+    return spark.read.schema(TYPED_SCHEMA).parquet(table_path).select(*TYPED_SCHEMA.fieldNames())
+
+
+def _delivered() -> Column:
+    date = F.regexp_extract("file_name", r"dt=(\d{4}-\d{2}-\d{2})", 1)
+    return F.when(date != "", date).otherwise(F.lit("unknown"))
 
 
-def _new_lines(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def _new_lines(spark: SparkSession, rows: DataFrame, path: str, dates: list[str]) -> DataFrame:
     try:
-        existing = spark.read.parquet(path).select("file_name", "line_no")
+        loaded = spark.read.schema(f"file_name string, line_no long, {DELIVERED} string").parquet(path)
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if "PATH_NOT_FOUND" in str(exc):
             return rows
         raise
-    return rows.join(existing, ["file_name", "line_no"], "left_anti")
+    return rows.join(loaded.where(F.col(DELIVERED).isin(dates)).drop(DELIVERED), ["file_name", "line_no"], "left_anti")
 
 
 # -------------------------------------------------------------- file audit

@@ -31,7 +31,7 @@ class FeedIngestStream(BatchJob):
         return f"{self.work_dir}/data/quarantine"
 
     def typed(self) -> DataFrame:
-        return self.spark.read.schema(TYPED_SCHEMA).parquet(self.table_path)
+        return self.spark.read.schema(TYPED_SCHEMA).parquet(self.table_path).select(*TYPED_SCHEMA.fieldNames())
 
 
 def behavior_feed_ingest_stream(spark: SparkSession, tables_dir: str,
