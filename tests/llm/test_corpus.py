@@ -118,6 +118,19 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(label))
 
 
+def test_copies_meet_under_a_key_led_by_another_text(spark):
+    """Sets 10 and 11 are alike; under each key that they share, an unlike set has a smaller id."""
+    size, part = near_duplicates.CHUNKS * near_duplicates.CHUNK_VALUES, near_duplicates.CHUNK_VALUES
+    alike = list(range(size))
+    rows = [(10, alike), (11, [*alike[:-1], -1])]
+    for chunk in range(near_duplicates.CHUNKS):
+        own = [-1000 * (chunk + 1) - i for i in range(size)]
+        own[chunk * part:(chunk + 1) * part] = alike[chunk * part:(chunk + 1) * part]
+        rows.append((chunk, own))
+    groups = near_duplicates.similar_groups(spark.createDataFrame(rows, "doc_id long, signature array<int>"))
+    assert [tuple(r) for r in groups.collect()] == [(11, 10)]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 90), (100, 90)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}

@@ -14,9 +14,11 @@ components.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from tidemark.llm.staging import staged
 from tidemark.session import ship_package
 
 CHUNKS, CHUNK_VALUES = 8, 5
+CHUNK_BITS = (CHUNKS - 1).bit_length()
 # Signatures that differ in more places belong to sets far below any link.
 GROUP_DISTANCE = 20
 # Documents of a group that are compared with each other at a time are twice this many.
@@ -60,24 +63,50 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def chunk_keys(signature: Column) -> Column:
-    """One key for each chunk and each value of it that may differ."""
+    """One key for each chunk and each value of it that may differ; its low bits name the chunk."""
     places = [[c * CHUNK_VALUES + i for i in range(CHUNK_VALUES)] for c in range(CHUNKS)]
-    return F.array(*(F.xxhash64(F.lit(out), *(signature[i] for i in chunk if i != out))
-                     for chunk in places for out in chunk))
+    return F.array(*(_in_chunk(F.xxhash64(F.lit(out), *(signature[i] for i in chunk if i != out)), F.lit(c))
+                     for c, chunk in enumerate(places) for out in chunk))
+
+
+def _in_chunk(key: Column, chunk: Column) -> Column:
+    return F.shiftleft(key, CHUNK_BITS).bitwiseOR(chunk.cast("long"))
+
+
+def _chunk_of(key: Column) -> Column:
+    return key.bitwiseAND(F.lit((1 << CHUNK_BITS) - 1)).cast("int")
 
 
 def similar_groups(sets: DataFrame) -> DataFrame:
-    """(node, component) groups of sets that may be linked, from (doc_id, signature)."""
+    """(node, component) groups of sets that may be linked, from (doc_id, signature).
+
+    The smallest document filed under a key stands for the others there.  Where it is not
+    similar to all of them, it says nothing about the others among themselves, so all
+    documents of that key are filed again, under the key together with one of a later
+    chunk.  That ends after ``CHUNKS`` steps at most.
+    """
     filed = sets.select("doc_id", F.explode(chunk_keys(F.col("signature"))).alias("key"))
-    # The smallest document filed under a key stands for the others there.
-    heads = filed.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where(
-        F.col("head") < F.col("last")).select("key", "head")
-    met = filed.join(heads, "key").where(F.col("doc_id") != F.col("head")).select("doc_id", "head").distinct()
     other = sets.select(F.col("doc_id").alias("head"), F.col("signature").alias("head_signature"))
-    near = met.join(sets.select("doc_id", "signature"), "doc_id").join(other, "head").where(
-        F.aggregate(F.zip_with("signature", "head_signature", lambda x, y: (x != y).cast("int")),
-                    F.lit(0), lambda total, differs: total + differs) <= GROUP_DISTANCE)
-    return connected_components(near.select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
+    distance = F.aggregate(F.zip_with("signature", "head_signature", lambda x, y: (x != y).cast("int")),
+                           F.lit(0), lambda total, differs: total + differs)
+    links = []
+    for _ in range(CHUNKS):
+        heads = filed.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where(
+            F.col("head") < F.col("last")).select("key", "head")
+        met = staged(filed.join(heads, "key").where(F.col("doc_id") != F.col("head")), "met")
+        pairs = staged(met.select("doc_id", "head").distinct().join(sets.select("doc_id", "signature"), "doc_id").join(other, "head").select(
+            "doc_id", "head", (distance <= GROUP_DISTANCE).alias("near")), "pairs")
+        links.append(pairs.where("near").select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
+        apart = pairs.where(~F.col("near"))
+        if apart.isEmpty():
+            break
+        mixed = met.join(apart, ["doc_id", "head"]).select("key").distinct()
+        again = met.join(mixed, "key")
+        again = again.select("key", "doc_id").unionByName(again.select("key", F.col("head").alias("doc_id")).distinct())
+        later = F.filter(chunk_keys(F.col("signature")), lambda k: _chunk_of(k) > _chunk_of(F.col("key")))
+        filed = again.join(sets.select("doc_id", "signature"), "doc_id").select("doc_id", F.explode(F.transform(
+            later, lambda k: _in_chunk(F.xxhash64("key", k), _chunk_of(k)))).alias("key"))
+    return connected_components(reduce(DataFrame.unionByName, links))
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
