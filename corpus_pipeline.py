@@ -47,9 +47,17 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and the text that they decode to."""
-    return encode_texts(docs.select("doc_id", "source", "text"), tokenizer_path(), decoded="decoded").select(
-        "doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
+    """Token ids of every document, and the text that they decode to.
+
+    Sorting by ``position`` gives the order in which the documents were stored, the mix.
+    """
+    file = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    position = F.struct(F.expr("try_cast(file as long)").alias("file"), F.input_file_block_start().alias("block"),
+                        F.monotonically_increasing_id().alias("row"))
+    placed = docs.select("doc_id", "source", "text", file.alias("file")).select(
+        "doc_id", "source", "text", position.alias("position"))
+    return encode_texts(placed, tokenizer_path(), decoded="decoded").select(
+        "position", "doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [

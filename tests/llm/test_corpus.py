@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tidemark.llm import (bpe, chat_format, code_search, components, language_id, licenses, mixing,
                           near_duplicates, quality_model, quality_rules, repeated_passages)
+from tidemark.llm.staging import staged
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ids string, score string, slot int"
@@ -256,3 +257,12 @@ def test_pipeline_stages_hand_on_documents(spark, sf0001):
         assert after.columns == source.columns and 0 < after.count() <= kept.count()
         kept = after
     assert corpus_pipeline.run(spark, sf0001).count() == kept.count()
+
+
+def test_tokens_keep_the_order_of_the_mix(spark, docs, sf0001):
+    source = spark.read.parquet(f"{sf0001}/documents.parquet")
+    mixed = staged(corpus_pipeline.mix(spark, source, sf0001), "mixed")
+    want = [r.doc_id for r in mixing.mix_sources(source).select("doc_id").collect()]
+    tokens = corpus_pipeline.tokenize(spark, mixed, sf0001)
+    assert [r.doc_id for r in tokens.orderBy("position").select("doc_id").collect()] == want
+    assert corpus_pipeline.tokenize(spark, docs, sf0001).count() == docs.count()
