@@ -15,7 +15,6 @@ components.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -80,33 +79,35 @@ def _chunk_of(key: Column) -> Column:
 def similar_groups(sets: DataFrame) -> DataFrame:
     """(node, component) groups of sets that may be linked, from (doc_id, signature).
 
-    The smallest document filed under a key stands for the others there.  Where it is not
-    similar to all of them, it says nothing about the others among themselves, so all
-    documents of that key are filed again, under the key together with one of a later
-    chunk.  That ends after ``CHUNKS`` steps at most.
+    The smallest document filed under a key is compared with all others there.  If it does
+    not bring those others into one group, some of them may still be similar to each other,
+    so they are filed again, under the key together with one of a later chunk.  That ends
+    after ``CHUNKS`` steps at most.  (About 1 in 2,000 pairs of similarity 0.8 agree in one
+    chunk only, so filing them again cannot bring them together.)
     """
-    filed = sets.select("doc_id", F.explode(chunk_keys(F.col("signature"))).alias("key"))
-    other = sets.select(F.col("doc_id").alias("head"), F.col("signature").alias("head_signature"))
+    signed = sets.select("doc_id", "signature")
+    other = signed.toDF("head", "head_signature")
     distance = F.aggregate(F.zip_with("signature", "head_signature", lambda x, y: (x != y).cast("int")),
                            F.lit(0), lambda total, differs: total + differs)
-    links = []
+    later = F.filter(chunk_keys(F.col("signature")), lambda k: _chunk_of(k) > _chunk_of(F.col("key")))
+    filed = signed.select("doc_id", F.explode(chunk_keys(F.col("signature"))).alias("key"))
+    groups = None
     for _ in range(CHUNKS):
         heads = filed.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where(
             F.col("head") < F.col("last")).select("key", "head")
         met = staged(filed.join(heads, "key").where(F.col("doc_id") != F.col("head")), "met")
-        pairs = staged(met.select("doc_id", "head").distinct().join(sets.select("doc_id", "signature"), "doc_id").join(other, "head").select(
-            "doc_id", "head", (distance <= GROUP_DISTANCE).alias("near")), "pairs")
-        links.append(pairs.where("near").select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
-        apart = pairs.where(~F.col("near"))
-        if apart.isEmpty():
+        near = met.select("doc_id", "head").distinct().join(signed, "doc_id").join(other, "head").where(
+            distance <= GROUP_DISTANCE).select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+        groups = connected_components(near if groups is None else near.unionByName(groups.toDF("a", "b")))
+        group = F.coalesce("component", "doc_id")
+        apart = met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").groupBy("key").agg(
+            F.min(group).alias("first"), F.max(group).alias("last")).where(F.col("first") < F.col("last"))
+        again = staged(met.join(apart, "key").select("key", "doc_id"), "again")
+        if again.isEmpty():
             break
-        mixed = met.join(apart, ["doc_id", "head"]).select("key").distinct()
-        again = met.join(mixed, "key")
-        again = again.select("key", "doc_id").unionByName(again.select("key", F.col("head").alias("doc_id")).distinct())
-        later = F.filter(chunk_keys(F.col("signature")), lambda k: _chunk_of(k) > _chunk_of(F.col("key")))
-        filed = again.join(sets.select("doc_id", "signature"), "doc_id").select("doc_id", F.explode(F.transform(
+        filed = again.join(signed, "doc_id").select("doc_id", F.explode(F.transform(
             later, lambda k: _in_chunk(F.xxhash64("key", k), _chunk_of(k)))).alias("key"))
-    return connected_components(reduce(DataFrame.unionByName, links))
+    return groups
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
