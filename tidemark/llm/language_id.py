@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.packed import block_texts, mix
+from tidemark.llm.packed import block_texts
 from tidemark.llm.quality_model import held_out
 from tidemark.session import ship_package
 
