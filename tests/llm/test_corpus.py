@@ -231,6 +231,49 @@ def test_licences_by_ordered_sentences(spark, docs):
     assert licenses.scan_licenses(docs).count() == docs.count()
 
 
+def test_licence_texts_as_wrapped_in_files(spark):
+    """The official wording, with its own line breaks, plain and as comments."""
+    mit = """MIT License
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+    gpl3 = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+    gpl2 = gpl3.replace("software:", "software;").replace("version 3", "version 2")
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+"""
+    texts = {"MIT": mit, "GPL-3.0-or-later": gpl3, "GPL-2.0-or-later": gpl2, "Apache-2.0": apache}
+    rows = [(name, before + text.replace("\n", "\n" + before)) for name, text in texts.items() for before in ("", " * ", "# ", "// ")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert [(r.name, r.licenses) for r in found] == [(name, [name]) for name, _ in rows]
+
+
 def test_chats_round_trip(spark):
     marks = [m for before, after, _ in chat_format.TEMPLATE.values() for m in (before, after)] + list(chat_format.OTHER)
     draw = random.Random(8)

@@ -1,8 +1,9 @@
 """Licence recognition by sentences.
 
-Texts are cut into sentences, normalised, and looked up among known licence
-sentences.  The identifiers found, in text order, are then matched against ordered
-rules: a licence is named where its whole sequence of identifiers occurs.
+Texts are normalised and cut where sentences may end, and known licence sentences are
+looked up among the pieces, however their lines are wrapped.  The identifiers found, in
+text order, are then matched against ordered rules: a licence is named where its whole
+sequence of identifiers occurs.
 """
 
 from __future__ import annotations
@@ -70,17 +71,26 @@ RULES = (
 # A sentence speaks of licensing if it holds one of these; every known sentence does.
 CUE = "licen[sc]e|copyright|permission|software|redistribut|licensed"
 
-# A sentence ends at a closing sign before white space, or at an empty line; single line
-# breaks end one too unless the next line goes on in lower case.
-_SENTENCE_END = r"[.!?:;]+\s+|\n\s*\n|\n(?![a-z])"
+# A line break before a lower-case letter goes on with the sentence; closing signs before
+# white space and all other line breaks may end it.
+_GOES_ON = "\n(?=[a-z])"
+_MAY_END = r"[.!?:;]\s+"
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the licensing sentences of a text, in order; "unknown" for others."""
-    known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
-    about = F.filter(F.split(text, _SENTENCE_END), lambda s: F.lower(s).rlike(CUE))
-    return F.transform(about, lambda s: F.coalesce(
-        known[F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))], F.lit("unknown")))
+    """Identifiers of the licensing sentences of a text, in order; "unknown" for others.
+
+    A known sentence may hold places where one could end, such as a colon or the break of a
+    wrapped or commented line, but it begins and ends at such places.
+    """
+    pieces = F.regexp_replace(F.regexp_replace(text, _GOES_ON, " "), _MAY_END, "\n")
+    pieces = F.regexp_replace(F.lower(F.concat(F.lit("\n"), pieces, F.lit("\n"))), "[^a-z0-9\n]+", " ")
+    pieces = F.regexp_replace(pieces, " ?\n[ \n]*", "\n")
+    # Longer sentences first, as some begin like a shorter one.
+    for sentence, name in sorted(SENTENCES.items(), key=lambda item: -len(item[0])):
+        pieces = F.regexp_replace(pieces, "\n" + sentence.replace(" ", "[ \n]") + "(?=\n)", f"\n@{name}")
+    about = F.filter(F.split(pieces, "\n"), lambda s: s.startswith("@") | s.rlike(CUE))
+    return F.transform(about, lambda s: F.when(s.startswith("@"), F.substring(s, 2, 100)).otherwise("unknown"))
 
 
 def matched_licenses(ids: Column) -> Column:
