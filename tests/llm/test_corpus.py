@@ -132,6 +132,21 @@ def test_copies_meet_under_a_key_led_by_another_text(spark):
     assert [tuple(r) for r in groups.collect()] == [(11, 10)]
 
 
+@pytest.mark.parametrize("key_rows", [near_duplicates.KEY_ROWS, 1])
+def test_copies_that_share_one_chunk_meet_behind_other_texts(spark, monkeypatch, key_rows):
+    """Sets 10 and 11 differ in two values of each chunk but the first, where unlike sets lead."""
+    monkeypatch.setattr(near_duplicates, "KEY_ROWS", key_rows)
+    size, part = near_duplicates.CHUNKS * near_duplicates.CHUNK_VALUES, near_duplicates.CHUNK_VALUES
+    alike = list(range(size))
+    changed = [-1 if i >= part and i % part < 2 else i for i in alike]
+    unlike = [[*alike[:part], *(-1000 * n - i for i in range(size - part))] for n in (1, 2, 3)]
+    half = [*alike[:size // 2], *unlike[0][size // 2:]]
+    rows = [*enumerate(unlike), (3, [*half[:-1], -5]), (10, alike), (11, changed)]
+    groups = near_duplicates.similar_groups(spark.createDataFrame(rows, "doc_id long, signature array<int>"))
+    found = {r.node: r.component for r in groups.collect()}
+    assert found[11] == found.get(10, 10)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 90), (100, 90)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}

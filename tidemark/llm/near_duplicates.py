@@ -15,6 +15,7 @@ components.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,13 @@ from tidemark.session import ship_package
 
 CHUNKS, CHUNK_VALUES = 8, 5
 CHUNK_BITS = (CHUNKS - 1).bit_length()
+PLACE_BITS = (CHUNKS * CHUNK_VALUES).bit_length()
 # Signatures that differ in more places belong to sets far below any link.
 GROUP_DISTANCE = 20
 # Documents of a group that are compared with each other at a time are twice this many.
 BLOCK_ROWS = 128
+# Up to so many documents under one key, all signatures are compared with each other.
+KEY_ROWS = 1024
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -62,37 +66,56 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def chunk_keys(signature: Column) -> Column:
-    """One key for each chunk and each value of it that may differ; its low bits name the chunk."""
+    """One key for each chunk and each value of it that may differ."""
     places = [[c * CHUNK_VALUES + i for i in range(CHUNK_VALUES)] for c in range(CHUNKS)]
-    return F.array(*(_in_chunk(F.xxhash64(F.lit(out), *(signature[i] for i in chunk if i != out)), F.lit(c))
+    return F.array(*(_marked(F.xxhash64(F.lit(out), *(signature[i] for i in chunk if i != out)), F.lit(0), F.lit(c))
                      for c, chunk in enumerate(places) for out in chunk))
 
 
-def _in_chunk(key: Column, chunk: Column) -> Column:
-    return F.shiftleft(key, CHUNK_BITS).bitwiseOR(chunk.cast("long"))
+def finer_keys(key: Column, signature: Column, step: int) -> Column:
+    """``key`` with each further value that may be the next one two near signatures share.
+
+    The values outside the key's chunk are taken in order.  Near signatures differ in fewer
+    than ``2 * CHUNKS`` of them, so they pass over no more than that in all steps.
+    """
+    chunk, start = key.bitwiseAND(F.lit((1 << CHUNK_BITS) - 1)), F.shiftright(key, CHUNK_BITS).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    last = min(2 * CHUNKS - 1 + step, (CHUNKS - 1) * CHUNK_VALUES - 1)
+    following = F.filter(F.array(*map(F.lit, range(last + 1))), lambda i: i >= start)
+    return F.transform(following, lambda i: _marked(
+        F.xxhash64(key, i, F.get(signature, (((chunk + 1) * CHUNK_VALUES + i) % (CHUNKS * CHUNK_VALUES)).cast("int"))), i + 1, chunk))
 
 
-def _chunk_of(key: Column) -> Column:
-    return key.bitwiseAND(F.lit((1 << CHUNK_BITS) - 1)).cast("int")
+def _marked(key: Column, start: Column, chunk: Column) -> Column:
+    """A key whose low bits hold its chunk and the first value after it that it may take up."""
+    low = F.shiftleft(start.cast("long"), CHUNK_BITS).bitwiseOR(chunk.cast("long"))
+    return F.shiftleft(key, CHUNK_BITS + PLACE_BITS).bitwiseOR(low)
 
 
 def similar_groups(sets: DataFrame) -> DataFrame:
     """(node, component) groups of sets that may be linked, from (doc_id, signature).
 
-    The smallest document filed under a key is compared with all others there.  If it does
-    not bring those others into one group, some of them may still be similar to each other,
-    so they are filed again, under the key together with one of a later chunk.  That ends
-    after ``CHUNKS`` steps at most.  (About 1 in 2,000 pairs of similarity 0.8 agree in one
-    chunk only, so filing them again cannot bring them together.)
+    The smallest document filed under a key is compared with all others there.  If that does
+    not bring those others into one group, some of them may still be similar to each other.
+    Then all of them are compared, or, if they are many, filed again under the key together
+    with one more value.  That ends, as documents that share a key of enough values are all
+    similar to the smallest one.
     """
     signed = sets.select("doc_id", "signature")
     other = signed.toDF("head", "head_signature")
     distance = F.aggregate(F.zip_with("signature", "head_signature", lambda x, y: (x != y).cast("int")),
                            F.lit(0), lambda total, differs: total + differs)
-    later = F.filter(chunk_keys(F.col("signature")), lambda k: _chunk_of(k) > _chunk_of(F.col("key")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        values = table.column("signature").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        differ = np.zeros((len(values), len(values)), np.uint8)
+        for place in values.T:
+            differ += place[:, None] != place
+        a, b = tied(table.column("doc_id").to_numpy(), differ <= GROUP_DISTANCE)
+        return pa.table({"a": a, "b": b})
+
     filed = signed.select("doc_id", F.explode(chunk_keys(F.col("signature"))).alias("key"))
     groups = None
-    for _ in range(CHUNKS):
+    for step in count():
         heads = filed.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where(
             F.col("head") < F.col("last")).select("key", "head")
         met = staged(filed.join(heads, "key").where(F.col("doc_id") != F.col("head")), "met")
@@ -101,13 +124,32 @@ def similar_groups(sets: DataFrame) -> DataFrame:
         groups = connected_components(near if groups is None else near.unionByName(groups.toDF("a", "b")))
         group = F.coalesce("component", "doc_id")
         apart = met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").groupBy("key").agg(
-            F.min(group).alias("first"), F.max(group).alias("last")).where(F.col("first") < F.col("last"))
-        again = staged(met.join(apart, "key").select("key", "doc_id"), "again")
+            F.min(group).alias("first"), F.max(group).alias("last"), F.count("*").alias("members")).where(
+            F.col("first") < F.col("last")).select("key", "members")
+        again = staged(met.join(apart, "key").select("key", "doc_id", "members"), "again")
         if again.isEmpty():
-            break
-        filed = again.join(signed, "doc_id").select("doc_id", F.explode(F.transform(
-            later, lambda k: _in_chunk(F.xxhash64("key", k), _chunk_of(k)))).alias("key"))
-    return groups
+            return groups
+        few = again.where(F.col("members") <= KEY_ROWS).join(signed, "doc_id").select("key", "doc_id", "signature")
+        links = few.groupBy("key").applyInArrow(compare, "a long, b long")
+        groups = connected_components(links.unionByName(groups.toDF("a", "b")))
+        many = again.where(F.col("members") > KEY_ROWS)
+        if many.isEmpty():
+            return groups
+        filed = many.join(signed, "doc_id").select(
+            "doc_id", F.explode(finer_keys(F.col("key"), F.col("signature"), step)).alias("key"))
+
+
+def tied(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect what a matrix of links connects: (node, smallest node)."""
+    label, reach = np.arange(len(ids)), None
+    by_id = np.argsort(ids, kind="stable")
+    linked = linked[np.ix_(by_id, by_id)] | np.eye(len(ids), dtype=bool)
+    while reach is None or (reach != label).any():
+        reach = label
+        label = np.where(linked, label, len(ids)).min(axis=1)
+        label = label[label]
+    moved = np.flatnonzero(label != np.arange(len(ids)))
+    return ids[by_id[moved]], ids[by_id[label[moved]]]
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,15 +171,7 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np
         present[row[part], column[part] - low] = 1
         common += present @ present.T
     linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    label, reach = np.arange(len(sets)), None
-    by_id = np.argsort(ids, kind="stable")
-    linked = linked[np.ix_(by_id, by_id)] | np.eye(len(sets), dtype=bool)
-    while reach is None or (reach != label).any():
-        reach = label
-        label = np.where(linked, label, len(sets)).min(axis=1)
-        label = label[label]
-    tied = np.flatnonzero(label != np.arange(len(sets)))
-    return ids[by_id[tied]], ids[by_id[label[tied]]]
+    return tied(ids, linked)
 
 
 def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
