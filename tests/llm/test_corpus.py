@@ -165,14 +165,25 @@ def test_encoding_equals_the_tokenizer(docs, texts, nothing):
     assert bpe.encode_texts(nothing, path).count() == 0
 
 
-def test_schedule_stays_within_a_block():
-    shares = mixing.cycle_shares({"a": 5, "b": 3, "c": 1, "d": 0.01})
-    placed, slots = {name: 0 for name in shares}, sum(shares.values())
-    for name, block, slot in mixing.schedule(shares):
-        assert block == placed[name]
-        placed[name] += 1
-        assert all(abs(placed[x] - shares[x] * (slot + 1) / slots) < 1 for x in shares)
-    assert placed == shares
+def test_mix_stays_within_a_block_of_the_exact_weights(spark):
+    """Also after many thousand blocks, and for a source of a very small weight."""
+    weights = {"a": 5, "b": 3, "c": 1, "d": 0.0012}
+    total, slots = sum(weights.values()), 60_000
+    rows = spark.range(slots).select(F.col("id").alias("doc_id"), F.explode(F.array(*map(F.lit, weights))).alias("source"))
+    mixed = mixing.mix_sources(rows, weights, block_rows=1).where(F.col("slot") < slots).select("source", "slot", "place")
+    placed = dict.fromkeys(weights, 0)
+    for slot, row in enumerate(mixed.collect()):
+        assert (row.slot, row.place) == (slot, placed[row.source])
+        placed[row.source] += 1
+        assert all(abs(placed[x] - weights[x] * (slot + 1) / total) < 1 for x in weights)
+    assert sum(placed.values()) == slots
+
+
+def test_no_source_is_two_blocks_from_its_share():
+    draw = random.Random(4)
+    for size in range(1, 60):
+        weights = {str(i): draw.random() ** draw.choice([0, 1, 8]) + 1e-6 for i in range(size)}
+        assert max(map(mixing.farthest, mixing.slot_ways(weights).values())) < 2
 
 
 def test_mixing_keeps_every_row(docs, nothing):

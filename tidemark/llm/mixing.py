@@ -1,55 +1,59 @@
 """Mixing sources to target weights by proportionate fair scheduling.
 
-Each source delivers its documents in blocks.  Block ``k`` of a source with weight
-``w`` may not start before slot ``floor(k / w)`` and must be placed by slot
-``ceil((k + 1) / w)``; giving every slot to the released block with the earliest
-deadline keeps each source within one block of its share in every prefix.  The
-schedule repeats after ``CYCLE_SLOTS`` slots, so only one cycle is worked out and every
-document finds its slot from its place within its source.
+Each source delivers its documents in blocks, and every slot of the mix takes one block.
+The sources form a binary tree.  Each node deals its slots to its two halves so that each
+half is always within half a block of its part, by the exact weights.  The slot of a block
+then follows from its place within its source by a few whole-number steps, at any length
+of the mix, and no source is ever two blocks away from its share of a prefix.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 16
-CYCLE_SLOTS = 1000
+# Weights are whole numbers that add up to about this.
+WEIGHT_UNITS = 1 << 32
 # Documents of a source that are numbered in one group, about.
 GROUP_ROWS = 20_000
 
+# The way from a source up to the whole mix: (weight of both halves, of the own half, 1 for the first half).
+Way = list[tuple[int, int, int]]
 
-def cycle_shares(weights: Mapping[str, float], slots: int = CYCLE_SLOTS) -> dict[str, int]:
-    """Whole blocks per cycle for each source, at least one, by largest remainder."""
-    slots = max(slots, 4 * len(weights))
+
+def slot_ways(weights: Mapping[str, float]) -> dict[str, Way]:
+    """The way of each source through the tree that keeps the sources closest to their shares."""
     total = sum(weights.values())
-    exact = {name: max(1.0, slots * weight / total) for name, weight in sorted(weights.items())}
-    shares = {name: int(value) for name, value in exact.items()}
-    order = sorted(exact, key=lambda name: (shares[name] - exact[name], name))
-    for name in order[:max(0, slots - sum(shares.values()))]:
-        shares[name] += 1
-    return shares
-
-
-def schedule(shares: Mapping[str, int]) -> list[tuple[str, int, int]]:
-    """(source, block, slot) for one cycle, earliest deadline first."""
-    slots = sum(shares.values())
-    waiting = [(0, name, 0) for name in sorted(shares)]  # (release, source, block)
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []  # (deadline, source, block)
-    placed = []
-    for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
-            _, name, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * slots // shares[name]), name, block))
-        _, name, block = heapq.heappop(ready)
-        placed.append((name, block, slot))
-        if block + 1 < shares[name]:
-            heapq.heappush(waiting, ((block + 1) * slots // shares[name], name, block + 1))
-    return placed
+    units = {name: max(1, round(WEIGHT_UNITS * weight / total)) for name, weight in sorted(weights.items())}
+    # Joining the two lightest nodes keeps every source within 1.7 blocks; joining those with
+    # most room left before one block often does better.
+    trees = [_tree(units, lambda weight, room: weight), _tree(units, lambda weight, room: -room)]
+    return min(trees, key=lambda ways: max(map(farthest, ways.values())))
+
+
+def farthest(way: Way) -> float:
+    """Blocks that a source can be away from its share, at most."""
+    return sum(way[0][1] / own for _, own, _ in way) / 2 if way else 0.0
+
+
+def _tree(units: Mapping[str, int], order: Callable[[int, float], float]) -> dict[str, Way]:
+    ways: dict[str, Way] = {name: [] for name in units}
+    nodes = [(order(weight, 1 / weight), i, weight, 1 / weight, [name]) for i, (name, weight) in enumerate(units.items())]
+    heapq.heapify(nodes)
+    while len(nodes) > 1:
+        (_, number, one, room, names), (_, _, two, other_room, others) = heapq.heappop(nodes), heapq.heappop(nodes)
+        both = one + two
+        for name in names:
+            ways[name].append((both, one, 1))
+        for name in others:
+            ways[name].append((both, two, 0))
+        room = min(room, other_room) - 1 / both
+        heapq.heappush(nodes, (order(both, room), number, both, room, names + others))
+    return ways
 
 
 def tempered_weights(sizes: Mapping[str, int], power: float = 0.5) -> dict[str, float]:
@@ -77,8 +81,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, sou
     if not sizes:
         return docs.withColumn("slot", F.lit(0).cast("long")).withColumn("place", F.lit(0).cast("long"))
     given = dict(weights) if weights else tempered_weights(sizes)
-    shares = cycle_shares({name: given.get(name, min(given.values())) for name in sizes})
-    slots = sum(shares.values())
+    ways = slot_ways({name: given.get(name, min(given.values())) for name in sizes})
 
     groups = max(64, -(-sum(sizes.values()) // GROUP_ROWS))
     group = F.pmod(F.shiftright(F.xxhash64(key), 20), F.lit(groups))
@@ -91,12 +94,12 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, sou
     numbered = grouped.withColumn("_row", F.row_number().over(inside)).join(starts, ["_origin", "_group"])
     placed = numbered.withColumn("place", F.col("_start") + F.col("_row") - 1)
 
-    cycle = spark.createDataFrame(schedule(shares), "_origin string, _block long, _slot long")
-    share = spark.createDataFrame(list(shares.items()), "_origin string, _share long")
-    block = F.floor(F.col("place") / block_rows)
-    slotted = (placed.join(share, "_origin")
-               .withColumn("_block", F.pmod(block, F.col("_share"))).join(cycle, ["_origin", "_block"])
-               .withColumn("slot", F.floor(block / F.col("_share")) * slots + F.col("_slot")))
+    table = spark.createDataFrame(list(ways.items()), "_origin string, _way array<struct<both:long,own:long,first:int>>")
+    # Block n of the first half gets the first slot by which its part is over n + 1/2; the other half gets the rest.
+    slot = F.expr("aggregate(_way, _block, (n, step) -> "
+                  "(cast(2 * n + 1 as decimal(20, 0)) * step.both - step.first) div (2 * step.own))")
+    slotted = placed.join(F.broadcast(table), "_origin").withColumn(
+        "_block", F.floor(F.col("place") / block_rows)).withColumn("slot", slot)
     return slotted.select(*docs.columns, "slot", "place").orderBy("slot", "place")
 
 
