@@ -165,6 +165,15 @@ def test_encoding_equals_the_tokenizer(docs, texts, nothing):
     assert bpe.encode_texts(nothing, path).count() == 0
 
 
+def test_capitals_with_separate_accents_encode_as_by_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = bpe.tokenizer_path()
+    for text in ("J\u030cak j\u030cak Jak", "H\u0331 T\u0308 W\u030a Y\u030a", "J\u1dca\u030c E\u0301TE\u0301 ÉTÉ été"):
+        want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+        assert bpe.Encoder.load(path).encode(text).tolist() == want
+
+
 def test_mix_stays_within_a_block_of_the_exact_weights(spark):
     """Also after many thousand blocks, and for a source of a very small weight."""
     weights = {"a": 5, "b": 3, "c": 1, "d": 0.0012}

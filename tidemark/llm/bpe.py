@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.packed import block_texts, run_hashes, word_starts
+from tidemark.llm.packed import BYTE_CODES, block_texts, run_hashes, word_starts
 from tidemark.llm.shingles import LOWER_CODES
 from tidemark.session import ship_package
 
@@ -40,6 +40,9 @@ _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _SIGN = np.zeros(256, dtype=bool)
 _SIGN[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 
+_CAPITAL = np.zeros(256, dtype=bool)
+_CAPITAL[65:91] = True
+
 _SPACES = b" \t\n\r\x0b\x0c"
 _BREAK = re.compile(r"[ \t\n\r]")
 _LAST_BREAK = re.compile(r"[ \t\n\r](?=[^ \t\n\r]*$)")
@@ -99,9 +102,14 @@ class Encoder:
         starts = np.flatnonzero(begins)
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets) - 1, np.int64)
-        hashes = run_hashes(LOWER_CODES[data], starts)
+        # Words are remembered in lower case.  A capital before a character beyond ASCII stays, as
+        # the tokenizer joins some of them before it lowers case, and not all such pairs have a capital.
+        kept = np.flatnonzero(_CAPITAL[data[:-1]] & (data[1:] > 127))
+        codes, plain = LOWER_CODES[data], np.frombuffer(raw.lower(), np.uint8).copy()
+        codes[kept], plain[kept] = BYTE_CODES[data[kept]], data[kept]
+        hashes = run_hashes(codes, starts)
         _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
-        lower = raw.lower()
+        lower = plain.tobytes()
         stops = np.append(starts[1:], len(data))
         tokens = self.look_up([lower[a:b].rstrip(_SPACES) for a, b in
                                zip(starts[first].tolist(), stops[first].tolist())])
