@@ -85,9 +85,12 @@ def rows_of(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.searchsorted(offsets, positions, side="right") - 1
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Byte positions where words begin; a word never crosses two texts."""
-    inside = ~IS_SPACE[data]
+def word_starts(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = IS_SPACE) -> np.ndarray:
+    """Byte positions where words begin; a word never crosses two texts.
+
+    ``gaps`` tells for each byte value whether it separates words.
+    """
+    inside = ~gaps[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
