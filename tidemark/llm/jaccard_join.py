@@ -55,13 +55,13 @@ def described(docs: DataFrame, words: int) -> DataFrame:
                         for salt in (0x2545F4, 0x9FB21C)]
                 names = [f"{a:016x}{b:016x}" if n else None for a, b, n in zip(*(s.tolist() for s in sums), sizes)]
                 cell = np.repeat(np.arange(len(sizes)) * RANGES, sizes) + (grams >> np.uint64(58)).astype(np.int64)
-                spread = np.minimum(np.bincount(cell, minlength=len(sizes) * RANGES), 32767).astype(np.int16)
+                spread = np.minimum(np.bincount(cell, minlength=len(sizes) * RANGES), 127).astype(np.int8)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), pa.array(sizes, pa.int64()), pa.array(names, pa.string()),
                      pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * RANGES, spread)],
                     names=["doc_id", "n_shingles", "set_id", "spread"])
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id string, spread array<smallint>")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id string, spread array<tinyint>")
 
 
 def frequent_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,16 +126,25 @@ def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(first_grams, "gram long, place int, doc_id long, size int, mark long")
 
 
+def overlap(percent: int, size: Column, other: Column) -> Column:
+    """How many n-grams two sets of these sizes must share to be linked."""
+    return (size + other) * percent / F.lit(100.0 + percent) - 1e-6
+
+
 def may_link(percent: int, one: Column, other: Column) -> Column:
-    """Length, position and suffix filters for two sets that share an n-gram.
+    """Length and position filters for two sets that share an n-gram.
 
-    Both are structs of the ``size`` and ``spread`` of the set and the ``place`` of the n-gram.
+    Both are structs of the ``size`` of the set and the ``place`` of the n-gram.
     """
-    size, other_size = one["size"], other["size"]
-    needed = (size + other_size) * percent / F.lit(100.0 + percent) - 1e-6
-    differ = F.aggregate(F.zip_with(one["spread"], other["spread"], lambda x, y: F.abs(x.cast("int") - y)),
-                         F.lit(0), lambda total, n: total + n)
-    return (F.least(size - one["place"], other_size - other["place"]) >= needed) & (differ <= size + other_size - 2 * needed)
+    return F.least(one["size"] - one["place"], other["size"] - other["place"]) >= overlap(percent, one["size"], other["size"])
+
+
+def alike_in_ranges(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The suffix filter: pairs (a, b) whose counts over ranges of n-grams differ little enough."""
+    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("x"), F.col("spread").alias("spread_a")), "a").join(
+        sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("y"), F.col("spread").alias("spread_b")), "b")
+    differ = F.aggregate(F.zip_with("spread_a", "spread_b", lambda m, n: F.abs(m.cast("int") - n)), F.lit(0), lambda total, n: total + n)
+    return both.where(differ <= F.col("x") + F.col("y") - 2 * overlap(percent, F.col("x"), F.col("y"))).select("a", "b")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -162,7 +171,7 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
 def pairs_apart(members: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different components that may be linked, of all that share an n-gram.
 
-    ``members`` holds (gram, place, doc_id, size, spread, component).  Those of an n-gram are
+    ``members`` holds (gram, place, doc_id, size, component).  Those of an n-gram are
     split by size, as linked sets differ little in size, and then by hash; every two blocks
     that can hold a link meet in a task of their own.
     """
@@ -175,7 +184,7 @@ def pairs_apart(members: DataFrame, percent: int) -> DataFrame:
     blocks = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     blocks = blocks.withColumn("block", F.struct(F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")))
 
-    one = blocks.select("gram", "cell", "block", F.struct("doc_id", "component", "level", "size", "place", "spread").alias("one"))
+    one = blocks.select("gram", "cell", "block", F.struct("doc_id", "component", "level", "size", "place").alias("one"))
     other = one.withColumnRenamed("one", "other")
     return one.join(other, ["gram", "cell", "block"]).where(
         (F.col("one.doc_id") < F.col("other.doc_id")) & (F.col("one.component") != F.col("other.component"))
@@ -200,22 +209,24 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     usable = known.where(F.col("set_id").isNotNull() & F.col("doc_id").isNotNull())
     texts = texts.where(F.col("doc_id").isNotNull())
     # Equal sets are represented by their smallest document.
-    sets = staged(usable.groupBy("set_id").agg(F.min(F.struct("doc_id", "spread")).alias("first")).select("set_id", "first.*"), "sets")
+    sets = staged(usable.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "spread")).alias("first")).select("set_id", "first.*"), "sets")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return staged(verified(staged(alike_in_ranges(pairs, sets, percent), "pairs"), texts, words, percent), "links")
 
     first = staged(prefixes(texts, words, percent), "prefixes")
     common = first.groupBy("gram").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low < high").select("gram")
-    shared = staged(first.drop("mark").join(common, "gram").join(sets.drop("set_id"), "doc_id"), "shared")
+    shared = staged(first.drop("mark").join(common, "gram").join(sets.select("doc_id"), "doc_id"), "shared")
 
-    heads = shared.groupBy("gram").agg(F.min(F.struct("doc_id", "size", "place", "spread")).alias("head"))
+    heads = shared.groupBy("gram").agg(F.min(F.struct("doc_id", "size", "place")).alias("head"))
     pairs = shared.join(heads, "gram").where(
-        (F.col("doc_id") != F.col("head.doc_id")) & may_link(percent, F.struct("size", "place", "spread"), F.col("head"))).select(
+        (F.col("doc_id") != F.col("head.doc_id")) & may_link(percent, F.struct("size", "place"), F.col("head"))).select(
         F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = staged(verified(staged(pairs, "pairs"), texts, words, percent), "links")
-    groups = connected_components(links)
+    groups = connected_components(linked(pairs))
 
     members = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    more = verified(staged(pairs_apart(members, percent), "pairs"), texts, words, percent)
+    more = linked(pairs_apart(members, percent))
     copies = usable.select("doc_id", "set_id").join(sets.select("set_id", F.col("doc_id").alias("b")), "set_id").where(
         F.col("doc_id") != F.col("b")).select(F.col("doc_id").alias("a"), "b")
     found = connected_components(groups.toDF("a", "b").unionByName(more).unionByName(copies))
