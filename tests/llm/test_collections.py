@@ -13,6 +13,7 @@ from math import floor, log
 import pytest
 
 from tidemark.llm import jaccard_join, phrases, ranked_search
+from tidemark.llm.staging import staged
 
 SCHEMA = "doc_id long, text string, lang string, n long, score string, a long, rank string, size int"
 WORDS = ["ka", "lo", "mi", "é", "ru", "Sa", "Zürich", "new", "york", "city", "x1"]
@@ -158,3 +159,26 @@ def test_jaccard_join_with_repeated_and_null_ids(spark, nothing):
     got = sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in jaccard_join.link_documents(docs).collect())
     assert got == [("2", 1, 2), ("5", 1, 2), ("5", 1, 2), ("7", 0, 7), ("None", 1, None)]
     assert jaccard_join.link_documents(nothing).count() == 0
+
+
+@pytest.mark.parametrize("key_rows,listed", [(8, 1 << 16), (8, 0)])
+def test_near_copies_meet_behind_a_line_that_all_texts_share(spark, monkeypatch, key_rows, listed):
+    from tidemark.llm import near_duplicates
+
+    monkeypatch.setattr(near_duplicates, "KEY_ROWS", key_rows)
+    monkeypatch.setattr(near_duplicates, "LISTED", listed)
+    filed = []
+    monkeypatch.setattr(near_duplicates, "staged", lambda frame, name: filed.append(staged(frame, name)) or filed[-1])
+    draw = random.Random(5)
+    line = " ".join(f"line{i}" for i in range(60))
+    texts = []
+    for i in range(400):
+        own = [f"w{draw.randrange(10**9)}" for _ in range(40)]
+        texts.append(f"{line} {' '.join(own)}")
+        if i % 4 == 0:
+            own[20] = "changed"
+            texts.append(f"{line} {' '.join(own)}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == _components(texts, 5, 80)
+    assert max(frame.count() for frame in filed) <= 40 * len(texts)

@@ -4,7 +4,8 @@ A document is the set of its distinct word shingles.  Its MinHash signature has
 ``CHUNKS`` chunks of ``CHUNK_VALUES`` values.  Two signatures that differ in fewer than
 ``2 * CHUNKS`` places have, by the pigeonhole principle, a chunk with at most one
 difference, so a document is filed under each chunk with each single value left out, and
-all pairs below that distance meet.  (Of two sets with similarity 0.8, about 1 in 40,000
+all pairs below that distance meet.  Where a line that many texts share makes a key large, its
+documents are filed under their rarest values instead.  (Of two sets with similarity 0.8, about 1 in 40,000
 pairs shares no such key.)
 
 Documents that meet and have similar signatures form groups.  Only within groups are full
@@ -15,7 +16,6 @@ components.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +29,16 @@ from tidemark.llm.staging import staged
 from tidemark.session import ship_package
 
 CHUNKS, CHUNK_VALUES = 8, 5
-CHUNK_BITS = (CHUNKS - 1).bit_length()
-PLACE_BITS = (CHUNKS * CHUNK_VALUES).bit_length()
+# Signatures that differ in fewer places meet for certain.
+NEAR = 2 * CHUNKS
 # Signatures that differ in more places belong to sets far below any link.
 GROUP_DISTANCE = 20
 # Documents of a group that are compared with each other at a time are twice this many.
 BLOCK_ROWS = 128
 # Up to so many documents under one key, all signatures are compared with each other.
 KEY_ROWS = 1024
+# Signature values whose frequency counts when documents are filed under their rarest ones, at most.
+LISTED = 1 << 16
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -68,27 +70,44 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 def chunk_keys(signature: Column) -> Column:
     """One key for each chunk and each value of it that may differ."""
     places = [[c * CHUNK_VALUES + i for i in range(CHUNK_VALUES)] for c in range(CHUNKS)]
-    return F.array(*(_marked(F.xxhash64(F.lit(out), *(signature[i] for i in chunk if i != out)), F.lit(0), F.lit(c))
-                     for c, chunk in enumerate(places) for out in chunk))
+    return F.array(*(F.xxhash64(F.lit(out), *(signature[i] for i in chunk if i != out)) for chunk in places for out in chunk))
 
 
-def finer_keys(key: Column, signature: Column, step: int) -> Column:
-    """``key`` with each further value that may be the next one two near signatures share.
+def rare_keys(signed: DataFrame) -> DataFrame:
+    """(doc_id, key): each document under its ``NEAR`` rarest signature values.
 
-    The values outside the key's chunk are taken in order.  Near signatures differ in fewer
-    than ``2 * CHUNKS`` of them, so they pass over no more than that in all steps.
+    All values are put in one order, from rare to frequent.  Two signatures that differ in fewer
+    than ``NEAR`` places share one of these, so values that many texts have in common, such as
+    those of a shared line, bring only documents together that consist of little else.
     """
-    chunk, start = key.bitwiseAND(F.lit((1 << CHUNK_BITS) - 1)), F.shiftright(key, CHUNK_BITS).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
-    last = min(2 * CHUNKS - 1 + step, (CHUNKS - 1) * CHUNK_VALUES - 1)
-    following = F.filter(F.array(*map(F.lit, range(last + 1))), lambda i: i >= start)
-    return F.transform(following, lambda i: _marked(
-        F.xxhash64(key, i, F.get(signature, (((chunk + 1) * CHUNK_VALUES + i) % (CHUNKS * CHUNK_VALUES)).cast("int"))), i + 1, chunk))
+    size = CHUNKS * CHUNK_VALUES
 
+    def values(column: pa.Array) -> np.ndarray:
+        signatures = column.flatten().to_numpy().view(np.uint32).reshape(-1, size)
+        return mix(signatures.astype(np.uint64) | np.arange(1, size + 1, dtype=np.uint64) << np.uint64(32))
 
-def _marked(key: Column, start: Column, chunk: Column) -> Column:
-    """A key whose low bits hold its chunk and the first value after it that it may take up."""
-    low = F.shiftleft(start.cast("long"), CHUNK_BITS).bitwiseOR(chunk.cast("long"))
-    return F.shiftleft(key, CHUNK_BITS + PLACE_BITS).bitwiseOR(low)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, n = np.unique(values(batch.column(1)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["value", "n"])
+
+    counted = signed.mapInArrow(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
+    rows = counted.orderBy(F.desc("n"), "value").limit(LISTED).collect()
+    listed = np.array([row["value"] for row in rows], np.int64).view(np.uint64)
+    order = np.argsort(listed)
+    listed, rank = np.append(listed[order], 0).astype(np.uint64), np.append(len(rows) - order, 0)
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = values(batch.column(1))
+            at = np.searchsorted(listed[:-1], keys)
+            ranks = np.where(listed[at] == keys, rank[at], 0)
+            rarest = np.take_along_axis(keys, np.lexsort((keys, ranks), axis=1)[:, :NEAR], axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(np.repeat(np.arange(len(keys)), NEAR))), pa.array(rarest.ravel().view(np.int64))],
+                names=["doc_id", "key"])
+
+    return signed.mapInArrow(file, "doc_id long, key long")
 
 
 def similar_groups(sets: DataFrame) -> DataFrame:
@@ -96,9 +115,9 @@ def similar_groups(sets: DataFrame) -> DataFrame:
 
     The smallest document filed under a key is compared with all others there.  If that does
     not bring those others into one group, some of them may still be similar to each other.
-    Then all of them are compared, or, if they are many, filed again under the key together
-    with one more value.  That ends, as documents that share a key of enough values are all
-    similar to the smallest one.
+    Up to ``KEY_ROWS`` documents are then all compared.  Documents of larger keys are filed once
+    more, under their rarest signature values; if those leave a large key too, its documents
+    are compared in blocks.
     """
     signed = sets.select("doc_id", "signature")
     other = signed.toDF("head", "head_signature")
@@ -113,9 +132,8 @@ def similar_groups(sets: DataFrame) -> DataFrame:
         a, b = tied(table.column("doc_id").to_numpy(), differ <= GROUP_DISTANCE)
         return pa.table({"a": a, "b": b})
 
-    filed = signed.select("doc_id", F.explode(chunk_keys(F.col("signature"))).alias("key"))
-    groups = None
-    for step in count():
+    groups, filed = None, signed.select("doc_id", F.explode(chunk_keys(F.col("signature"))).alias("key"))
+    for again in (True, False):
         heads = filed.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where(
             F.col("head") < F.col("last")).select("key", "head")
         met = staged(filed.join(heads, "key").where(F.col("doc_id") != F.col("head")), "met")
@@ -126,17 +144,21 @@ def similar_groups(sets: DataFrame) -> DataFrame:
         apart = met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").groupBy("key").agg(
             F.min(group).alias("first"), F.max(group).alias("last"), F.count("*").alias("members")).where(
             F.col("first") < F.col("last")).select("key", "members")
-        again = staged(met.join(apart, "key").select("key", "doc_id", "members"), "again")
-        if again.isEmpty():
-            return groups
-        few = again.where(F.col("members") <= KEY_ROWS).join(signed, "doc_id").select("key", "doc_id", "signature")
-        links = few.groupBy("key").applyInArrow(compare, "a long, b long")
+        left = staged(met.join(apart, "key").select("key", "doc_id", "members"), "apart")
+        if left.isEmpty():
+            break
+        parts = F.when(F.col("members") <= KEY_ROWS, 1).otherwise(F.ceil(2 * F.col("members") / KEY_ROWS)).cast("int")
+        own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+        small = left.where(F.col("members") <= KEY_ROWS) if again else left
+        blocks = small.select("key", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+        links = blocks.select("key", "doc_id", F.least("own", "part").alias("p"), F.greatest("own", "part").alias("q")).join(
+            signed, "doc_id").groupBy("key", "p", "q").applyInArrow(compare, "a long, b long")
         groups = connected_components(links.unionByName(groups.toDF("a", "b")))
-        many = again.where(F.col("members") > KEY_ROWS)
-        if many.isEmpty():
-            return groups
-        filed = many.join(signed, "doc_id").select(
-            "doc_id", F.explode(finer_keys(F.col("key"), F.col("signature"), step)).alias("key"))
+        large = left.where(F.col("members") > KEY_ROWS).select("doc_id").distinct()
+        if not again or large.isEmpty():
+            break
+        filed = staged(rare_keys(signed.join(large, "doc_id", "left_semi")), "filed")
+    return groups
 
 
 def tied(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
