@@ -23,7 +23,7 @@ from tidemark.sources.tables import behavior_feed, text_lines, user_behavior
 from tidemark.streaming import feed as stream_feed
 from tidemark.streaming import running, watermarked
 from tidemark.streaming import text as stream_text
-from tidemark.streaming import keyed, native, revised
+from tidemark.streaming import accumulate, keyed, native, revised
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -64,6 +64,7 @@ JOBS: dict[str, Job] = {
     "rolling_sum": pairs.rolling_sum,
     "rolling_reduce": pairs.rolling_reduce,
     "rolling_min_by": pairs.rolling_min_by,
+    "rolling_ewma": pairs.rolling_ewma,
     "pair_key_totals": pairs.pair_key_totals,
     "line_tokens": words.line_tokens,
     "route_word_lengths": words.route_word_lengths,
@@ -106,6 +107,7 @@ JOBS: dict[str, Job] = {
     "short_word_running_count_stream": running.short_word_running_count_stream,
     "text_stream_ingest": stream_text.text_stream_ingest,
     "keyed_state_timers": keyed.keyed_state_timers,
+    "user_active_minutes_stream": accumulate.user_active_minutes_stream,
     "hot_items_hourly_native": native.hot_items_hourly_native,
     "item_distinct_users_approx": approx.item_distinct_users_approx,
     "heavy_hitter_items_approx": approx.heavy_hitter_items_approx,

@@ -89,6 +89,28 @@ class Accumulator:
     partial_by_group: Callable[[pd.DataFrame, list[str]], Iterable[tuple[tuple, Any]]] | None = None
 
 
+def fold_states(batches: Iterator[pd.DataFrame], acc: Accumulator, keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Partial states of a task's rows: keys and ``_state``, at most ``HELD_GROUPS`` at a time."""
+
+    def as_frame(states: dict[tuple, Any]) -> pd.DataFrame:
+        return pd.DataFrame([list(g) + [json.dumps(s)] for g, s in states.items()], columns=keys + ["_state"])
+
+    states: dict[tuple, Any] = {}
+    for pdf in batches:
+        if acc.partial_by_group is not None:
+            pairs = acc.partial_by_group(pdf, keys)
+        else:
+            pairs = ((g if isinstance(g, tuple) else (g,), acc.partial(part))
+                     for g, part in pdf.groupby(keys, dropna=False, sort=False))
+        for group, state in pairs:
+            states[group] = state if group not in states else acc.merge(states[group], state)
+            if len(states) >= HELD_GROUPS:
+                yield as_frame(states)
+                states = {}
+    if states:
+        yield as_frame(states)
+
+
 def accumulate(df: DataFrame, acc: Accumulator, *, keys: Sequence[str],
                finish: Callable[[dict, Any], Any] | None = None,
                result_type: T.DataType = T.StringType()) -> DataFrame:
@@ -105,25 +127,6 @@ def accumulate(df: DataFrame, acc: Accumulator, *, keys: Sequence[str],
     key_fields = [df.schema[k] for k in keys]
     partial_schema = T.StructType(key_fields + [T.StructField("_state", T.StringType())])
 
-    def as_frame(states: dict[tuple, Any]) -> pd.DataFrame:
-        return pd.DataFrame([list(g) + [json.dumps(s)] for g, s in states.items()], columns=keys + ["_state"])
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict[tuple, Any] = {}
-        for pdf in batches:
-            if acc.partial_by_group is not None:
-                pairs = acc.partial_by_group(pdf, keys)
-            else:
-                pairs = ((g if isinstance(g, tuple) else (g,), acc.partial(part))
-                         for g, part in pdf.groupby(keys, dropna=False, sort=False))
-            for group, state in pairs:
-                states[group] = state if group not in states else acc.merge(states[group], state)
-                if len(states) >= HELD_GROUPS:
-                    yield as_frame(states)
-                    states = {}
-        if states:
-            yield as_frame(states)
-
     out_schema = T.StructType(key_fields + [T.StructField("result", result_type)])
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,5 +145,5 @@ def accumulate(df: DataFrame, acc: Accumulator, *, keys: Sequence[str],
             yield pd.DataFrame(done, columns=keys + ["result"])
 
     ship_package(df.sparkSession)
-    partials = df.mapInPandas(fold, partial_schema)
+    partials = df.mapInPandas(lambda batches: fold_states(batches, acc, keys), partial_schema)
     return partials.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(combine, out_schema)

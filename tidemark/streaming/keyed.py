@@ -1,20 +1,20 @@
-"""Keyed state and event-time timers with ``transformWithStateInPandas``.
+"""User logic per key on a stream, with durable state and event-time timers.
 
-The processor keeps, per item, a map from window end to the views counted so
-far, and registers one event-time timer per open window.  When the watermark
-passes a window's end the timer fires, the pane's count is emitted once and
-its state entry is removed, so state holds only open windows.  Spark stores
-the state in RocksDB under the query checkpoint; a restart resumes from it.
+``keyed_process`` runs two functions given by the user: one for the new rows of a key, one
+for a timer that event time has passed.  Spark keeps the state of every key in RocksDB under
+the query's checkpoint (``transformWithStateInPandas``), and a restart resumes from there.
 
-An item's rows are dealt over ``PARTS`` keys, so that a hot item does not sit in
-one task; readers add up the parts.  Windows still open when the input ends are
-read from the state.
+Rows are never dropped for lateness; what a late row means is up to the user's logic.  To that
+end event time travels apart from the rows, in one extra row per task.
 """
 
 from __future__ import annotations
 
+import json
 import sys
-from typing import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -27,104 +27,190 @@ from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, Stateful
 from tidemark.functions.behavior import is_view
 from tidemark.functions.time import HOUR_S, in_valid_range, window_end_ms
 from tidemark.session import new_work_dir, ship_package, start_with_state_partitions
+from tidemark.streaming.runner import ordered_stream, wait_for
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CLOCK = "_clock"
 
-PANES = T.StructType([T.StructField("item_id", T.LongType()),
-                      T.StructField("window_end", T.LongType()),
-                      T.StructField("view_count", T.LongType())])
 
+class Timers:
+    """The timers of one key; times are epoch milliseconds of event time."""
 
-PARTS = 8
+    def __init__(self, handle: StatefulProcessorHandle, values: TimerValues):
+        self._handle = handle
+        self.now = values.getCurrentWatermarkInMs()
+
+    def set(self, time_ms: int) -> None:
+        """Call ``on_timer`` once event time has passed ``time_ms``; at once if it has."""
+        self._handle.registerTimer(time_ms)
+
+    def delete(self, time_ms: int) -> None:
+        self._handle.deleteTimer(time_ms)
 
 
-class PaneCounter(StatefulProcessor):
-    """Per-key view counts per window, emitted by an event-time timer at window end."""
+@dataclass(frozen=True)
+class KeyedLogic:
+    """What to do for a key.
+
+    ``on_rows(key, rows, state, timers)`` gets the new rows of a key, and
+    ``on_timer(key, time_ms, state, timers)`` a timer that is due.  Both return the new state
+    and a frame of results, or None for no results.  ``key`` is a tuple.  A state is any value
+    that JSON can hold; it is None at first, and returning None clears it.
+    ``results`` is the schema of the results.  With ``order`` rows come sorted by that column.
+    """
+
+    on_rows: Callable[[tuple, pd.DataFrame, Any, Timers], tuple[Any, pd.DataFrame | None]]
+    on_timer: Callable[[tuple, int, Any, Timers], tuple[Any, pd.DataFrame | None]]
+    results: str
+    order: str | None = None
+
+
+class _Processor(StatefulProcessor):
+    def __init__(self, logic: KeyedLogic, columns: list[str]):
+        self.logic = logic
+        self.columns = columns
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.counts = handle.getMapState(
-            "counts", T.StructType([T.StructField("window_end", T.LongType())]),
-            T.StructType([T.StructField("n", T.LongType())]))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
-                        timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        per_window: dict[int, int] = {}
-        for pdf in rows:
-            for we, n in pdf.groupby("window_end").size().items():
-                per_window[int(we)] = per_window.get(int(we), 0) + int(n)
-        for we, n in per_window.items():
-            k = (we,)
-            if self.counts.containsKey(k):
-                n += self.counts.getValue(k)[0]
-            else:
-                self.handle.registerTimer(we)
-            self.counts.updateValue(k, (n,))
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        we = expiredTimerInfo.getExpiryTimeInMs()
-        k = (we,)
-        if not self.counts.containsKey(k):
+        self.held = handle.getValueState("state", T.StructType([T.StructField("json", T.StringType())]))
+
+    def _step(self, function: Callable, key: tuple, what: Any, values: TimerValues) -> Iterator[pd.DataFrame]:
+        before = self.held.get()[0] if self.held.exists() else None
+        state, results = function(key, what, None if before is None else json.loads(before), Timers(self.handle, values))
+        if state is not None:
+            self.held.update((json.dumps(state),))
+        elif before is not None:
+            self.held.clear()
+        return iter([] if results is None or not len(results) else [results])
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(rows), ignore_index=True)
+        frame.columns = self.columns  # Spark renames those that begin with an underscore
+        frame = frame[frame[CLOCK].isna()].drop(columns=CLOCK)
+        if not len(frame):
             return iter([])
-        n = self.counts.getValue(k)[0]
-        self.counts.removeKey(k)
-        return iter([pd.DataFrame({"item_id": [key[0]], "window_end": [we], "view_count": [n]})])
+        if self.logic.order:
+            frame = frame.sort_values(self.logic.order, ignore_index=True)
+        return self._step(self.logic.on_rows, key, frame, timerValues)
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        return self._step(self.logic.on_timer, key, expiredTimerInfo.getExpiryTimeInMs(), timerValues)
 
     def close(self) -> None:
         pass
 
 
-def pane_counts_with_timers(views: DataFrame, delay: str = "1 millisecond") -> DataFrame:
-    """Stream of (item_id, window_end, view_count), one row per closed pane and part.
+def with_clock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows without their event time, and after them a copy of the last one with the greatest.
 
-    ``views`` is a streaming frame of (item_id, part, timestamp) view rows.
+    Event time is the column ``_clock``, in milliseconds.  The processor leaves the copy out.
     """
-    timed = views.select("item_id", "part", window_end_ms("timestamp", HOUR_S).alias("window_end"),
-                         F.timestamp_seconds("timestamp").alias("event_time"))
-    return (timed.withWatermark("event_time", delay)
-            .groupBy("item_id", "part")
-            .transformWithStateInPandas(statefulProcessor=PaneCounter(), outputStructType=PANES,
-                                        outputMode="Append", timeMode="EventTime"))
+    newest, last = [], None
+    for rows in batches:
+        newest.extend(rows[CLOCK].dropna().nlargest(1))
+        last = rows.tail(1) if len(rows) else last
+        yield rows.assign(**{CLOCK: None})
+    if newest:
+        yield last.assign(**{CLOCK: int(max(newest))})
 
 
-def run_pane_counter(spark: SparkSession, source: DataFrame, work_dir: str,
-                     state_partitions: int | None = None) -> DataFrame:
-    """Run the keyed processor over everything available; return all panes.
+def keyed_process(rows: DataFrame, logic: KeyedLogic, *, keys: Sequence[str], time: str, delay: str = "0 seconds") -> DataFrame:
+    """Run the user's ``logic`` per key over a stream; returns the stream of its results.
 
-    The state is split into ``state_partitions`` parts (default: the
-    cluster's default parallelism).  The number is fixed in the checkpoint
-    when the query first starts; the session setting is restored after.
+    ``time`` is a timestamp column; event time trails its greatest value by ``delay``.
+    All new rows of a key come in one call, so pre-aggregate where one key may have very many.
     """
-    ship_package(spark)
-    # The processor is also unpickled by a Python process beside the Spark
-    # driver that does not see added files; send its class by value.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    views = source.where(in_valid_range("timestamp") & is_view()).select(
-        "item_id", F.pmod("seq", F.lit(PARTS)).alias("part"), "timestamp")
-    out = f"{work_dir}/panes"
-    writer = (pane_counts_with_timers(views).writeStream.format("parquet")
-              .option("path", out).option("checkpointLocation", f"{work_dir}/checkpoint")
-              .trigger(availableNow=True))
+    ship_package(rows.sparkSession)
+    timed = rows.withColumn(CLOCK, F.unix_millis(time)).drop(time)
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in timed.schema.fields])
+    return process_timed(timed.mapInPandas(with_clock, schema), logic, keys=keys, delay=delay)
+
+
+def send_by_value(*objects: Any) -> None:
+    """Pickle the modules of these functions and classes by value.
+
+    The logic is also unpickled by a Python process beside the Spark driver, which does not see
+    files added to the session.
+    """
+    for module in {x.__module__ for x in objects} - {"__main__"}:
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
+def process_timed(rows: DataFrame, logic: KeyedLogic, *, keys: Sequence[str], delay: str) -> DataFrame:
+    """``keyed_process`` for rows that already carry their event time apart (``with_clock``)."""
+    send_by_value(KeyedLogic, logic.on_rows, logic.on_timer)
+    return rows.withColumn(CLOCK, F.timestamp_millis(CLOCK)).withWatermark(CLOCK, delay).groupBy(*keys).transformWithStateInPandas(
+        statefulProcessor=_Processor(logic, rows.columns), outputStructType=T.StructType.fromDDL(logic.results), outputMode="Append", timeMode="EventTime")
+
+
+def run_keyed(results: DataFrame, work_dir: str, max_batches: int | None = None, state_partitions: int | None = None) -> DataFrame:
+    """Process everything available now (or ``max_batches`` batches); returns all results so far.
+
+    Results are appended to a table below ``work_dir``, exactly once, also after a restart.
+    The state is split into ``state_partitions`` parts (default: the cluster's parallelism),
+    a number that is fixed when the query first starts.
+    """
+    spark = results.sparkSession
+    writer = results.writeStream.format("parquet").option("path", f"{work_dir}/results").option(
+        "checkpointLocation", f"{work_dir}/checkpoint")
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
     spark.conf.set(provider, ROCKSDB)
     try:
-        query = start_with_state_partitions(spark, writer.start, state_partitions)
-        query.awaitTermination()
+        wait_for(writer, max_batches, lambda w: start_with_state_partitions(spark, w.start, state_partitions))
     finally:
         spark.conf.set(provider, before)
-    still_open = spark.read.format("statestore").option("stateVarName", "counts").load(
-        f"{work_dir}/checkpoint").select(F.col("key.item_id"), F.col("user_map_key.window_end"),
-                                         F.col("user_map_value.n").alias("view_count"))
-    return spark.read.schema(PANES).parquet(out).unionByName(still_open).groupBy("item_id", "window_end").agg(
-        F.sum("view_count").alias("view_count"))
+    return spark.read.schema(results.schema).parquet(f"{work_dir}/results")
+
+
+def held_states(spark: SparkSession, work_dir: str) -> DataFrame:
+    """(key, state): what the logic holds for every key now, as JSON text."""
+    return spark.read.format("statestore").option("stateVarName", "state").load(f"{work_dir}/checkpoint").select(
+        "key", F.col("value.json").alias("state"))
+
+
+# ------------------------------------------------------- views per item and hour
+
+PARTS = 8
 
 
-def keyed_state_timers(spark: SparkSession, tables_dir: str,
-                       work_dir: str | None = None) -> DataFrame:
-    """Hourly item views counted in keyed state and emitted by event-time timers."""
-    from tidemark.streaming.runner import ordered_stream
+def _count_views(key: tuple, rows: pd.DataFrame, state: dict | None, timers: Timers) -> tuple[dict, None]:
+    """Add the rows to their windows' counts; a new window gets a timer at its end."""
+    counts = dict(state or {})
+    for end, n in rows.groupby("window_end").size().items():
+        if str(end) not in counts:
+            timers.set(int(end))
+        counts[str(end)] = counts.get(str(end), 0) + int(n)
+    return counts, None
+
+
+def _report_window(key: tuple, end: int, state: dict, timers: Timers) -> tuple[dict | None, pd.DataFrame]:
+    """Report the window that has ended and forget it."""
+    n = state.pop(str(end))
+    return state or None, pd.DataFrame({"item_id": [key[0]], "window_end": [end], "view_count": [n]})
+
+
+VIEW_COUNTS = KeyedLogic(_count_views, _report_window, "item_id long, window_end long, view_count long")
+
+
+def hourly_views(stream: DataFrame, work_dir: str, max_batches: int | None = None) -> DataFrame:
+    """Views per item and hour, each window reported by a timer at its end.
+
+    An item's rows are dealt over ``PARTS`` keys, so that a hot item does not sit in one task,
+    and their counts are added up here, as are those of late views, which are reported by
+    themselves.  Windows that are still open are read from the state.
+    """
+    views = stream.where(in_valid_range("timestamp") & is_view()).select(
+        "item_id", F.pmod("seq", F.lit(PARTS)).alias("part"), window_end_ms("timestamp", HOUR_S).alias("window_end"),
+        F.timestamp_seconds("timestamp").alias("time"))
+    ended = run_keyed(keyed_process(views, VIEW_COUNTS, keys=["item_id", "part"], time="time"), work_dir, max_batches)
+    held = held_states(stream.sparkSession, work_dir).select(
+        F.col("key.item_id"), F.explode(F.from_json("state", "map<string, long>")).alias("window_end", "view_count"))
+    return ended.unionByName(held.withColumn("window_end", F.col("window_end").cast("long"))).groupBy(
+        "item_id", "window_end").agg(F.sum("view_count").alias("view_count"))
+
+
+def keyed_state_timers(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Hourly item views counted in keyed state and reported by event-time timers."""
     work = work_dir or new_work_dir(spark, "keyed_state_timers")
-    return run_pane_counter(spark, ordered_stream(spark, tables_dir, "user_behavior"), work)
+    return hourly_views(ordered_stream(spark, tables_dir, "user_behavior"), work)

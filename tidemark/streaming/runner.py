@@ -15,11 +15,12 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.operators import scan
 from tidemark.operators import watermark as wmk
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming.state import SCALAR, BatchStore
+from tidemark.streaming.state import SCALAR, BatchStore, newest_snapshot, path_exists
 
 # ------------------------------------------------------------------ plumbing
 
@@ -41,11 +42,16 @@ def ordered_stream(spark: SparkSession, source_dir: str, table: str,
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
                   checkpoint: str, max_batches: int | None = None) -> None:
     """Process everything available now (or at most ``max_batches`` batches), then stop."""
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    wait_for(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), max_batches)
+
+
+def wait_for(writer: DataStreamWriter, max_batches: int | None = None,
+             start: Callable[[DataStreamWriter], StreamingQuery] = DataStreamWriter.start) -> None:
+    """Run a stream over everything available now (or at most ``max_batches`` batches), then stop it."""
     if max_batches is None:
-        writer.trigger(availableNow=True).start().awaitTermination()
+        start(writer.trigger(availableNow=True)).awaitTermination()
         return
-    query = writer.trigger(processingTime="0 seconds").start()
+    query = start(writer.trigger(processingTime="0 seconds"))
     try:
         while True:
             progress = query.recentProgress
@@ -95,6 +101,36 @@ class BatchJob:
         """Process what is available now (or ``max_batches`` batches) and stop."""
         run_available(stream, self.process, self.checkpoint, max_batches)
 
+    def run_table(self, tables_dir: str, table: str) -> None:
+        """Process a stored table in ascending ``seq``, whatever the order of its part files.
+
+        Up to ``FILES_PER_BATCH`` parts make one batch, within which jobs sort by ``seq``.  A table
+        of more parts is first copied, one range of ``seq`` at a time, and each range is one batch.
+        A later run goes on after the last range.
+        """
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(f"{tables_dir.rstrip('/')}/{table}*.parquet")
+        copy = f"{self.work_dir}/source"
+        done = newest_snapshot(self.spark, copy, table)
+        batches = -(-len(rows.inputFiles()) // FILES_PER_BATCH)
+        if done is None and (batches <= 1 or path_exists(self.spark, self.checkpoint)):
+            self.run(ordered_stream(self.spark, tables_dir, table))
+            return
+        if done is not None:
+            rows = rows.where(F.col("seq") > done)
+            # A range that was copied but not processed comes first.
+            self.run(self._copied(copy, table))
+        low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+        if low is None:
+            return
+        width = -(-(high - low + 1) // batches)
+        for start in range(low, high + 1, width):
+            part = rows.where(F.col("seq").between(start, min(start + width - 1, high)))
+            part.write.mode("overwrite").parquet(f"{copy}/{table}={min(start + width - 1, high)}")
+            self.run(self._copied(copy, table))
+
+    def _copied(self, copy: str, table: str) -> DataFrame:
+        return self.spark.readStream.schema(SCHEMAS[table]).parquet(f"{copy}/{table}=*")
+
     def start(self, stream: DataFrame, every: str = "1 minute"):
         """Run continuously, one micro-batch per ``every``; returns the query."""
         return (stream.writeStream.foreachBatch(self.process)

@@ -17,7 +17,7 @@ from tidemark.operators import scan
 from tidemark.plans.firing import FEED_EVERY, PURGE_EVERY, feed_record
 from tidemark.plans.words import token_rows
 from tidemark.session import new_work_dir
-from tidemark.streaming.runner import BatchJob, ordered_stream
+from tidemark.streaming.runner import BatchJob
 from tidemark.streaming.state import SCALAR, RunningTotals, scalar_state
 
 
@@ -45,7 +45,7 @@ def rolling_sum_stream(spark: SparkSession, tables_dir: str,
                        work_dir: str | None = None) -> DataFrame:
     """Running per-key sums on the pairs read as a stream, one row per pair."""
     job = RollingSumStream(spark, work_dir or new_work_dir(spark, "rolling_sum_stream"))
-    job.run(ordered_stream(spark, tables_dir, "pairs"))
+    job.run_table(tables_dir, "pairs")
     return job.rows()
 
 
@@ -67,7 +67,7 @@ def rolling_reduce_stream(spark: SparkSession, tables_dir: str,
                           work_dir: str | None = None) -> DataFrame:
     """The running fold of both fields on the pairs read as a stream, one row per pair."""
     job = RollingReduceStream(spark, work_dir or new_work_dir(spark, "rolling_reduce_stream"))
-    job.run(ordered_stream(spark, tables_dir, "pairs"))
+    job.run_table(tables_dir, "pairs")
     return job.rows()
 
 
@@ -91,7 +91,7 @@ def rolling_min_by_stream(spark: SparkSession, tables_dir: str,
                           work_dir: str | None = None) -> DataFrame:
     """For every pair read as a stream, the row of its key with the least value so far."""
     job = RollingMinByStream(spark, work_dir or new_work_dir(spark, "rolling_min_by_stream"))
-    job.run(ordered_stream(spark, tables_dir, "pairs"))
+    job.run_table(tables_dir, "pairs")
     return job.rows()
 
 
@@ -136,7 +136,7 @@ def short_word_running_count_stream(spark: SparkSession, tables_dir: str,
                                     work_dir: str | None = None) -> DataFrame:
     """Running counts of short words on the text stream, one row per occurrence."""
     job = ShortWordStream(spark, work_dir or new_work_dir(spark, "short_word_running_count_stream"))
-    job.run(ordered_stream(spark, tables_dir, "text_lines"))
+    job.run_table(tables_dir, "text_lines")
     return job.rows()
 
 
@@ -193,7 +193,7 @@ def hot_items_feed_stream(spark: SparkSession, tables_dir: str,
                           work_dir: str | None = None) -> DataFrame:
     """Every sixth view of the stream: the item's running 12-hour count as a record."""
     job = FeedStream(spark, work_dir or new_work_dir(spark, "hot_items_feed_stream"))
-    job.run(ordered_stream(spark, tables_dir, "user_behavior"))
+    job.run_table(tables_dir, "user_behavior")
     return job.records()
 
 
@@ -202,5 +202,5 @@ def hot_items_feed_purge_stream(spark: SparkSession, tables_dir: str,
     """Every 32nd view of the stream: the pane's views since its last report, then cleared."""
     job = FeedStream(spark, work_dir or new_work_dir(spark, "hot_items_feed_purge_stream"),
                      every=PURGE_EVERY, purge=True)
-    job.run(ordered_stream(spark, tables_dir, "user_behavior"))
+    job.run_table(tables_dir, "user_behavior")
     return job.records()

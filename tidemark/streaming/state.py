@@ -53,6 +53,11 @@ def newest_snapshot(spark: SparkSession, folder: str, key: str) -> int | None:
     return max((int(n) for n in numbers if n.isdigit()), default=None)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 class BatchStore:
     """Per-batch outputs and state snapshots below ``root``."""
 

@@ -164,7 +164,7 @@ def word_count_windowed_stream(spark: SparkSession, tables_dir: str,
                                work_dir: str | None = None) -> DataFrame:
     """The windowed word count on the text stream, early results every four seconds."""
     job = WindowedWordCountStream(spark, work_dir or new_work_dir(spark, "word_count_windowed"))
-    job.run(ordered_stream(spark, tables_dir, "text_lines"))
+    job.run_table(tables_dir, "text_lines")
     job.flush()
     return job.firings()
 

@@ -24,8 +24,7 @@ from tidemark.plans.late_data import (ASCENDING_DELAY_MS, BOUNDED_DELAY_MS, DEDU
                                       SESSION_LATENESS_S)
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming.runner import (BatchJob, batch_stats, carried_max, greatest_known,
-                                       ordered_stream, with_prev_max_carried)
+from tidemark.streaming.runner import (BatchJob, batch_stats, carried_max, greatest_known, with_prev_max_carried)
 from tidemark.streaming.state import FINAL_BATCH, scalar_state
 
 SESSION_GAP_S = 1_800
@@ -106,7 +105,7 @@ def hot_items_hourly_stream(spark: SparkSession, tables_dir: str,
                             work_dir: str | None = None) -> DataFrame:
     """Hourly item views on the clickstream read as a stream, ascending watermark."""
     job = HourlyViewsStream(spark, work_dir or new_work_dir(spark, "hot_items_hourly_stream"))
-    job.run(ordered_stream(spark, tables_dir, "user_behavior"))
+    job.run_table(tables_dir, "user_behavior")
     job.flush()
     return job.panes()
 
@@ -115,7 +114,7 @@ def hot_items_top3_stream(spark: SparkSession, tables_dir: str,
                           work_dir: str | None = None) -> DataFrame:
     """Top three items per hour on the stream, each window ranked once when it closes."""
     job = HourlyViewsStream(spark, work_dir or new_work_dir(spark, "hot_items_top3_stream"), rank=True)
-    job.run(ordered_stream(spark, tables_dir, "user_behavior"))
+    job.run_table(tables_dir, "user_behavior")
     job.flush()
     return job.top3()
 
@@ -209,7 +208,7 @@ def behavior_stream_dedup(spark: SparkSession, tables_dir: str,
                           work_dir: str | None = None) -> DataFrame:
     """Replayed events dropped from the clickstream stream, one-hour lateness bound."""
     job = DedupStream(spark, work_dir or new_work_dir(spark, "behavior_stream_dedup"))
-    job.run(ordered_stream(spark, tables_dir, "user_behavior"))
+    job.run_table(tables_dir, "user_behavior")
     return job.kept()
 
 
@@ -293,7 +292,7 @@ def user_sessions_stream(spark: SparkSession, tables_dir: str,
                          work_dir: str | None = None) -> DataFrame:
     """User sessions on the clickstream stream with a ten-minute lateness bound."""
     job = SessionStream(spark, work_dir or new_work_dir(spark, "user_sessions_stream"))
-    job.run(ordered_stream(spark, tables_dir, "user_behavior"))
+    job.run_table(tables_dir, "user_behavior")
     job.flush()
     return job.sessions()
 
@@ -303,6 +302,6 @@ def hot_items_bounded_watermark_stream(spark: SparkSession, tables_dir: str,
     """Hourly item views on the stream with a watermark five minutes behind."""
     job = HourlyViewsStream(spark, work_dir or new_work_dir(spark, "hot_items_bounded_watermark"),
                          delay_ms=BOUNDED_DELAY_MS)
-    job.run(ordered_stream(spark, tables_dir, "user_behavior"))
+    job.run_table(tables_dir, "user_behavior")
     job.flush()
     return job.panes()
