@@ -146,10 +146,10 @@ USER_ITEM_STATE = T.StructType([T.StructField("user_id", T.LongType()),
                                 T.StructField("seq", T.LongType())])
 
 
-def user_item_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_item_state_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Latest known behaviour per user and item; late older events never overwrite."""
     rows = user_behavior(spark, tables_dir).where(is_known() & F.col("timestamp").isNotNull())
-    return upsert_table(spark, new_work_dir(spark, "user_item_state"),
+    return upsert_table(spark, table_dir or new_work_dir(spark, "user_item_state"),
                         rows.select(*USER_ITEM_STATE.fieldNames()), latest_state, USER_ITEM_STATE)
 
 
@@ -195,10 +195,10 @@ def profiles(increments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("active_days"))
 
 
-def user_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_profile_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Per-user activity totals after merging every day's increment."""
     rows = user_behavior(spark, tables_dir).where(valid_known())
-    return profiles(merge_days(daily_increments(rows), new_work_dir(spark, "user_days")))
+    return profiles(merge_days(daily_increments(rows), table_dir or new_work_dir(spark, "user_days")))
 
 
 USER_PROFILE_UPSERT_SQL = """
@@ -236,11 +236,11 @@ LATEST_PANES = T.StructType([T.StructField("item_id", T.LongType()),
                              T.StructField("last_seq", T.LongType())])
 
 
-def view_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def view_count_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """The latest pane count of each item and hour from re-emitted pane counts."""
     emissions = view_counts(spark, tables_dir).select("seq", "item_id", "window_end",
                                                       "view_count")
-    return upsert_table(spark, new_work_dir(spark, "view_counts"), emissions, latest_panes, LATEST_PANES)
+    return upsert_table(spark, table_dir or new_work_dir(spark, "view_counts"), emissions, latest_panes, LATEST_PANES)
 
 
 VIEW_COUNT_UPSERT_SQL = """
