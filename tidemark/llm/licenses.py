@@ -38,6 +38,30 @@ SENTENCES = {
     "this program is free software you can redistribute it and or modify it under the terms of the gnu "
     "general public license as published by the free software foundation either version 2 of the license "
     "or at your option any later version": "gpl-2-later",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+    "affero general public license as published by the free software foundation either version 3 of the "
+    "license or at your option any later version": "agpl-3-later",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu "
+    "lesser general public license as published by the free software foundation either version 2 1 of the "
+    "license or at your option any later version": "lgpl-2-later",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu "
+    "lesser general public license as published by the free software foundation either version 3 of the "
+    "license or at your option any later version": "lgpl-3-later",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+    "lesser general public license as published by the free software foundation either version 3 of the "
+    "license or at your option any later version": "lgpl-3-later",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2-header",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+    "hereby granted provided that the above copyright notice and this permission notice appear in all "
+    "copies": "isc-grant",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+    "hereby granted": "0bsd-grant",
+    "this is free and unencumbered software released into the public domain": "unlicense-domain",
+    "anyone is free to copy modify publish use compile sell or distribute this software either in source "
+    "code form or as a compiled binary for any purpose commercial or non commercial and by any "
+    "means": "unlicense-grant",
+    "to the extent possible under law the author s have dedicated all copyright and related and neighboring "
+    "rights to this software to the public domain worldwide": "cc0-dedication",
     "licensed under cc by nc 4 0": "cc-by-nc-4-notice",
     "licensed under cc by 4 0": "cc-by-4-notice",
     "licensed under cc by sa 4 0": "cc-by-sa-4-notice",
@@ -61,6 +85,14 @@ RULES = (
     ("GPL-3.0-only", ("gpl-3-notice",)),
     ("GPL-3.0-or-later", ("gpl-3-later",)),
     ("GPL-2.0-or-later", ("gpl-2-later",)),
+    ("AGPL-3.0-or-later", ("agpl-3-later",)),
+    ("LGPL-2.1-or-later", ("lgpl-2-later",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-later",)),
+    ("MPL-2.0", ("mpl-2-header",)),
+    ("ISC", ("isc-grant",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("Unlicense", ("unlicense-domain", "unlicense-grant")),
+    ("CC0-1.0", ("cc0-dedication",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4-notice",)),
     ("CC-BY-4.0", ("cc-by-4-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4-notice",)),
