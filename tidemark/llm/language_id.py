@@ -1,13 +1,14 @@
 """Language identification from character n-grams.
 
-A sparse multinomial logistic regression on TF-IDF weighted, hashed n-grams of the
-UTF-8 bytes.  It is trained with follow-the-regularised-leader steps under an
+A sparse multinomial logistic regression on TF-IDF weighted, hashed n-grams of two and
+three characters, without regard to case.  It is trained with follow-the-regularised-leader steps under an
 elastic-net penalty, which leaves most weights at exactly zero, and its probabilities
 are calibrated with one temperature.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,9 +28,16 @@ TRAINING_ROWS = 800
 SIZES = (2, 3)
 UNKNOWN = "und"
 
-_FOLD = np.arange(256, dtype=np.uint32)
-_FOLD[65:91] += 32  # A-Z in lower case
-_FOLD[[*range(0, 65), *range(91, 97), *range(123, 128)]] = 32  # all that is no letter: a space
+
+
+def _folded(code: int) -> int:
+    """Letters in lower case, marks as they are, and a space for all else."""
+    char = chr(code)
+    lower = char.lower()
+    return ord(lower if len(lower) == 1 else char) if unicodedata.category(char)[0] in "LM" else 32
+
+
+_FOLD = np.array([_folded(code) for code in range(1 << 16)], np.uint32)
 
 
 @dataclass(frozen=True)
@@ -46,9 +54,24 @@ class LanguageModel:
         return powers / powers.sum(axis=1, keepdims=True)
 
 
-def gram_buckets(data: np.ndarray) -> list[np.ndarray]:
-    """The bucket of the n-gram that starts at each byte, for each n of ``SIZES``."""
-    codes = _FOLD[data]
+def characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Folded code points of UTF-8 bytes, and the byte at which each character begins."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    codes = data[starts].astype(np.uint32)
+    wide = np.flatnonzero(codes >= 0xC0)
+    first, lead = starts[wide], codes[wide]
+    sizes = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    points = lead & (0x7F >> sizes).astype(np.uint32)
+    for step in (1, 2, 3):
+        more = sizes > step
+        follow = data[np.minimum(first[more] + step, len(data) - 1)]
+        points[more] = points[more] << np.uint32(6) | (follow & 0x3F)
+    codes[wide] = points
+    return np.where(codes < len(_FOLD), _FOLD[np.minimum(codes, len(_FOLD) - 1)], codes), starts
+
+
+def gram_buckets(codes: np.ndarray) -> list[np.ndarray]:
+    """The bucket of the n-gram that starts at each character, for each n of ``SIZES``."""
     found = []
     for size in SIZES:
         grams = np.full(max(len(codes) - size + 1, 0), size, np.uint32)
@@ -61,8 +84,10 @@ def gram_buckets(data: np.ndarray) -> list[np.ndarray]:
 
 def gram_counts(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     """The number of n-grams per bucket, for each text of a block."""
-    grams = gram_buckets(data)
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+    codes, starts = characters(data)
+    grams = gram_buckets(codes)
+    bounds = np.searchsorted(starts, offsets).tolist()
+    for start, end in zip(bounds[:-1], bounds[1:]):
         yield sum(np.bincount(part[start:max(end - size + 1, start)], minlength=BUCKETS)
                   for size, part in zip(SIZES, grams))
 
@@ -171,14 +196,15 @@ def predict(docs: DataFrame, model: LanguageModel | None, text: str = "text") ->
     when there was nothing to learn from.  Existing columns of these names are replaced.
     """
     ship_package(docs.sparkSession)
-    docs = docs.drop("lang_pred", "score", "has_letter")
-    lettered = docs.withColumn("has_letter", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+    docs = docs.drop("lang_pred", "score")
+    flag = "has_letter" + "_" * max(map(len, docs.columns))  # no column of the table has a name this long
+    lettered = docs.withColumn(flag, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
     table = None if model is None else (model.weights * model.idf[:, None]).astype(np.float32)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, scores = np.full(batch.num_rows, UNKNOWN, dtype=object), np.zeros(batch.num_rows)
-            known = batch.column("has_letter").to_numpy(zero_copy_only=False)
+            known = batch.column(flag).to_numpy(zero_copy_only=False)
             if model is not None:
                 for first, last, data, offsets in block_texts(batch.column(text)):
                     counts = [(x, x.sum()) for x in gram_counts(data, offsets)]
