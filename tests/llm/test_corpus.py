@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,11 +189,32 @@ def test_mix_stays_within_a_block_of_the_exact_weights(spark):
     assert sum(placed.values()) == slots
 
 
-def test_no_source_is_two_blocks_from_its_share():
+def test_no_source_is_a_block_from_its_share():
+    """At every slot of a cycle, for up to 60 sources, after which all are exactly at their shares."""
     draw = random.Random(4)
-    for size in range(1, 60):
-        weights = {str(i): draw.random() ** draw.choice([0, 1, 8]) + 1e-6 for i in range(size)}
-        assert max(map(mixing.farthest, mixing.slot_ways(weights).values())) < 2
+    for size in range(1, 61):
+        blocks = mixing.cycle_blocks({i: draw.choice([1, 7, 60, 997]) * draw.randint(1, 9) for i in range(size)})
+        total, slots = sum(blocks.values()), mixing.cycle_slots(blocks)
+        assert sorted(slot for own in slots.values() for slot in own) == list(range(total))
+        for name, own in slots.items():
+            for block, slot in enumerate(own.tolist()):  # just before and just after the block is placed
+                assert block * total - blocks[name] * slot > -total and (block + 1) * total - blocks[name] * (slot + 1) < total
+
+
+def test_weights_count_as_written():
+    assert mixing.cycle_blocks({0: 0.1, 1: 0.2, 2: 0.7}) == {0: 1, 1: 2, 2: 7}
+    rounded = mixing.cycle_blocks({0: 1e-9, 1: 3.14159265358979, 2: 1})
+    assert rounded[0] == 1 and abs(rounded[1] / rounded[2] - 3.14159265358979) < 1e-4
+
+
+@pytest.mark.parametrize("weights", [None, {"big": 3, "mid": 2}])
+def test_small_sources_share_a_place_in_the_mix(spark, monkeypatch, weights):
+    monkeypatch.setattr(mixing, "OWN_SOURCES", 2)
+    name = F.when(F.col("id") < 400, "big").when(F.col("id") < 700, "mid").when(
+        F.col("id") < 990, (F.col("id") % 40).cast("string"))
+    rows = spark.range(1000).select(F.col("id").alias("doc_id"), name.alias("source"))
+    mixed = mixing.mix_sources(rows, weights, block_rows=1).collect()
+    assert sorted(r.doc_id for r in mixed) == list(range(1000)) and len({r.slot for r in mixed}) == 1000
 
 
 def test_mixing_keeps_every_row(docs, nothing):
@@ -213,6 +235,25 @@ def test_language_of_held_out_texts(spark, sf001, docs, nothing):
     assert language_id.train(nothing) is None and language_id.predict(docs, None).count() == docs.count()
 
 
+def test_languages_of_one_script_are_told_apart(spark):
+    """Short made-up texts of common Russian and Ukrainian words, in capitals half of the time."""
+    words = {"ru": "и в не на что он как это по но из у за так же от был она ещё мы только себя когда уже для вот кто",
+             "uk": "і в не на що він як це по але із у за так же від був вона ще ми тільки себе коли вже для ось хто"}
+    draw = random.Random(8)
+    rows = [(i, " ".join(draw.choices(words[lang].split(), k=25)), lang) for i in range(200) for lang in words]
+    rows = [(i, text.upper() if i % 2 else text, lang) for i, text, lang in rows]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("has_letter", F.lit(7))
+    found = language_id.predict(table.where("doc_id >= 150"), language_id.train(table.where("doc_id < 150"))).collect()
+    assert len(found) == 100 and sum(r.lang == r.lang_pred for r in found) >= 97 and {r.has_letter for r in found} == {7}
+
+
+def test_characters_of_every_length():
+    text = "aZ é Я ж न 語 \U0001f600 𞤀"
+    codes, starts = language_id.characters(np.frombuffer(text.encode(), np.uint8))
+    assert codes.tolist() == [ord(c.lower() if ord(c) < 1 << 16 else c) for c in text]
+    assert starts.tolist() == [len(text[:i].encode()) for i in range(len(text))]
+
+
 def test_quality_of_held_out_texts(spark, sf001, docs, nothing):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     found = quality_model.document_quality(spark, sf001).join(labels, "doc_id").where("held_out")
@@ -303,7 +344,48 @@ SOFTWARE.
 you may not use this file except in compliance with the License.
 You may obtain a copy of the License at
 """
-    texts = {"MIT": mit, "GPL-3.0-or-later": gpl3, "GPL-2.0-or-later": gpl2, "Apache-2.0": apache}
+    agpl = gpl3.replace("GNU General", "GNU Affero General")
+    lgpl3 = gpl3.replace("program", "library").replace("GNU General", "GNU Lesser General")
+    lgpl2 = lgpl3.replace("software:", "software;").replace("Foundation,", "Foundation;").replace("version 3", "version 2.1")
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+"""
+    bsd2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    bsd3 = bsd2 + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    unlicense = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software, either in source code form or as a compiled
+binary, for any purpose, commercial or non-commercial, and by any
+means.
+"""
+    cc0 = """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain
+worldwide. This software is distributed without any warranty.
+"""
+    texts = {"MIT": mit, "AGPL-3.0-or-later": agpl, "LGPL-3.0-or-later": lgpl3, "LGPL-2.1-or-later": lgpl2, "MPL-2.0": mpl,
+             "ISC": isc, "BSD-2-Clause": bsd2, "BSD-3-Clause": bsd3, "Unlicense": unlicense, "CC0-1.0": cc0, "GPL-3.0-or-later": gpl3, "GPL-2.0-or-later": gpl2, "Apache-2.0": apache,
+             "0BSD": isc.replace(", provided that the above\ncopyright notice and this permission notice appear in all copies", "")}
     rows = [(name, before + text.replace("\n", "\n" + before)) for name, text in texts.items() for before in ("", " * ", "# ", "// ")]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "name string, text string")).collect()
     assert [(r.name, r.licenses) for r in found] == [(name, [name]) for name, _ in rows]

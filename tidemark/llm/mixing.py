@@ -1,64 +1,71 @@
 """Mixing sources to target weights by proportionate fair scheduling.
 
 Each source delivers its documents in blocks, and every slot of the mix takes one block.
-The sources form a binary tree.  Each node deals its slots to its two halves so that each
-half is always within half a block of its part, by the exact weights.  The slot of a block
-then follows from its place within its source by a few whole-number steps, at any length
-of the mix, and no source is ever two blocks away from its share of a prefix.
+A block is released, and must be placed, within the slots that its source's weight sets
+for it.  Giving each slot to the released block with the earliest deadline meets all of
+them, so no source is ever a whole block away from its share of a prefix.  Weights are
+whole numbers of blocks in a cycle; after a cycle every source has exactly its share, and
+the same slots come again.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from fractions import Fraction
+from math import gcd, isqrt, lcm
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 16
-# Weights are whole numbers that add up to about this.
-WEIGHT_UNITS = 1 << 32
+# Slots of a cycle, about, at most.  Weights that need a longer one are rounded to whole blocks of this.
+CYCLE_SLOTS = 1 << 20
+# Sources with a weight of their own; all smaller ones are mixed as one source.
+OWN_SOURCES = 10_000
 # Documents of a source that are numbered in one group, about.
 GROUP_ROWS = 20_000
 
-# The way from a source up to the whole mix: (weight of both halves, of the own half, 1 for the first half).
-Way = list[tuple[int, int, int]]
 
+def cycle_blocks(weights: Mapping[int, float]) -> dict[int, int]:
+    """Blocks of each source in a cycle, in the proportions of the weights as they are written."""
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items()}
+    unit = lcm(*(weight.denominator for weight in exact.values()))
+    blocks = {name: int(weight * unit) for name, weight in exact.items()}
+    shared = gcd(*blocks.values())
+    total = sum(blocks.values())
+    if total // shared > CYCLE_SLOTS:
+        return {name: max(1, round(Fraction(count * CYCLE_SLOTS, total))) for name, count in blocks.items()}
+    return {name: count // shared for name, count in blocks.items()}
 
-def slot_ways(weights: Mapping[str, float]) -> dict[str, Way]:
-    """The way of each source through the tree that keeps the sources closest to their shares."""
-    total = sum(weights.values())
-    units = {name: max(1, round(WEIGHT_UNITS * weight / total)) for name, weight in sorted(weights.items())}
-    # Joining the two lightest nodes keeps every source within 1.7 blocks; joining those with
-    # most room left before one block often does better.
-    trees = [_tree(units, lambda weight, room: weight), _tree(units, lambda weight, room: -room)]
-    return min(trees, key=lambda ways: max(map(farthest, ways.values())))
 
+def cycle_slots(blocks: Mapping[int, int]) -> dict[int, np.ndarray]:
+    """The slot of every block of a cycle, by source, earliest deadline first.
 
-def farthest(way: Way) -> float:
-    """Blocks that a source can be away from its share, at most."""
-    return sum(way[0][1] / own for _, own, _ in way) / 2 if way else 0.0
-
-
-def _tree(units: Mapping[str, int], order: Callable[[int, float], float]) -> dict[str, Way]:
-    ways: dict[str, Way] = {name: [] for name in units}
-    nodes = [(order(weight, 1 / weight), i, weight, 1 / weight, [name]) for i, (name, weight) in enumerate(units.items())]
-    heapq.heapify(nodes)
-    while len(nodes) > 1:
-        (_, number, one, room, names), (_, _, two, other_room, others) = heapq.heappop(nodes), heapq.heappop(nodes)
-        both = one + two
-        for name in names:
-            ways[name].append((both, one, 1))
-        for name in others:
-            ways[name].append((both, two, 0))
-        room = min(room, other_room) - 1 / both
-        heapq.heappush(nodes, (order(both, room), number, both, room, names + others))
-    return ways
-
-
-def tempered_weights(sizes: Mapping[str, int], power: float = 0.5) -> dict[str, float]:
-    """Weights between equal shares (power 0) and shares by size (power 1)."""
-    return {name: size ** power for name, size in sizes.items()}
+    With ``n`` of ``total`` blocks, block ``j`` is released at ``floor(j * total / n)`` and
+    due by ``ceil((j + 1) * total / n)``.
+    """
+    total = sum(blocks.values())
+    slots = {name: np.zeros(count, np.int64) for name, count in blocks.items()}
+    waiting = [(0, name, 0) for name in blocks]
+    heapq.heapify(waiting)
+    released: list[tuple[int, int, int]] = []
+    for slot in range(total):
+        while waiting and waiting[0][0] <= slot:
+            _, name, block = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(block + 1) * total // blocks[name]), name, block))
+        _, name, block = heapq.heappop(released)
+        slots[name][block] = slot
+        if block + 1 < blocks[name]:
+            heapq.heappush(waiting, ((block + 1) * total // blocks[name], name, block + 1))
+    return slots
+
+
+def tempered_weight(size: int) -> int:
+    """A weight between equal shares and shares by size: the whole square root of the size."""
+    return isqrt(size)
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, source: str = "source",
@@ -69,37 +76,60 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, sou
     by them; existing columns of these names are replaced.  Each row appears exactly
     once.  When a source runs out, its slots stay empty and the others keep their
     proportions.  Without ``weights``, sources weigh as the square root of their size; a
-    source that is missing from ``weights`` gets the smallest weight given.  Rows without
-    a source form a source of their own.  Within a source, documents keep the order of
-    ``key``'s hash, so neighbours in the table are spread.
+    source that is missing from ``weights`` gets the smallest weight given.  Weights are
+    above zero.  Rows without a source form a source of their own.  Beyond the
+    ``OWN_SOURCES`` largest, all other sources are mixed as one that has their joint weight.
+    Within a source, documents keep the order of ``key``'s hash, so neighbours in the table
+    are spread.
     """
     spark = docs.sparkSession
     docs = docs.drop("slot", "place")
+    if weights and min(weights.values()) <= 0:
+        raise ValueError("weights must be above zero")
     origin = F.coalesce(F.col(source).cast("string"), F.lit(""))
-    counted = docs.select(origin.alias("_origin"), F.xxhash64(key).alias("_hash"))
-    sizes = {row["_origin"]: row["count"] for row in counted.groupBy("_origin").count().collect()}
-    if not sizes:
+    sizes = docs.groupBy(origin.alias("_origin")).count()
+    largest = sizes.orderBy(F.desc("count"), "_origin").limit(OWN_SOURCES).collect()
+    if not largest:
         return docs.withColumn("slot", F.lit(0).cast("long")).withColumn("place", F.lit(0).cast("long"))
-    given = dict(weights) if weights else tempered_weights(sizes)
-    ways = slot_ways({name: given.get(name, min(given.values())) for name in sizes})
-
-    groups = max(64, -(-sum(sizes.values()) // GROUP_ROWS))
+    least = min(weights.values()) if weights else None
+    shares = {lane: weights.get(row["_origin"], least) if weights else tempered_weight(row["count"])
+              for lane, row in enumerate(largest)}
+    lanes = F.broadcast(spark.createDataFrame(
+        [(row["_origin"], lane) for lane, row in enumerate(largest)], "_origin string, _lane int"))
+    rows = sum(row["count"] for row in largest)
+    if len(largest) == OWN_SOURCES:
+        rest = sizes.join(lanes, "_origin", "left_anti").agg(
+            F.count("*").alias("sources"), F.sum("count").alias("rows"),
+            F.sum(F.floor(F.sqrt("count"))).alias("weight")).first()
+        if rest["sources"]:
+            shares[OWN_SOURCES] = rest["sources"] * least if weights else rest["weight"]
+            rows += rest["rows"]
+    blocks = cycle_blocks(shares)
+    slots = cycle_slots(blocks)
+
+    groups = max(64, -(-rows // GROUP_ROWS))
     group = F.pmod(F.shiftright(F.xxhash64(key), 20), F.lit(groups))
-    grouped = docs.withColumn("_origin", origin).withColumn("_group", group)
+    grouped = (docs.withColumn("_origin", origin).join(lanes, "_origin", "left")
+               .withColumn("_lane", F.coalesce("_lane", F.lit(OWN_SOURCES))).withColumn("_group", group))
     # One row per source and group: how many documents of the source lie in earlier groups.
-    before = Window.partitionBy("_origin").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    starts = grouped.groupBy("_origin", "_group").count().select(
-        "_origin", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy("_origin", "_group").orderBy(F.xxhash64(key), key)
-    numbered = grouped.withColumn("_row", F.row_number().over(inside)).join(starts, ["_origin", "_group"])
-    placed = numbered.withColumn("place", F.col("_start") + F.col("_row") - 1)
-
-    table = spark.createDataFrame(list(ways.items()), "_origin string, _way array<struct<both:long,own:long,first:int>>")
-    # Block n of the first half gets the first slot by which its part is over n + 1/2; the other half gets the rest.
-    slot = F.expr("aggregate(_way, _block, (n, step) -> "
-                  "(cast(2 * n + 1 as decimal(20, 0)) * step.both - step.first) div (2 * step.own))")
-    slotted = placed.join(F.broadcast(table), "_origin").withColumn(
-        "_block", F.floor(F.col("place") / block_rows)).withColumn("slot", slot)
+    before = Window.partitionBy("_lane").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = grouped.groupBy("_lane", "_group").count().select(
+        "_lane", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_lane", "_group").orderBy(F.xxhash64(key), key)
+    numbered = grouped.withColumn("_row", F.row_number().over(inside)).join(starts, ["_lane", "_group"])
+    placed = numbered.withColumn("place", F.col("_start") + F.col("_row") - 1).withColumn(
+        "_block", F.floor(F.col("place") / block_rows))
+
+    # The slots of all sources one after the other, and where those of each source begin.
+    begins = np.cumsum([0, *blocks.values()])
+    cycle = int(begins[-1])
+    begin = spark.createDataFrame([(lane, int(first), count) for first, (lane, count) in zip(begins, blocks.items())],
+                                  "_lane int, _begin long, _blocks long")
+    table = spark.createDataFrame(pd.DataFrame({"_turn": np.arange(cycle), "_slot": np.concatenate(list(slots.values()))}))
+    slotted = (placed.join(F.broadcast(begin), "_lane")
+               .withColumn("_turn", F.col("_begin") + F.col("_block") % F.col("_blocks"))
+               .join(F.broadcast(table), "_turn")
+               .withColumn("slot", F.expr("_block div _blocks") * cycle + F.col("_slot")))
     return slotted.select(*docs.columns, "slot", "place").orderBy("slot", "place")
 
 
