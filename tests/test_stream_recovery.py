@@ -63,6 +63,18 @@ def test_late_tokens_are_counted(spark, tmp_path):
     _same(job.firings(), firing.word_count_windowed(spark, str(tmp_path / "all")))
 
 
+def test_only_the_hours_of_late_tokens_are_read_again(spark, tmp_path, monkeypatch):
+    start = dt.datetime(2026, 3, 2, 12, 0, 1, tzinfo=dt.timezone.utc)
+    job = text.WindowedWordCountStream(spark, str(tmp_path / "work"))
+    asked, read = [], job.log.read
+    monkeypatch.setattr(job.log, "read", lambda batch_id, hours: asked.append((batch_id, len(hours))) or read(batch_id, hours))
+    job.run(_batches(spark, tmp_path, "text_lines", [
+        [(i, start + dt.timedelta(hours=i), "a", "word")] for i in range(3)] + [[(3, start, "a", "word")]]))
+    job.flush()
+    assert asked == [(3, 1)]
+    assert job.firings().where("window_end = fire_time").agg({"count": "sum"}).first()[0] == 4
+
+
 def test_an_emptied_table_stays_empty(spark, tmp_path):
     schema = custom.LATEST_PANES
     row = spark.createDataFrame([(1, 2, 3, 4)], schema)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.text import tokens
-from tidemark.functions.time import utc_date_of
+from tidemark.functions.time import HOUR_S, utc_date_of
 from tidemark.operators import emission
 from tidemark.session import new_work_dir
 from tidemark.sources.streams import stamp_arrival
 from tidemark.streaming.runner import BatchJob, greatest_known, ordered_stream
-from tidemark.streaming.state import FINAL_BATCH, SCALAR, scalar_state
+from tidemark.streaming.state import FINAL_BATCH, SCALAR, EventLog, scalar_state
 
 # ------------------------------------------------------------- text ingest
 
@@ -92,9 +92,9 @@ class WindowedWordCountStream(BatchJob):
     firing at boundary ``T`` is emitted once the watermark - the greatest stamp
     seen minus ``lateness_ms`` - has passed ``T``.  State holds slot counts of
     windows not yet closed.  No token is dropped: the slot counts of every batch
-    are kept as an output, and a pane that gets a token behind the watermark fires
-    its past boundaries again from them.  Counts only grow, so readers take the
-    greatest count of each firing.
+    are logged by the hour of their window, and a pane that gets a token behind the
+    watermark fires its past boundaries again from the log of that hour.  Counts only
+    grow, so readers take the greatest count of each firing.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, window_ms: int = 60_000,
@@ -103,6 +103,7 @@ class WindowedWordCountStream(BatchJob):
         self.window_ms = window_ms
         self.interval_ms = interval_ms
         self.lateness_us = lateness_ms * 1000
+        self.log = EventLog(self.store, "slots", WORD_SLOTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         row = self.store.load_state("max_us", batch_id, SCALAR).first()
@@ -112,8 +113,9 @@ class WindowedWordCountStream(BatchJob):
             toks = stamped.select("t_us", F.explode(tokens("line")).alias("word"))
             new = emission.slot_counts(toks, keys=["word"], t_us="t_us",
                                        window_ms=self.window_ms, interval_ms=self.interval_ms)
+            new = new.withColumn("slot", F.floor(F.col("_we_us") / (HOUR_S * 1_000_000))).persist()
             slots = emission.merge_slot_counts(
-                self.store.load_state("slots", batch_id, WORD_SLOTS).unionByName(new),
+                self.store.load_state("slots", batch_id, WORD_SLOTS).unionByName(new.drop("slot")),
                 ["word"]).persist()
             new_max = greatest_known(carried, stamped.agg(F.max("t_us")).first()[0])
             before = None if carried is None else carried - self.lateness_us
@@ -126,21 +128,24 @@ class WindowedWordCountStream(BatchJob):
                                                        interval_ms=self.interval_ms,
                                                        after_us=before, until_us=until))
                 still_open = slots.where(F.col("_we_us") > F.lit(until))
-            self.store.emit(new, "slots", batch_id)
+            self.log.append(new, batch_id)
             if before is not None:
-                fires = fires.unionByName(self._fired_again(
-                    new.where(F.col("_slot_end_us") <= F.lit(before)), before))
+                late = new.where(F.col("_slot_end_us") <= F.lit(before))
+                hours = [row["slot"] for row in late.select("slot").distinct().collect()]
+                if hours:
+                    fires = fires.unionByName(self._fired_again(late, self.log.read(batch_id, hours), before))
             self.store.emit(fires, "firings", batch_id)
             self.store.save_state(still_open, "slots", batch_id)
             self.store.save_state(scalar_state(self.spark, new_max), "max_us", batch_id)
             slots.unpersist()
+            new.unpersist()
         finally:
             stamped.unpersist()
 
-    def _fired_again(self, late: DataFrame, until_us: int) -> DataFrame:
+    def _fired_again(self, late: DataFrame, logged: DataFrame, until_us: int) -> DataFrame:
         """All firings up to ``until_us`` of the panes that ``late`` slots belong to."""
         panes = late.select("word", "_we_us").distinct()
-        slots = self.store.read_out("slots", WORD_SLOTS).join(panes, ["word", "_we_us"], "left_semi")
+        slots = logged.join(panes, ["word", "_we_us"], "left_semi")
         return _with_json(emission.fire_slots(
             emission.merge_slot_counts(slots, ["word"]), keys=["word"],
             interval_ms=self.interval_ms, until_us=until_us))
