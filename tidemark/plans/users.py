@@ -178,10 +178,11 @@ def next_items_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten items that users most often view right after each item."""
     views = user_behavior(spark, tables_dir).where(in_valid_range("timestamp") & is_view())
     steps = next_views(views).groupBy("item_id", "next_item_id").agg(F.count(F.lit(1)).alias("steps"))
-    leaving = F.sum("steps").over(Window.partitionBy("item_id"))
-    ranked = top_n(steps.withColumn("share", F.col("steps") / leaving), 10, group=["item_id"],
-                   order=[F.col("steps").desc(), F.col("next_item_id").asc()])
-    return ranked.select("item_id", "rank", "next_item_id", "steps", "share")
+    # Summed up before the shuffle, so that a hot item's successors need not meet in one task.
+    leaving = steps.groupBy("item_id").agg(F.sum("steps").alias("leaving"))
+    ranked = top_n(steps, 10, group=["item_id"], order=[F.col("steps").desc(), F.col("next_item_id").asc()])
+    return ranked.join(leaving, "item_id").select(
+        "item_id", "rank", "next_item_id", "steps", (F.col("steps") / F.col("leaving")).alias("share"))
 
 
 NEXT_ITEMS_VIEWED_SQL = """
