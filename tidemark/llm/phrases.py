@@ -31,6 +31,8 @@ SHARDS = 8
 UNKNOWN = "und"
 # Phrases that a task holds before it counts them and hands them on.
 HELD_PHRASES = 1 << 22
+# Scores reach 1,000,000, so a language has a thousand steps of this size.
+SCORE_STEP = 1000
 
 IS_BREAK = np.zeros(256, dtype=bool)
 IS_BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -219,6 +221,12 @@ def collocations(docs: DataFrame, support: int = 30, longest: int = 4, top: int
     within = longer.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     free = scored.join(within, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (F.col("longer").cast("decimal(20,0)") * 100 < F.col("a").cast("decimal(20,0)") * covered))
+    free = staged(free.select("lang", "phrase", "a", "cut", F.expr(f"cut.score div {SCORE_STEP}").alias("step")), "scored")
+    # Only the steps of the score that hold the first ``top`` are ranked, as ranking takes one task a language.
+    higher = Window.partitionBy("lang").orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    lowest = free.groupBy("lang", "step").count().withColumn("before", F.coalesce(F.sum("count").over(higher), F.lit(0))).where(
+        F.col("before") < top).groupBy("lang").agg(F.min("step").alias("lowest"))
+    free = free.join(lowest, "lang").where("step >= lowest")
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     ranked = free.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.where(F.col("phrase").isNull()).select("lang", "n")
