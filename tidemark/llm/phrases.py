@@ -226,7 +226,7 @@ def collocations(docs: DataFrame, support: int = 30, longest: int = 4, top: int
     higher = Window.partitionBy("lang").orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
     lowest = free.groupBy("lang", "step").count().withColumn("before", F.coalesce(F.sum("count").over(higher), F.lit(0))).where(
         F.col("before") < top).groupBy("lang").agg(F.min("step").alias("lowest"))
-    free = free.join(lowest, "lang").where("step >= lowest")
+    free = free.join(F.broadcast(lowest), "lang").where("step >= lowest")  # one row a language
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     ranked = free.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.where(F.col("phrase").isNull()).select("lang", "n")
