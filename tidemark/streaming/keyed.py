@@ -26,10 +26,9 @@ from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, Stateful
 
 from tidemark.functions.behavior import is_view
 from tidemark.functions.time import HOUR_S, in_valid_range, window_end_ms
-from tidemark.session import new_work_dir, ship_package, start_with_state_partitions
-from tidemark.streaming.runner import ordered_stream, wait_for
+from tidemark.session import new_work_dir, ship_package
+from tidemark.streaming.runner import ordered_stream, run_stateful
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CLOCK = "_clock"
 
 
@@ -153,13 +152,7 @@ def run_keyed(results: DataFrame, work_dir: str, max_batches: int | None = None,
     spark = results.sparkSession
     writer = results.writeStream.format("parquet").option("path", f"{work_dir}/results").option(
         "checkpointLocation", f"{work_dir}/checkpoint")
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider)
-    spark.conf.set(provider, ROCKSDB)
-    try:
-        wait_for(writer, max_batches, lambda w: start_with_state_partitions(spark, w.start, state_partitions))
-    finally:
-        spark.conf.set(provider, before)
+    run_stateful(spark, writer, max_batches, state_partitions)
     return spark.read.schema(results.schema).parquet(f"{work_dir}/results")
 
 

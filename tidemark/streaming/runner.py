@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.operators import scan
 from tidemark.operators import watermark as wmk
+from tidemark.session import start_with_state_partitions
 from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming.state import SCALAR, BatchStore, newest_snapshot, path_exists
 
@@ -63,6 +64,25 @@ def wait_for(writer: DataStreamWriter, max_batches: int | None = None,
         query.stop()
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_stateful(spark: SparkSession, writer: DataStreamWriter, max_batches: int | None = None,
+                 state_partitions: int | None = None) -> None:
+    """``wait_for`` a stream that keeps state, with the state in RocksDB.
+
+    The state is split into ``state_partitions`` parts (default: the cluster's parallelism),
+    a number that is fixed when the stream first starts.
+    """
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, ROCKSDB)
+    try:
+        wait_for(writer, max_batches, lambda w: start_with_state_partitions(spark, w.start, state_partitions))
+    finally:
+        spark.conf.set(provider, before)
+
+
 def carried_max(store: BatchStore, batch_id: int) -> int | None:
     row = store.load_state("max_ts", batch_id, SCALAR).first()
     return None if row is None else row["value"]

@@ -1,7 +1,7 @@
 """Stream jobs that give rows a running aggregate of their key.
 
-The aggregates so far are the only state (``RunningTotals``).  Each batch is
-numbered with the prefix scan, which starts from what earlier batches left.
+The aggregates so far are the only state, held in Spark's state store (``RunningTotals``).
+Each batch is numbered with the prefix scan, which starts from what earlier batches left.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from tidemark.plans.firing import FEED_EVERY, PURGE_EVERY, feed_record
 from tidemark.plans.words import token_rows
 from tidemark.session import new_work_dir
 from tidemark.streaming.runner import BatchJob
-from tidemark.streaming.state import SCALAR, RunningTotals, scalar_state
+from tidemark.streaming.state import SCALAR, scalar_state
+from tidemark.streaming.totals import RunningTotals
 
 
 def _longs(*names: str) -> T.StructType:

@@ -17,30 +17,22 @@ State tables hold only what later rows can still change (open panes, recent
 events, per-key totals), never the raw stream.  A snapshot that no restart can
 need any more is deleted by the run that wrote it.
 
-Two kinds of state outlive many batches and are read in part:
-
-* ``RunningTotals``: totals per key in hash buckets; a batch reads and rewrites
-  only the buckets of its keys.
-* ``EventLog``: rows appended by every batch, split by a slot of event time; a
-  batch reads only the slots that its rows can touch.
+``EventLog`` outlives many batches and is read in part: rows appended by every
+batch, split by a slot of event time; a batch reads only the slots that its rows
+can touch.  Totals per key live in Spark's state store (``streaming.totals``).
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators import scan
-
 FINAL_BATCH = "final"
 
-# Hash buckets of running totals.  One task rewrites a bucket, so take more for billions of keys.
-STATE_BUCKETS = 32
-
 
 def newest_snapshot(spark: SparkSession, folder: str, key: str) -> int | None:
     """The greatest ``n`` of the complete snapshots ``<folder>/<key>=<n>``.
@@ -126,64 +118,6 @@ def scalar_state(spark: SparkSession, value: int | None, name: str = "value") ->
 SCALAR = T.StructType([T.StructField("value", T.LongType())])
 
 
-class RunningTotals:
-    """Running aggregates per key that go on from batch to batch.
-
-    ``values`` names the columns to aggregate, each with ``sum``, ``min`` or
-    ``max``.  Bucket ``b`` after batch ``n`` is ``<name>/batch_id=<n>/bucket=<b>``;
-    a batch starts from the newest earlier copy of each bucket.
-    """
-
-    def __init__(self, store: BatchStore, name: str, keys: Sequence[str], values: dict[str, str],
-                 buckets: int = STATE_BUCKETS):
-        self.store = store
-        self.folder = f"{store.root}/state/{name}"
-        self.keys = list(keys)
-        self.aggs = [scan.Agg(column, kind, F.col(column)) for column, kind in values.items()]
-        self.buckets = buckets
-
-    def _before(self, batch_id: int, buckets: Iterable[int], schema: T.StructType) -> DataFrame:
-        spark = self.store.spark
-        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/batch_id=*/bucket=*")
-        found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        newest: dict[int, tuple[int, str]] = {}
-        for path in (status.getPath() for status in found):
-            bucket, batch = (int(p.getName().split("=")[1]) for p in (path, path.getParent()))
-            if batch < batch_id:
-                newest[bucket] = max(newest.get(bucket, (-1, "")), (batch, path.toString()))
-        paths = [newest[b][1] for b in buckets if b in newest]
-        if not paths:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*paths)
-
-    def running(self, rows: DataFrame, batch_id: int, *, order: Sequence[str] = ("seq",),
-                inclusive: bool = True) -> DataFrame:
-        """``rows`` with each value replaced by its key's aggregate so far, over all batches.
-
-        What earlier batches left goes into the scan as one row per key before the batch's
-        first, so a hot key's rows are spread over tasks and never joined with its total.
-        """
-        bucket = F.pmod(F.hash(*self.keys), F.lit(self.buckets)).alias("bucket")
-        stats = rows.agg(F.min(order[0]).alias("lo"), F.max(order[0]).alias("hi"),
-                         F.count(order[0]).alias("n"), F.collect_set(bucket).alias("buckets")).first()
-        state = rows.select(*self.keys, *[a.name for a in self.aggs]).schema
-        held = self._before(batch_id, stats["buckets"], T.StructType([T.StructField(f.name, f.dataType) for f in state]))
-        start = held.select("*", *[F.lit((stats["lo"] or 0) - 1 if c == order[0] else 0)
-                                   .cast(rows.schema[c].dataType).alias(c) for c in order], F.lit(True).alias("_held"))
-        both = rows.withColumn("_held", F.lit(False)).unionByName(start, allowMissingColumns=True)
-        width = scan.width_from_stats(stats["lo"], stats["hi"], stats["n"])
-        out = scan.running(both, self.aggs, order=order, keys=self.keys, inclusive=inclusive, width=width)
-
-        merged = rows.select(*held.columns).unionByName(held).groupBy(*self.keys).agg(
-            *[getattr(F, a.kind)(a.name).alias(a.name) for a in self.aggs])
-        path = f"{self.folder}/batch_id={batch_id}"
-        merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy(
-            "bucket").parquet(path)
-        for b in stats["buckets"]:
-            self.store.keep_two((self.folder, b), f"{path}/bucket={b}")
-        return out.where(~F.col("_held")).select(*rows.columns)
-
-
 class EventLog:
     """Rows appended by every batch below ``log/<name>``, split by their ``slot``."""
 
