@@ -50,6 +50,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write a table unless an earlier attempt completed it; streams may have read that one."""
+    if not path_exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(path)
+
+
 class BatchStore:
     """Per-batch outputs and state snapshots below ``root``."""
 

@@ -3,7 +3,7 @@
 The watermark a row sees is the greatest event time among earlier valid rows
 minus a delay.  Spark's own watermark advances once per micro-batch, so these
 jobs classify every row exactly inside ``foreachBatch``, carrying the greatest
-time seen and the still-open panes, sessions or recent events as state.
+time seen.  Open panes and sessions are held in Spark's state store.
 ``flush`` closes every open window once a bounded input has been read in
 full, as the end of the stream does.
 """
@@ -24,6 +24,7 @@ from tidemark.plans.late_data import (ASCENDING_DELAY_MS, BOUNDED_DELAY_MS, DEDU
                                       SESSION_LATENESS_S)
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import SCHEMAS
+from tidemark.streaming.closing import TIME, ClosingGroups
 from tidemark.streaming.runner import (BatchJob, batch_stats, carried_max, greatest_known, with_prev_max_carried)
 from tidemark.streaming.state import FINAL_BATCH, scalar_state
 
@@ -58,6 +59,9 @@ class HourlyViewsStream(BatchJob):
         super().__init__(spark, work_dir)
         self.delay_ms = delay_ms
         self.rank = rank
+        # A window's last millisecond decides whether it is closed.
+        self.open = ClosingGroups(self.store, "panes", key="item_id", window=F.window(TIME, f"{HOUR_S} seconds"),
+                                  sums=["view_count"], delay_ms=delay_ms - 1)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -72,27 +76,25 @@ class HourlyViewsStream(BatchJob):
                 wmk.classify(wmk.watermark_ms(self.delay_ms), we, 0) == wmk.ON_TIME)
             new = kept.groupBy("item_id", we.alias("window_end")).agg(
                 F.count(F.lit(1)).alias("view_count"))
-            panes = (self.store.load_state("open_panes", batch_id, PANES).unionByName(new)
-                     .groupBy("item_id", "window_end")
-                     .agg(F.sum("view_count").cast("long").alias("view_count"))).persist()
             new_max = greatest_known(carried, batch_max)
-            closed_when = (F.lit(False) if new_max is None else
-                           F.col("window_end") - 1 <= F.lit(new_max * 1000 - self.delay_ms))
-            self.store.emit(panes.where(closed_when), "panes", batch_id)
-            if self.rank:
-                self.store.emit(_top3(panes.where(closed_when)), "top3", batch_id)
-            self.store.save_state(panes.where(~closed_when), "open_panes", batch_id)
+            start = F.timestamp_millis(F.col("window_end") - HOUR_S * 1000)
+            self.open.add(new.withColumn(TIME, start), new_max, batch_id, self._emit)
             self.store.save_state(scalar_state(self.spark, new_max), "max_ts", batch_id)
-            panes.unpersist()
         finally:
             batch.unpersist()
 
-    def flush(self) -> None:
-        """Close every open window: the input is complete."""
-        open_panes = self.store.last_state("open_panes", PANES)
-        self.store.emit(open_panes, "panes", FINAL_BATCH)
+    def _emit(self, closed: DataFrame, number: int | str) -> None:
+        panes = closed.select("item_id", (F.col("end") * 1000).alias("window_end"), "view_count").persist()
+        self.store.emit(panes, "panes", number)
         if self.rank:
-            self.store.emit(_top3(open_panes), "top3", FINAL_BATCH)
+            self.store.emit(_top3(panes), "top3", number)
+        panes.unpersist()
+
+    def flush(self) -> None:
+        """Report every open window: the input is complete."""
+        still_open = self.open.still_open()
+        if still_open is not None:
+            self._emit(still_open, FINAL_BATCH)
 
     def panes(self) -> DataFrame:
         return self.store.read_out("panes", PANES)
@@ -214,13 +216,6 @@ def behavior_stream_dedup(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------- stream sessions
 
-OPEN_SESSIONS = T.StructType([T.StructField("user_id", T.LongType()),
-                              T.StructField("start", T.LongType()),
-                              T.StructField("last", T.LongType()),
-                              T.StructField("events", T.LongType()),
-                              T.StructField("views", T.LongType()),
-                              T.StructField("buys", T.LongType()),
-                              T.StructField("seq", T.LongType())])
 SESSIONS = T.StructType([T.StructField("user_id", T.LongType()),
                          T.StructField("session_start", T.TimestampType()),
                          T.StructField("session_end", T.TimestampType()),
@@ -243,6 +238,10 @@ class SessionStream(BatchJob):
         super().__init__(spark, work_dir)
         self.gap_s = gap_s
         self.lateness_s = lateness_s
+        # What a batch found of a session reaches from its first row to a gap after its last.
+        reach = F.concat((F.col("last") - F.unix_seconds(TIME) + gap_s).cast("string"), F.lit(" seconds"))
+        self.open = ClosingGroups(self.store, "sessions", key="user_id", window=F.session_window(TIME, reach),
+                                  sums=["events", "views", "buys"], greatest=["last"], delay_ms=lateness_s * 1000 + 1)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -260,29 +259,25 @@ class SessionStream(BatchJob):
                 F.lit(1).cast("long").alias("events"), is_view().cast("long").alias("views"),
                 (F.col("behavior") == "buy").cast("long").alias("buys"), "seq")
             rows = rows.fillna(0, ["views", "buys"])
-            items = self.store.load_state("open_sessions", batch_id, OPEN_SESSIONS).unionByName(rows)
-            numbered = sessionize_intervals(items, user="user_id", start="start", last="last",
+            numbered = sessionize_intervals(rows, user="user_id", start="start", last="last",
                                             gap_seconds=self.gap_s, tie="seq")
             sessions = numbered.groupBy("user_id", SESSION).agg(
-                F.min("start").alias("start"), F.max("last").alias("last"),
-                F.sum("events").cast("long").alias("events"),
-                F.sum("views").cast("long").alias("views"),
-                F.sum("buys").cast("long").alias("buys"), F.min("seq").alias("seq")).persist()
+                F.timestamp_seconds(F.min("start")).alias(TIME), F.max("last").alias("last"),
+                *[F.sum(c).alias(c) for c in ("events", "views", "buys")])
             new_max = greatest_known(carried, batch_max)
-            closed_when = (F.lit(False) if new_max is None else
-                           F.col("last") + F.lit(self.gap_s) < F.lit(new_max - self.lateness_s))
-            self.store.emit(_session_rows(sessions.where(closed_when), self.gap_s), "sessions",
-                            batch_id)
-            self.store.save_state(sessions.where(~closed_when).select(*OPEN_SESSIONS.fieldNames()),
-                                  "open_sessions", batch_id)
+            self.open.add(sessions, new_max, batch_id, self._emit)
             self.store.save_state(scalar_state(self.spark, new_max), "max_ts", batch_id)
-            sessions.unpersist()
         finally:
             batch.unpersist()
 
+    def _emit(self, closed: DataFrame, number: int | str) -> None:
+        self.store.emit(_session_rows(closed, self.gap_s), "sessions", number)
+
     def flush(self) -> None:
-        open_sessions = self.store.last_state("open_sessions", OPEN_SESSIONS)
-        self.store.emit(_session_rows(open_sessions, self.gap_s), "sessions", FINAL_BATCH)
+        """Report every open session: the input is complete."""
+        still_open = self.open.still_open()
+        if still_open is not None:
+            self._emit(still_open, FINAL_BATCH)
 
     def sessions(self) -> DataFrame:
         return self.store.read_out("sessions", SESSIONS)
