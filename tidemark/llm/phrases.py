@@ -31,6 +31,8 @@ SHARDS = 8
 UNKNOWN = "und"
 # Phrases that a task holds before it counts them and hands them on.
 HELD_PHRASES = 1 << 22
+# Counts that a task hands on at a time; Spark takes each such batch into memory whole.
+COUNTS_A_BATCH = 1 << 16
 # Scores reach 1,000,000, so a language has a thousand steps of this size.
 SCORE_STEP = 1000
 
@@ -99,6 +101,15 @@ def language_hashes(column: pa.Array) -> np.ndarray:
     return np.array(values, np.uint64)[coded.indices.to_numpy()]
 
 
+def counts_of(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(key, n) for each key with its number of occurrences; sorts ``keys`` in place."""
+    keys.sort()
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    for at in range(0, len(firsts), COUNTS_A_BATCH):
+        bounds = np.append(firsts[at:at + COUNTS_A_BATCH + 1], len(keys))[:COUNTS_A_BATCH + 1]
+        yield pa.RecordBatch.from_arrays([pa.array(keys[bounds[:-1]].view(np.int64)), pa.array(np.diff(bounds))], names=["key", "n"])
+
+
 def frequent_in_a_shard(texts: DataFrame, support: int, hashes: Callable[[Words], Iterator[np.ndarray]]) -> HashFilter:
     """Phrases with at least their share of ``support`` in one of the shards.
 
@@ -107,23 +118,20 @@ def frequent_in_a_shard(texts: DataFrame, support: int, hashes: Callable[[Words]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = np.uint64(TaskContext.get().partitionId() % SHARDS)
-
-        def counted() -> pa.RecordBatch:
-            # The lowest bits of a hash make room for the shard.
-            keys, n = np.unique(np.concatenate(held) & ~np.uint64(SHARDS - 1), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array((keys | shard).view(np.int64)), pa.array(n)], names=["key", "n"])
-
-        held, size = [], 0
+        held, size = np.empty(HELD_PHRASES, np.uint64), 0
         for batch in batches:
             for words in words_of(batch.column(0), language_hashes(batch.column(1))):
                 for part in hashes(words):
-                    held.append(part)
-                    size += len(part)
-                if size >= HELD_PHRASES:
-                    yield counted()
-                    held, size = [], 0
-        if held:
-            yield counted()
+                    while len(part):
+                        taken = part[:HELD_PHRASES - size]
+                        # The lowest bits of a hash make room for the shard.
+                        held[size:size + len(taken)] = taken & ~np.uint64(SHARDS - 1) | shard
+                        size, part = size + len(taken), part[len(taken):]
+                        if size == HELD_PHRASES:
+                            yield from counts_of(held)
+                            size = 0
+        if size:
+            yield from counts_of(held[:size])
 
     local = -(-support // SHARDS)
     found = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= local)
