@@ -30,7 +30,7 @@ from tidemark.session import ship_package
 SHARDS = 8
 UNKNOWN = "und"
 # Phrases that a task holds before it counts them and hands them on.
-HELD_PHRASES = 1 << 22
+HELD_PHRASES = 1 << 21
 # Counts that a task hands on at a time; Spark takes each such batch into memory whole.
 COUNTS_A_BATCH = 1 << 16
 # Scores reach 1,000,000, so a language has a thousand steps of this size.
@@ -157,14 +157,16 @@ def count_phrases(texts: DataFrame, support: int, longest: int) -> DataFrame:
         texts_held: list[np.ndarray] = []
         size = base = 0
 
-        def counted() -> pa.RecordBatch:
+        def counted() -> Iterator[pa.RecordBatch]:
             hashes, starts, ends, lengths, codes = (np.concatenate(part) for part in zip(*held))
-            _, first, n = np.unique(hashes, return_index=True, return_counts=True)
+            _, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
             data = np.concatenate(texts_held).tobytes()
-            phrases = [b" ".join(filter(None, data[a:b].split(b" "))) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(list(names), pa.string()).take(pa.array(codes[first])), pa.array(phrases, pa.binary()).cast(pa.string()),
-                 pa.array(lengths[first]), pa.array(n)], names=["lang", "phrase", "words", "n"])
+            for at in range(0, len(firsts), COUNTS_A_BATCH):
+                first, n = firsts[at:at + COUNTS_A_BATCH], counts[at:at + COUNTS_A_BATCH]
+                phrases = [b" ".join(filter(None, data[a:b].split(b" "))) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(names), pa.string()).take(pa.array(codes[first])), pa.array(phrases, pa.binary()).cast(pa.string()),
+                     pa.array(lengths[first]), pa.array(n)], names=["lang", "phrase", "words", "n"])
 
         for batch in batches:
             coded = batch.column(1).dictionary_encode()
@@ -180,11 +182,11 @@ def count_phrases(texts: DataFrame, support: int, longest: int) -> DataFrame:
                     size += len(at)
                 texts_held.append(words.data)
                 base += len(words.data)
-                if max(size, base >> 4) >= HELD_PHRASES // 2:
-                    yield counted()
+                if max(size, base >> 4) >= HELD_PHRASES // 4:  # with their places, phrases take four times the room
+                    yield from counted()
                     held, texts_held, size, base = [], [], 0, 0
         if held:
-            yield counted()
+            yield from counted()
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(names), pa.string()), pa.nulls(len(names), pa.string()), pa.array([0] * len(names), pa.int32()),
              pa.array(totals)], names=["lang", "phrase", "words", "n"])
