@@ -34,6 +34,16 @@ def test_hourly_views_by_timers_over_batches_and_a_restart(spark, sf0001, tmp_pa
     assert_same(got, VIEWS_SQL, sf0001)
 
 
+def test_hourly_views_hold_many_items_per_key(spark, tmp_path):
+    # Ids beyond 2^53 must stay exact.
+    start, base = 1_772_323_200, (1 << 60) + 1
+    rows = [(seq, 1, base + seq % 500, None, "pv", start + seq) for seq in range(1500)]
+    spark.createDataFrame(rows, SCHEMAS["user_behavior"]).coalesce(1).write.parquet(str(tmp_path / "user_behavior.parquet"))
+    got = keyed.hourly_views(ordered_stream(spark, str(tmp_path), "user_behavior"), str(tmp_path / "work"))
+    assert {tuple(r) for r in got.collect()} == {(base + i, (start + 3600) * 1000, 3) for i in range(500)}
+    assert keyed.held_states(spark, str(tmp_path / "work")).count() <= keyed.PARTS
+
+
 def _on_order(key, rows, state, timers):
     """An order waits for its payment for a minute; a payment ends the wait."""
     for row in rows.itertuples():

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -164,23 +165,33 @@ def held_states(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- views per item and hour
 
-PARTS = 8
+# Keys that the items of one window are dealt over.
+PARTS = 16
+
+COUNTED = "window_end long, part long, items array<long>, counts array<long>, time long"
+
+
+def _count_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The views per item in each batch of rows, with one row per key, and the latest time among them."""
+    key = ["window_end", "part"]
+    for rows in batches:
+        counts = rows.groupby([*key, "item_id"], as_index=False).agg(n=("time", "size"), time=("time", "max"))
+        yield counts.groupby(key, as_index=False).agg(items=("item_id", list), counts=("n", list), time=("time", "max"))
 
 
 def _count_views(key: tuple, rows: pd.DataFrame, state: dict | None, timers: Timers) -> tuple[dict, None]:
-    """Add the rows to their windows' counts; a new window gets a timer at its end."""
-    counts = dict(state or {})
-    for end, n in rows.groupby("window_end").size().items():
-        if str(end) not in counts:
-            timers.set(int(end))
-        counts[str(end)] = counts.get(str(end), 0) + int(n)
-    return counts, None
+    """Add the rows to their items' counts; a new window gets a timer at its end."""
+    if state is None:
+        timers.set(int(key[0]))
+    known = state or {"items": [], "counts": []}
+    items, counts = (np.concatenate([np.array(known[c], dtype="int64"), *rows[c]]) for c in ("items", "counts"))
+    merged = pd.Series(counts, items).groupby(level=0).sum()
+    return {"items": merged.index.tolist(), "counts": merged.tolist()}, None
 
 
-def _report_window(key: tuple, end: int, state: dict, timers: Timers) -> tuple[dict | None, pd.DataFrame]:
-    """Report the window that has ended and forget it."""
-    n = state.pop(str(end))
-    return state or None, pd.DataFrame({"item_id": [key[0]], "window_end": [end], "view_count": [n]})
+def _report_window(key: tuple, end: int, state: dict, timers: Timers) -> tuple[None, pd.DataFrame]:
+    """Report the items of the window that has ended and forget them."""
+    return None, pd.DataFrame({"item_id": state["items"], "window_end": end, "view_count": state["counts"]})
 
 
 VIEW_COUNTS = KeyedLogic(_count_views, _report_window, "item_id long, window_end long, view_count long")
@@ -189,18 +200,22 @@ VIEW_COUNTS = KeyedLogic(_count_views, _report_window, "item_id long, window_end
 def hourly_views(stream: DataFrame, work_dir: str, max_batches: int | None = None) -> DataFrame:
     """Views per item and hour, each window reported by a timer at its end.
 
-    An item's rows are dealt over ``PARTS`` keys, so that a hot item does not sit in one task,
-    and their counts are added up here, as are those of late views, which are reported by
-    themselves.  Windows that are still open are read from the state.
+    A key costs several calls to the state store, so a window's items are dealt over ``PARTS``
+    keys: their number grows with the hours and not with the items.  Tasks count their rows
+    beforehand and send few of them on, also for a hot item.  Late views are reported by
+    themselves and added up here.  Windows that are still open are read from the state.
     """
+    spark = stream.sparkSession
+    ship_package(spark)
     views = stream.where(in_valid_range("timestamp") & is_view()).select(
-        "item_id", F.pmod("seq", F.lit(PARTS)).alias("part"), window_end_ms("timestamp", HOUR_S).alias("window_end"),
-        F.timestamp_seconds("timestamp").alias("time"))
-    ended = run_keyed(keyed_process(views, VIEW_COUNTS, keys=["item_id", "part"], time="time"), work_dir, max_batches)
-    held = held_states(stream.sparkSession, work_dir).select(
-        F.col("key.item_id"), F.explode(F.from_json("state", "map<string, long>")).alias("window_end", "view_count"))
-    return ended.unionByName(held.withColumn("window_end", F.col("window_end").cast("long"))).groupBy(
-        "item_id", "window_end").agg(F.sum("view_count").alias("view_count"))
+        window_end_ms("timestamp", HOUR_S).alias("window_end"), F.pmod(F.xxhash64("item_id"), F.lit(PARTS)).alias("part"),
+        "item_id", F.col("timestamp").alias("time"))
+    counted = views.mapInPandas(_count_items, COUNTED).withColumn("time", F.timestamp_seconds("time"))
+    ended = run_keyed(keyed_process(counted, VIEW_COUNTS, keys=["window_end", "part"], time="time"), work_dir, max_batches)
+    held = held_states(spark, work_dir).withColumn("state", F.from_json("state", "items array<long>, counts array<long>"))
+    still_open = held.select("key.window_end", F.explode(F.arrays_zip("state.items", "state.counts")).alias("item")).select(
+        F.col("item.items").alias("item_id"), "window_end", F.col("item.counts").alias("view_count"))
+    return ended.unionByName(still_open).groupBy("item_id", "window_end").agg(F.sum("view_count").alias("view_count"))
 
 
 def keyed_state_timers(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
