@@ -90,6 +90,15 @@ def test_active_minutes_over_batches_and_a_restart(spark, request, tmp_path, tab
     assert_same(got, accumulate.USER_ACTIVE_MINUTES_SQL, tables)
 
 
+def test_streamed_accumulators_hold_many_groups_per_key(spark, tmp_path):
+    start = 1_772_323_200
+    rows = [(seq, seq % 500, 1, None, "pv", start + 60 * (seq // 500)) for seq in range(1500)]
+    spark.createDataFrame(rows, SCHEMAS["user_behavior"]).coalesce(1).write.parquet(str(tmp_path / "user_behavior.parquet"))
+    got = accumulate.active_minutes(ordered_stream(spark, str(tmp_path), "user_behavior"), str(tmp_path / "work"))
+    assert sorted((r.user_id, r.active_minutes, r.longest_stretch) for r in got.collect()) == [(i, 3, 3) for i in range(500)]
+    assert keyed.held_states(spark, str(tmp_path / "work")).count() <= accumulate.PARTS
+
+
 def test_moving_average_matches_a_loop(spark):
     draw = np.random.default_rng(4)
     rows = [(int(seq), 7 if draw.random() < 0.5 else int(draw.integers(0, 40)), None if draw.random() < 0.3 else int(draw.integers(-99, 999)))

@@ -2,8 +2,9 @@
 
 ``accumulate_stream`` is the streaming form of ``operators.udf.accumulate``.  Every task folds
 its new rows into partial states first, so a hot key sends few of them on.  Spark's state store
-holds one merged state per group, and an event-time timer at the window's end reports it.  A late
-row is merged all the same and the group reported again, under the next revision.
+holds the merged states, those of many groups with the same window under one key, and an
+event-time timer at the window's end reports them.  A late row is merged all the same and its
+group reported again, under the next revision.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import chain
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +24,26 @@ from pyspark.sql import types as T
 from tidemark.functions.time import DAY_S, in_valid_range
 from tidemark.operators.udf import Accumulator, fold_states
 from tidemark.session import new_work_dir, ship_package
-from tidemark.streaming.keyed import CLOCK, KeyedLogic, Timers, held_states, process_timed, run_keyed, send_by_value
+from tidemark.streaming.keyed import CLOCK, KeyedLogic, Timers, held_states, keyed_process, run_keyed, send_by_value
 from tidemark.streaming.runner import ordered_stream
 
 
+# Keys of the state store that the groups of one window are dealt over.
+PARTS = 32
+
+# Group keys travel as JSON text.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+PACKED = f"end long, part long, groups array<string>, states array<string>, {CLOCK} long"
+
+
+def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per key of the state store and batch, with the groups in it and their partial states."""
+    for rows in batches:
+        yield rows.groupby(["end", "part"], as_index=False).agg(
+            groups=("group", list), states=("state", list), **{CLOCK: (CLOCK, "max")})
+
+
 def accumulate_stream(rows: DataFrame, acc: Accumulator, work_dir: str, *, keys: Sequence[str], end_ms: str, time: str,
                       delay: str = "0 seconds", finish: Callable[[dict, Any], Any] | None = None,
                       max_batches: int | None = None) -> DataFrame:
@@ -40,7 +59,6 @@ def accumulate_stream(rows: DataFrame, acc: Accumulator, work_dir: str, *, keys:
     send_by_value(Accumulator, acc.merge, acc.result, *([finish] if finish else []))
     fields = [T.StructField(f.name, f.dataType) for f in rows.select(*keys).schema.fields]
     partial = T.StructType([*fields, T.StructField("_state", T.StringType()), T.StructField(CLOCK, T.LongType())])
-    end_at = keys.index(end_ms)
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         newest = []
@@ -51,41 +69,50 @@ def accumulate_stream(rows: DataFrame, acc: Accumulator, work_dir: str, *, keys:
                 yield frame.drop(columns=CLOCK)
 
         for frame in fold_states(watched(), acc, keys):
-            yield frame.assign(**{CLOCK: None})
-        if newest:
-            yield frame.tail(1).assign(**{CLOCK: int(max(newest))})
-
-    def value(key: tuple, state: Any) -> Any:
-        found = acc.result(state)
-        return found if finish is None else finish(dict(zip(keys, key)), found)
+            yield frame.assign(**{CLOCK: int(max(newest)) if newest else None})
 
-    def report(key: tuple, state: dict) -> tuple[dict, pd.DataFrame]:
+    def report(state: dict, groups: list[str]) -> tuple[dict, pd.DataFrame]:
         state = {**state, "revision": state["revision"] + 1}
-        return state, pd.DataFrame([[*key, value(key, state["value"]), state["revision"]]], columns=[*keys, "result", "revision"])
+        return state, pd.DataFrame({"group": groups, "state": [state["groups"][g] for g in groups], "revision": state["revision"]})
 
     def on_rows(key: tuple, frame: pd.DataFrame, state: dict | None, timers: Timers) -> tuple[dict, pd.DataFrame | None]:
-        parts = [json.loads(part) for part in frame["_state"]]
         if state is None:
-            timers.set(int(key[end_at]))
-            return {"value": reduce(acc.merge, parts), "revision": 0}, None
-        state = {**state, "value": reduce(acc.merge, parts, state["value"])}
-        return report(key, state) if state["revision"] else (state, None)
+            timers.set(int(key[0]))
+            state = {"groups": {}, "revision": 0}
+        groups, changed = state["groups"], {}
+        for group, part in zip(chain(*frame["groups"]), chain(*frame["states"])):
+            changed.setdefault(group, [groups[group]] if group in groups else []).append(part)
+        for group, parts in changed.items():
+            groups[group] = parts[0] if len(parts) == 1 else json.dumps(reduce(acc.merge, map(json.loads, parts)))
+        return report(state, list(changed)) if state["revision"] else (state, None)
 
     def on_timer(key: tuple, _: int, state: dict, timers: Timers) -> tuple[dict, pd.DataFrame]:
-        return report(key, state)
+        return report(state, list(state["groups"]))
 
-    results = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", result string, revision long"
-    timed = rows.withColumn(CLOCK, F.unix_millis(time)).drop(time)
-    stream = process_timed(timed.mapInPandas(fold, partial), KeyedLogic(on_rows, on_timer, results), keys=keys, delay=delay)
-    reported = run_keyed(stream, work_dir, max_batches).groupBy(*keys).agg(F.max_by("result", "revision").alias("result"))
-
-    def finish_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def finished(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            found = [value(tuple(row[:-1]), json.loads(row[-1])["value"]) for row in frame.itertuples(index=False, name=None)]
-            yield frame.drop(columns="state").assign(result=found)
-
-    still_open = held_states(spark, work_dir).where(F.get_json_object("state", "$.revision") == "0").select("key.*", "state")
-    return reported.unionByName(still_open.mapInPandas(finish_open, T.StructType([*fields, T.StructField("result", T.StringType())])))
+            groups = frame[keys].itertuples(index=False, name=None)
+            found = [acc.result(json.loads(state)) for state in frame["_state"]]
+            if finish is not None:
+                found = [finish(dict(zip(keys, group)), value) for group, value in zip(groups, found)]
+            yield frame[keys].assign(result=found, revision=frame["_revision"])
+
+    def results(reported: DataFrame) -> DataFrame:
+        """Keys, ``result`` and ``revision`` from the states of groups."""
+        named = reported.select(F.from_json("group", T.StructType(fields), EXACT_TIMES).alias("k"),
+                                F.col("state").alias("_state"), F.col("revision").alias("_revision")).select("k.*", "_state", "_revision")
+        return named.mapInPandas(finished, T.StructType([*fields, T.StructField("result", T.StringType()), T.StructField("revision", T.LongType())]))
+
+    folded = rows.withColumn(CLOCK, F.unix_millis(time)).drop(time).mapInPandas(fold, partial).select(
+        F.col(end_ms).cast("long").alias("end"), F.pmod(F.xxhash64(*keys), F.lit(PARTS)).alias("part"),
+        F.to_json(F.struct(*keys), EXACT_TIMES).alias("group"), F.col("_state").alias("state"), CLOCK)
+    logic = KeyedLogic(on_rows, on_timer, "group string, state string, revision long")
+    packed = folded.mapInPandas(_pack, PACKED).withColumn("time", F.timestamp_millis(CLOCK)).drop(CLOCK)
+    reported = run_keyed(results(keyed_process(packed, logic, keys=["end", "part"], time="time", delay=delay)), work_dir, max_batches)
+    held = held_states(spark, work_dir).select(F.from_json("state", "groups map<string, string>, revision long").alias("held")).where("held.revision = 0")
+    # Nothing else of a key is selected here, or each of its groups would carry a copy of them all.
+    still_open = held.select(F.explode("held.groups").alias("group", "state")).withColumn("revision", F.lit(0).cast("long"))
+    return reported.groupBy(*keys).agg(F.max_by("result", "revision").alias("result")).unionByName(results(still_open).drop("revision"))
 
 
 # ------------------------------------------------------------- active minutes
@@ -95,9 +122,11 @@ def _minutes(rows: pd.DataFrame) -> list[int]:
 
 
 def _minutes_by_group(rows: pd.DataFrame, keys: list[str]) -> Iterator[tuple[tuple, list[int]]]:
-    distinct = rows[[*keys, "minute"]].drop_duplicates()
-    for group, minutes in distinct.groupby(keys, sort=False)["minute"]:
-        yield group, sorted(minutes.tolist())
+    distinct = rows[[*keys, "minute"]].drop_duplicates().sort_values([*keys, "minute"])
+    groups, minutes = distinct[keys], distinct["minute"].tolist()
+    starts = np.flatnonzero((groups != groups.shift()).any(axis=1))
+    for group, start, end in zip(groups.iloc[starts].itertuples(index=False, name=None), starts, [*starts[1:], len(minutes)]):
+        yield group, minutes[start:end]
 
 
 def _both(one: list[int], other: list[int]) -> list[int]:
