@@ -89,3 +89,10 @@ def test_filters_reach_the_scan(spark, sf0001):
     plan = _plan(hot_items.hot_items_top3(spark, sf0001))
     assert "PushedFilters: [IsNotNull(behavior), EqualTo(behavior,pv)" in plan
     assert "ReadSchema: struct<item_id:bigint,behavior:string,timestamp:bigint>" in plan
+
+
+def test_sliding_windows_come_out_complete(spark, sf0001):
+    # Each view is in twelve windows: nothing may shuffle, sort or merge those after the fan-out.
+    plan = hot_items.hot_items_sliding(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    above, found, _ = plan.partition("Generate")
+    assert found and not any(step in above for step in ("Aggregate", "Exchange", "Sort"))
