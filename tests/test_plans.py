@@ -96,3 +96,8 @@ def test_sliding_windows_come_out_complete(spark, sf0001):
     plan = hot_items.hot_items_sliding(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     above, found, _ = plan.partition("Generate")
     assert found and not any(step in above for step in ("Aggregate", "Exchange", "Sort"))
+
+
+def test_busiest_minutes_are_found_without_a_sort(spark, sf0001):
+    plan = clickstream.user_burst_peaks(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan

@@ -175,12 +175,12 @@ def user_burst_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = known_rows(spark, tables_dir)
     per_minute = rows.groupBy("user_id", (F.col("timestamp") - F.pmod("timestamp", F.lit(60)))
                               .alias("minute")).agg(F.count(F.lit(1)).alias("n"))
+    # Count and minute in one number, the earlier minute greater: numbers are compared without a sort.
     best = per_minute.groupBy("user_id").agg(
-        F.max(F.struct(F.col("n"), (-F.col("minute")).alias("neg_minute"))).alias("best"),
-        F.sum("n").alias("total_events"))
-    return best.select("user_id",
-                       F.timestamp_seconds(-F.col("best.neg_minute")).alias("peak_minute"),
-                       F.col("best.n").alias("peak_events"),
+        F.max(F.shiftleft("n", 32) - F.col("minute")).alias("best"), F.sum("n").alias("total_events"))
+    minute = F.pmod(-F.col("best"), F.lit(1 << 32))
+    return best.select("user_id", F.timestamp_seconds(minute).alias("peak_minute"),
+                       F.shiftright(F.col("best") + minute, 32).alias("peak_events"),
                        F.col("total_events").cast("long").alias("total_events"))
 
 
