@@ -23,10 +23,11 @@ PREV_MAX = "prev_max_ts"
 
 
 def with_prev_max(valid: DataFrame, *, ts: str = "timestamp", order: str = "seq",
-                  rows_per_bucket: int | None = None, width: int | None = None) -> DataFrame:
+                  rows_per_bucket: int | None = None, width: int | None = None,
+                  rows: int | None = None) -> DataFrame:
     """Add ``prev_max_ts``: greatest ``ts`` among rows earlier in ``order`` (null for the first)."""
     return scan.running(valid, [scan.maximum(PREV_MAX, F.col(ts))], order=[order],
-                        inclusive=False, rows_per_bucket=rows_per_bucket, width=width)
+                        inclusive=False, rows_per_bucket=rows_per_bucket, width=width, rows=rows)
 
 
 def watermark_ms(delay_ms: int, prev_max: str = PREV_MAX, unit_ms: int = 1000) -> Column:

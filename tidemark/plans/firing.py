@@ -87,10 +87,10 @@ def _numbered_views(views: DataFrame, size_seconds: int, *,
                     rows_per_bucket: int | None = None) -> DataFrame:
     """Views with their global position ``g`` and position within their pane ``i``."""
     with_end = views.withColumn("window_end", window_end_ms("timestamp", size_seconds))
-    width = scan.bucket_width(views, "seq", rows_per_bucket)
-    numbered = scan.running(with_end, [scan.count("g")], order=["seq"], width=width)
+    width, rows = scan.measure(views, "seq", rows_per_bucket)
+    numbered = scan.running(with_end, [scan.count("g")], order=["seq"], width=width, rows=rows)
     return scan.running(numbered, [scan.count("view_count")], order=["seq"],
-                        keys=["item_id", "window_end"], width=width)
+                        keys=["item_id", "window_end"], width=width, rows=rows)
 
 
 def feed_every_n(views: DataFrame, n: int = FEED_EVERY, *,

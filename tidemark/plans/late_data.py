@@ -29,10 +29,10 @@ SESSION_LATENESS_S = 600
 
 
 def valid_with_prev_max(behavior: DataFrame, *, rows_per_bucket: int | None = None,
-                        width: int | None = None) -> DataFrame:
+                        width: int | None = None, rows: int | None = None) -> DataFrame:
     """Valid rows with the greatest event time among earlier valid rows."""
     valid = behavior.where(in_valid_range("timestamp"))
-    return wmk.with_prev_max(valid, rows_per_bucket=rows_per_bucket, width=width)
+    return wmk.with_prev_max(valid, rows_per_bucket=rows_per_bucket, width=width, rows=rows)
 
 
 # ---------------------------------------------------------------- audit
@@ -149,8 +149,8 @@ GROUP BY 1, 2
 def late_updates(behavior: DataFrame, allowed_lateness_ms: int = LATE_UPDATES_LATENESS_MS, *,
                  rows_per_bucket: int | None = None) -> DataFrame:
     """On-time pane counts plus one re-emitted count per accepted late view."""
-    width = scan.bucket_width(behavior.where(in_valid_range("timestamp")), "seq", rows_per_bucket)
-    valid = valid_with_prev_max(behavior, width=width)
+    width, rows = scan.measure(behavior.where(in_valid_range("timestamp")), "seq", rows_per_bucket)
+    valid = valid_with_prev_max(behavior, width=width, rows=rows)
     we = window_end_ms("timestamp", HOUR_S)
     views = valid.where(is_view()).select(
         "seq", "item_id", we.alias("window_end"),
