@@ -72,6 +72,7 @@ def test_sessions_many_buckets(spark, sf001):
 # The columns that the rows of a job are dealt by, from step to step.
 DEALT = [
     (late_data.hot_items_late_updates, late_data.HOT_ITEMS_LATE_UPDATES_SQL, "_scan_bucket"),
+    (late_data.hot_items_late_updates, late_data.HOT_ITEMS_LATE_UPDATES_SQL, "item_id, window_end"),
 ]
 
 

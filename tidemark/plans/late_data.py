@@ -156,7 +156,8 @@ def late_updates(behavior: DataFrame, allowed_lateness_ms: int = LATE_UPDATES_LA
         "seq", "item_id", we.alias("window_end"),
         wmk.classify(wmk.watermark_ms(ASCENDING_DELAY_MS), we, allowed_lateness_ms)
         .alias("status"))
-    on_time = views.where(F.col("status") == wmk.ON_TIME).groupBy("item_id", "window_end").agg(
+    panes = scan.deal(views.where(F.col("status") == wmk.ON_TIME).drop("status"), rows, "item_id", "window_end")
+    on_time = panes.groupBy("item_id", "window_end").agg(
         F.count(F.lit(1)).alias("on_time_count"), F.max("seq").alias("trigger_seq"))
     late = views.where(F.col("status") == wmk.LATE).select("seq", "item_id", "window_end")
     late_numbered = scan.running(late, [scan.count("late_so_far")], order=["seq"],
