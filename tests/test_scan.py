@@ -73,6 +73,7 @@ def test_sessions_many_buckets(spark, sf001):
 DEALT = [
     (late_data.hot_items_late_updates, late_data.HOT_ITEMS_LATE_UPDATES_SQL, "_scan_bucket"),
     (late_data.hot_items_late_updates, late_data.HOT_ITEMS_LATE_UPDATES_SQL, "item_id, window_end"),
+    (users.purchase_journeys, users.PURCHASE_JOURNEYS_SQL, "user_id, item_id"),
 ]
 
 

@@ -124,7 +124,9 @@ def purchase_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
     def seen(behavior: str) -> Column:
         return F.max((F.col("behavior") == behavior).cast("long"))
 
-    moments = known_rows(spark, tables_dir).groupBy("user_id", "item_id", "timestamp").agg(
+    rows = known_rows(spark, tables_dir).select("user_id", "item_id", "timestamp", "behavior")
+    # Dealt by user and item, the rows of a moment and those of a journey meet in the same task.
+    moments = scan.deal(rows, rows.count(), "user_id", "item_id").groupBy("user_id", "item_id", "timestamp").agg(
         seen(VIEW).alias("views"), seen(CART).alias("carts"), seen(FAV).alias("favs"), seen(BUY).alias("buy"))
     earlier = (Window.partitionBy("user_id", "item_id").orderBy("timestamp")
                .rowsBetween(Window.unboundedPreceding, -1))
