@@ -75,6 +75,7 @@ DEALT = [
     (late_data.hot_items_late_updates, late_data.HOT_ITEMS_LATE_UPDATES_SQL, "item_id, window_end"),
     (users.purchase_journeys, users.PURCHASE_JOURNEYS_SQL, "user_id, item_id"),
     (firing.behavior_every_n_purge, firing.BEHAVIOR_EVERY_N_PURGE_SQL, "behavior, window_end, _scan_bucket"),
+    (firing.behavior_every_n_purge, firing.BEHAVIOR_EVERY_N_PURGE_SQL, "behavior, window_end, _chunk"),
 ]
 
 
