@@ -12,11 +12,14 @@ steps are bucketed prefix scans over (user, time bucket):
 The result is one row per input row with ``session_no`` (1-based per user);
 callers aggregate per (user, session_no) with partial aggregation, so even a
 single giant session is summed map-side.
+
+``session_sums`` is for callers that only need sums per session.  It adds up rows
+that are sure to share a session before it looks for gaps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import scan
@@ -65,6 +68,28 @@ def sessionize(df: DataFrame, *, user: str, ts: str, gap_seconds: int, tie: str
     return joined.select(*df.columns, session.alias(SESSION))
 
 
+def session_sums(df: DataFrame, sums: dict[str, Column], *, user: str, ts: str, gap_seconds: int,
+                 rows_per_bucket: int | None = None) -> DataFrame:
+    """One row per session: ``user``, ``first_ts``, ``last_ts`` and the ``sums`` over its rows.
+
+    A user's rows in one slot of at most ``gap_seconds`` share a session, so slots are added up
+    first.  Gaps are then looked for between slots, of which even a crawler has few.  Where rows
+    are dense, slots are narrower, so that none holds more than a bucket's rows.
+    """
+    width, rows = scan.measure(df, ts, rows_per_bucket)
+    slot = F.floor(F.col(ts) / F.lit(max(1, min(width, gap_seconds))))
+    slotted = df.where(F.col(user).isNotNull()).select(
+        user, ts, slot.alias("_slot"), *[c.alias(name) for name, c in sums.items()])
+    totals = [F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in sums]
+    slots = scan.deal(slotted, rows, user, "_slot").groupBy(user, "_slot").agg(
+        F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), *totals)
+    in_time = Window.partitionBy(user).orderBy("_slot")
+    starts = F.coalesce((F.col("first_ts") - F.lag("last_ts").over(in_time) > gap_seconds).cast("long"), F.lit(1))
+    numbered = slots.withColumn("_start", starts).withColumn(SESSION, F.sum("_start").over(in_time))
+    return numbered.groupBy(user, SESSION).agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *totals)
+
+
 def sessionize_intervals(df: DataFrame, *, user: str, start: str, last: str, gap_seconds: int,
                          tie: str = "seq", width_seconds: int | None = None) -> DataFrame:
     """Add ``session_no`` to rows that each cover ``[start, last]``.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.behavior import BUY, CART, FAV, VIEW, valid_known
 from tidemark.functions.time import HOUR_S, in_valid_range, utc_day, window_end_ms
 from tidemark.operators.ranking import top_n
-from tidemark.operators.sessions import SESSION, sessionize
+from tidemark.operators.sessions import SESSION, session_sums, sessionize
 from tidemark.sources.tables import user_behavior
 
 HOURS_IN_MARCH = 744
@@ -267,12 +267,10 @@ WHERE s.std > 0 AND (h.views - s.mean) / s.std >= 4
 def sessions_of(rows: DataFrame, *, gap_seconds: int = SESSION_GAP_S,
                 rows_per_bucket: int | None = None) -> DataFrame:
     """One row per user session: start, end (last row + gap), events, views, buys."""
-    numbered = sessionize(rows.select("user_id", "seq", "behavior", "timestamp"), user="user_id",
-                          ts="timestamp", gap_seconds=gap_seconds, rows_per_bucket=rows_per_bucket)
-    agg = numbered.groupBy("user_id", SESSION).agg(
-        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
-        F.count(F.lit(1)).alias("events"), _count_if(VIEW, "views"), _count_if(BUY, "buys"))
-    return agg.select("user_id", F.timestamp_seconds("first_ts").alias("session_start"),
+    sums = {"events": F.lit(1), "views": _is(VIEW).cast("long"), "buys": _is(BUY).cast("long")}
+    sessions = session_sums(rows, sums, user="user_id", ts="timestamp", gap_seconds=gap_seconds,
+                            rows_per_bucket=rows_per_bucket)
+    return sessions.select("user_id", F.timestamp_seconds("first_ts").alias("session_start"),
                       F.timestamp_seconds(F.col("last_ts") + F.lit(gap_seconds))
                       .alias("session_end"),
                       "events", "views", "buys")
