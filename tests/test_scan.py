@@ -77,6 +77,7 @@ DEALT = [
     (firing.behavior_every_n_purge, firing.BEHAVIOR_EVERY_N_PURGE_SQL, "behavior, window_end, _scan_bucket"),
     (firing.behavior_every_n_purge, firing.BEHAVIOR_EVERY_N_PURGE_SQL, "behavior, window_end, _chunk"),
     (clickstream.user_sessions, clickstream.USER_SESSIONS_SQL, "user_id, _slot"),
+    (clickstream.user_sessions, clickstream.USER_SESSIONS_SQL, "user_id"),
 ]
 
 

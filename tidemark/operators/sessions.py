@@ -43,13 +43,13 @@ def sessionize(df: DataFrame, *, user: str, ts: str, gap_seconds: int, tie: str
        sessions began in earlier buckets;
     4. joined back, the session number is the sum of the three parts.
     """
-    width = width_seconds or scan.bucket_width(df, ts, rows_per_bucket)
+    width, rows = (width_seconds, 0) if width_seconds else scan.measure(df, ts, rows_per_bucket)
     b = "_sbucket"
     x = df.withColumn(b, F.coalesce(F.floor(F.col(ts) / F.lit(width)).cast("long"),
                                     F.lit(0).cast("long")))
     w = Window.partitionBy(user, b).orderBy(ts, tie)
     gap = F.lit(gap_seconds)
-    marked = x.withColumn("_ls", F.coalesce((F.col(ts) - F.lag(ts).over(w) > gap).cast("int"),
+    marked = scan.deal(x, rows, user, b).withColumn("_ls", F.coalesce((F.col(ts) - F.lag(ts).over(w) > gap).cast("int"),
                                             F.lit(0)))
     local = marked.withColumn("_lsum", F.sum("_ls").over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -57,7 +57,7 @@ def sessionize(df: DataFrame, *, user: str, ts: str, gap_seconds: int, tie: str
                                         F.sum("_ls").alias("_starts"))
     wb = Window.partitionBy(user).orderBy(b)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = totals.withColumn("_prev_last", F.max("_last").over(before)).withColumn(
+    flagged = scan.deal(totals, rows, user).withColumn("_prev_last", F.max("_last").over(before)).withColumn(
         "_ff", (F.col("_prev_last").isNull()
                 | (F.col("_first") - F.col("_prev_last") > gap)).cast("long"))
     prefix = flagged.withColumn(
@@ -85,7 +85,7 @@ def session_sums(df: DataFrame, sums: dict[str, Column], *, user: str, ts: str,
         F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), *totals)
     in_time = Window.partitionBy(user).orderBy("_slot")
     starts = F.coalesce((F.col("first_ts") - F.lag("last_ts").over(in_time) > gap_seconds).cast("long"), F.lit(1))
-    numbered = slots.withColumn("_start", starts).withColumn(SESSION, F.sum("_start").over(in_time))
+    numbered = scan.deal(slots, rows, user).withColumn("_start", starts).withColumn(SESSION, F.sum("_start").over(in_time))
     return numbered.groupBy(user, SESSION).agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *totals)
 
