@@ -36,6 +36,22 @@ def test_propensity_ranks_coming_purchases(spark, rows):
     assert BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(judged) > 0.7
 
 
+def test_propensity_reads_its_training_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for batch in rows:
+            read.add(len(batch))
+            yield batch
+
+    made = spark.range(600).select(
+        (F.col("id") % 40).alias("user_id"), (F.col("id") % 7).alias("item_id"),
+        F.when(F.col("id") % 9 == 0, "buy").otherwise("pv").alias("behavior"), (F.col("id") * 600).alias("timestamp"))
+    models.buy_propensity(made.mapInPandas(count, made.schema), 600 * 600)
+    # Once for the pairs, once for the items and once for the purchases.
+    assert 0 < read.value <= 3 * 600
+
+
 def test_forecast_beats_the_day_before(spark, rows):
     views = rows.where(is_view())
     seen = views.groupBy("item_id", window_end_ms("timestamp", HOUR_S).alias("window_end")).agg(

@@ -77,7 +77,13 @@ def buy_propensity(rows: DataFrame, until: int, horizon_s: int = DAY_S) -> DataF
         "user_id", "item_id", F.lit(1.0).alias("label")).distinct()
     past = pair_touches(rows, cut).join(bought, ["user_id", "item_id"], "left").fillna(0.0, ["label"])
     steps = [VectorAssembler(inputCols=TOUCHES, outputCol="features"), LogisticRegression(regParam=1e-4)]
-    scored = Pipeline(stages=steps).fit(past).transform(pair_touches(rows, until))
+    # The estimator goes over its rows several times, and each time would shuffle the table anew.
+    past = past.select(*TOUCHES, "label").persist()
+    try:
+        model = Pipeline(stages=steps).fit(past)
+    finally:
+        past.unpersist()
+    scored = model.transform(pair_touches(rows, until))
     # Without a purchase to learn from, the model knows one class only.
     chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
     return scored.select("user_id", "item_id", chance.alias("score"))
