@@ -4,6 +4,7 @@ compare the final result with the exact batch form (and its SQL)."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pyarrow.compute as pc
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.oracle import assert_same, duckdb_frame, rows
+from tidemark.operators.sessions import session_sums
 from tidemark.plans import firing as fr
 from tidemark.plans import late_data as ld
 from tidemark.plans import pairs as pr
@@ -202,3 +204,21 @@ def test_native_watermark_keeps_at_least_the_exact_rows(spark, sf0001, behavior_
     assert len(m) == len(got)
     assert (m["view_count"] <= m["n"]).all()
     assert (m["view_count"] >= m["view_count_exact"].fillna(0)).all()
+
+
+def test_session_stream_adds_up_rows_before_it_looks_for_gaps(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def noted(*args, **options):
+        found = session_sums(*args, **options)
+        plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+        return found
+
+    monkeypatch.setattr(watermarked, "session_sums", noted)
+    rows = [(i, 1 + i % 2, 5, 1, "pv", 1_772_323_200 + t) for i, t in enumerate([0, 10, 1_800, 1_811, 3_700, 3_700])]
+    job = watermarked.SessionStream(spark, str(tmp_path))
+    job.process(spark.createDataFrame(rows, watermarked.BEHAVIOR), 0)
+    job.flush()
+    got = sorted((r.user_id, r.session_start.timestamp() - 1_772_323_200, r.events) for r in job.sessions().collect())
+    assert got == [(1, 0, 2), (1, 3_700, 1), (2, 10, 1), (2, 1_811, 1), (2, 3_700, 1)]
+    assert re.search(r"Aggregate \[user_id#\d+L?, _slot#\d+L?\]", plans[0]), plans[0]

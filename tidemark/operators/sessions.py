@@ -78,7 +78,7 @@ def session_sums(df: DataFrame, sums: dict[str, Column], *, user: str, ts: str,
     """
     width, rows = scan.measure(df, ts, rows_per_bucket)
     slot = F.floor(F.col(ts) / F.lit(max(1, min(width, gap_seconds))))
-    slotted = df.where(F.col(user).isNotNull()).select(
+    slotted = df.select(
         user, ts, slot.alias("_slot"), *[c.alias(name) for name, c in sums.items()])
     totals = [F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in sums]
     slots = scan.deal(slotted, rows, user, "_slot").groupBy(user, "_slot").agg(
@@ -88,23 +88,3 @@ def session_sums(df: DataFrame, sums: dict[str, Column], *, user: str, ts: str,
     numbered = scan.deal(slots, rows, user).withColumn("_start", starts).withColumn(SESSION, F.sum("_start").over(in_time))
     return numbered.groupBy(user, SESSION).agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *totals)
-
-
-def sessionize_intervals(df: DataFrame, *, user: str, start: str, last: str, gap_seconds: int,
-                         tie: str = "seq", width_seconds: int | None = None) -> DataFrame:
-    """Add ``session_no`` to rows that each cover ``[start, last]``.
-
-    Used to merge already-built partial sessions with new rows: an interval
-    opens a new session when it starts more than ``gap_seconds`` after the
-    greatest ``last`` of the user's earlier intervals (by start, then tie).
-    """
-    width = width_seconds or scan.bucket_width(df, start)
-    bucket = F.floor(F.col(start) / F.lit(width))
-    with_prev = scan.running(df, [scan.maximum("_prev_last", F.col(last))], order=[start, tie],
-                             keys=[user], inclusive=False, bucket=bucket)
-    starts = with_prev.withColumn(
-        "_start", (F.col("_prev_last").isNull()
-                   | ((F.col(start) - F.col("_prev_last")) > F.lit(gap_seconds))).cast("int"))
-    numbered = scan.running(starts, [scan.total(SESSION, F.col("_start"))], order=[start, tie],
-                            keys=[user], inclusive=True, bucket=bucket)
-    return numbered.drop("_prev_last", "_start").withColumn(SESSION, F.col(SESSION).cast("long"))

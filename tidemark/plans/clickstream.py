@@ -268,7 +268,7 @@ def sessions_of(rows: DataFrame, *, gap_seconds: int = SESSION_GAP_S,
                 rows_per_bucket: int | None = None) -> DataFrame:
     """One row per user session: start, end (last row + gap), events, views, buys."""
     sums = {"events": F.lit(1), "views": _is(VIEW).cast("long"), "buys": _is(BUY).cast("long")}
-    sessions = session_sums(rows, sums, user="user_id", ts="timestamp", gap_seconds=gap_seconds,
+    sessions = session_sums(rows.where(F.col("user_id").isNotNull()), sums, user="user_id", ts="timestamp", gap_seconds=gap_seconds,
                             rows_per_bucket=rows_per_bucket)
     return sessions.select("user_id", F.timestamp_seconds("first_ts").alias("session_start"),
                       F.timestamp_seconds(F.col("last_ts") + F.lit(gap_seconds))

@@ -18,7 +18,7 @@ from tidemark.functions.behavior import is_view
 from tidemark.functions.time import HOUR_S, in_valid_range, window_end_ms
 from tidemark.operators import watermark as wmk
 from tidemark.operators.ranking import top_n_by_count
-from tidemark.operators.sessions import SESSION, sessionize_intervals
+from tidemark.operators.sessions import session_sums
 from tidemark.plans.ingest import EVENT_COLUMNS, first_arrivals
 from tidemark.plans.late_data import (ASCENDING_DELAY_MS, BOUNDED_DELAY_MS, DEDUP_LATENESS_S,
                                       SESSION_LATENESS_S)
@@ -254,16 +254,9 @@ class SessionStream(BatchJob):
             kept = with_prev.where(
                 F.col(wmk.PREV_MAX).isNull()
                 | ((F.col(wmk.PREV_MAX) - F.col("timestamp")) <= self.lateness_s))
-            rows = kept.select(
-                "user_id", F.col("timestamp").alias("start"), F.col("timestamp").alias("last"),
-                F.lit(1).cast("long").alias("events"), is_view().cast("long").alias("views"),
-                (F.col("behavior") == "buy").cast("long").alias("buys"), "seq")
-            rows = rows.fillna(0, ["views", "buys"])
-            numbered = sessionize_intervals(rows, user="user_id", start="start", last="last",
-                                            gap_seconds=self.gap_s, tie="seq")
-            sessions = numbered.groupBy("user_id", SESSION).agg(
-                F.timestamp_seconds(F.min("start")).alias(TIME), F.max("last").alias("last"),
-                *[F.sum(c).alias(c) for c in ("events", "views", "buys")])
+            sums = {"events": F.lit(1), "views": is_view().cast("long"), "buys": (F.col("behavior") == "buy").cast("long")}
+            found = session_sums(kept, sums, user="user_id", ts="timestamp", gap_seconds=self.gap_s)
+            sessions = found.select("user_id", F.timestamp_seconds("first_ts").alias(TIME), F.col("last_ts").alias("last"), *sums)
             new_max = greatest_known(carried, batch_max)
             self.open.add(sessions, new_max, batch_id, self._emit)
             self.store.save_state(scalar_state(self.spark, new_max), "max_ts", batch_id)
