@@ -120,6 +120,17 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(label))
 
 
+def test_links_of_a_large_group_grow_with_its_size(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 4)
+    base = _prose(9, 200).split()
+    rows = [(i, " ".join([*base, f"edit{i}"])) for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = docs.select("doc_id", F.lit(200).cast("long").alias("n_shingles"), F.lit(0).cast("long").alias("component"))
+    links = near_duplicates.confirmed_links(docs, groups, 2, 80)
+    assert links.count() < 3 * len(rows)
+    assert {r.node: r.component for r in components.connected_components(links).collect()} == {i: 0 for i in range(1, 160)}
+
+
 def test_copies_meet_under_a_key_led_by_another_text(spark):
     """Sets 10 and 11 are alike; under each key that they share, an unlike set has a smaller id."""
     size, part = near_duplicates.CHUNKS * near_duplicates.CHUNK_VALUES, near_duplicates.CHUNK_VALUES

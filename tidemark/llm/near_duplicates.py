@@ -175,7 +175,10 @@ def tied(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all sets of at least ``percent`` similarity: (node, smallest node)."""
+    """Links that connect all sets of at least ``percent`` similarity: (node, smallest node).
+
+    Sets that share an id are connected already.
+    """
     sizes = np.array([len(s) for s in sets])
     _, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), sizes)
@@ -193,15 +196,19 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np
         present[row[part], column[part] - low] = 1
         common += present @ present.T
     linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    return tied(ids, linked)
+    a, b = tied(ids, linked | (ids[:, None] == ids))
+    links = np.unique(np.stack([a, b])[:, a != b], axis=1)
+    return links[0], links[1]
 
 
 def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents of a group with similar full shingle sets.
 
     ``groups`` holds (doc_id, n_shingles, component).  Groups of more than one block are
-    split by set size, as linked sets differ little in size, and then by hash; every two
-    blocks that can hold a link meet in a task of their own.
+    split by set size, as linked sets differ little in size, and then by hash.  All blocks
+    of a size meet the first one there, which connects most groups of copies.  In groups that
+    are still apart, every two other blocks that can hold a link meet too, and only links
+    between documents that are not connected yet are added.
     """
     total = groups.groupBy("component").agg(F.count("*").alias("members"))
     step = float(np.log(100 / percent)) + 1e-6
@@ -221,7 +228,29 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: int
         F.transform(blocks(0), lambda q: F.struct(here.alias("c"), F.least("own", q).alias("p"), here.alias("d"), F.greatest("own", q).alias("q"))),
         F.transform(blocks(1), lambda q: F.struct(here.alias("c"), F.col("own").alias("p"), (here + 1).alias("d"), q.alias("q"))),
         F.transform(blocks(-1), lambda q: F.struct((here - 1).alias("c"), q.alias("p"), here.alias("d"), F.col("own").alias("q"))))
-    placed = classed.join(table, "component").withColumn("own", own).select("doc_id", "component", pairs.alias("pairs"))
+    placed = classed.join(table, "component").withColumn("own", own).select("doc_id", "component", "members", pairs.alias("pairs"))
+
+    def with_first(pair: Column) -> Column:
+        return (pair["p"] == 0) & ((pair["c"] == pair["d"]) | (pair["q"] == 0))
+
+    links = staged(linked_in_blocks(docs, placed.withColumn("label", F.col("doc_id")).withColumn(
+        "pairs", F.filter("pairs", with_first)), words, percent), "confirmed")
+    large = placed.where(F.col("members") > 2 * BLOCK_ROWS)
+    if large.isEmpty():
+        return links
+    labelled = large.join(connected_components(links).toDF("doc_id", "label"), "doc_id", "left").withColumn(
+        "label", F.coalesce("label", "doc_id"))
+    apart = labelled.groupBy("component").agg(F.min("label").alias("low"), F.max("label").alias("high")).where(
+        F.col("low") < F.col("high")).select("component")
+    left = staged(labelled.join(apart, "component").withColumn("pairs", F.filter("pairs", lambda pair: ~with_first(pair))), "apart")
+    return links if left.isEmpty() else links.unionByName(linked_in_blocks(docs, left, words, percent))
+
+
+def linked_in_blocks(docs: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between the labels of documents with similar full shingle sets.
+
+    ``placed`` holds (doc_id, label, component, pairs): the pairs of blocks in which a document is compared.
+    """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,22 +258,22 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: int
                 shingles, bounds = shingle_sets(data, offsets, words)
                 part = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("component"), part.column("pairs"),
+                    [part.column("label"), part.column("component"), part.column("pairs"),
                      pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))],
-                    names=["doc_id", "component", "pairs", "shingles"])
+                    names=["label", "component", "pairs", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(placed, "doc_id")
-    sets = texts.select("doc_id", "component", "pairs", "text").mapInArrow(
-        shingle, "doc_id long, component long, pairs array<struct<c:int,p:int,d:int,q:int>>, shingles array<long>")
+    sets = texts.select("label", "component", "pairs", "text").mapInArrow(
+        shingle, "label long, component long, pairs array<struct<c:int,p:int,d:int,q:int>>, shingles array<long>")
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id").to_numpy()
+        ids = table.column("label").to_numpy()
         lists = table.column("shingles").combine_chunks()
         values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
         a, b = link_sets(ids, [values[x:y] for x, y in zip(ends[:-1], ends[1:])], percent)
         return pa.table({"a": a, "b": b})
 
-    met = sets.select("doc_id", "component", F.explode("pairs").alias("pair"), "shingles")
+    met = sets.select("label", "component", F.explode("pairs").alias("pair"), "shingles")
     return met.groupBy("component", "pair").applyInArrow(compare, "a long, b long")
 
 
