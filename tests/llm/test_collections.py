@@ -100,6 +100,17 @@ def test_phrase_filter_may_be_full(docs, texts, monkeypatch):
     assert {tuple(r) for r in phrases.collocations(docs, 5, 4, 100).collect()} == want
 
 
+def test_only_phrases_with_support_in_all_are_counted_again(spark, monkeypatch):
+    from tidemark.llm.hash_filter import HashFilter
+
+    made, sizes = HashFilter.of, []
+    monkeypatch.setattr(HashFilter, "of", lambda hashes: sizes.append(hashes.count()) or made(hashes))
+    rows = [(f"often seen. rare{i} word{i}", "en") for i in range(10) for _ in range(5)]
+    found = phrases.collocations(spark.createDataFrame(rows, "text string, lang string").coalesce(1)).collect()
+    assert [(r.phrase, r.a) for r in found] == [("often seen", 50)]
+    assert sizes == [3, 0]  # often, seen, often seen
+
+
 def _ranked(items, texts, top: int):
     term = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
     counts = [Counter(term.findall(_lower(text))) for text in texts]

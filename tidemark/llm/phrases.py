@@ -1,10 +1,8 @@
 """Word phrases that occur more often than their parts would suggest.
 
-Frequent phrases are found by partitioning.  The tables' partitions are dealt into
-``SHARDS`` shards, and each shard is mined completely at the support lowered in proportion:
-a phrase that occurs ``support`` times in all occurs at least ``support / SHARDS`` times in
-one of them.  The locally frequent phrases of all shards are united, and a last pass counts
-all of these over the whole corpus.
+Frequent phrases are found by partitioning.  Each partition of the texts is mined on its own
+for hashes of phrases, and the counts of all partitions are added up.  Hashes with the support
+wanted are united, and a last pass counts their phrases over the whole corpus.
 
 What passes carry to the next one is a bit array of fixed size that holds every frequent
 phrase and a few others by chance.  It only spares work: results are exact however full it is.
@@ -18,7 +16,6 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +24,6 @@ from tidemark.llm.packed import BYTE_CODES, block_texts, mix, rows_of, run_hashe
 from tidemark.llm.staging import staged
 from tidemark.session import ship_package
 
-SHARDS = 8
 UNKNOWN = "und"
 # Phrases that a task holds before it counts them and hands them on.
 HELD_PHRASES = 1 << 21
@@ -110,22 +106,20 @@ def counts_of(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys[bounds[:-1]].view(np.int64)), pa.array(np.diff(bounds))], names=["key", "n"])
 
 
-def frequent_in_a_shard(texts: DataFrame, support: int, hashes: Callable[[Words], Iterator[np.ndarray]]) -> HashFilter:
-    """Phrases with at least their share of ``support`` in one of the shards.
+def frequent_phrases(texts: DataFrame, support: int, hashes: Callable[[Words], Iterator[np.ndarray]]) -> HashFilter:
+    """Phrases that occur at least ``support`` times in all partitions together.
 
     ``hashes`` gives the phrases to count of a block of texts.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = np.uint64(TaskContext.get().partitionId() % SHARDS)
         held, size = np.empty(HELD_PHRASES, np.uint64), 0
         for batch in batches:
             for words in words_of(batch.column(0), language_hashes(batch.column(1))):
                 for part in hashes(words):
                     while len(part):
                         taken = part[:HELD_PHRASES - size]
-                        # The lowest bits of a hash make room for the shard.
-                        held[size:size + len(taken)] = taken & ~np.uint64(SHARDS - 1) | shard
+                        held[size:size + len(taken)] = taken
                         size, part = size + len(taken), part[len(taken):]
                         if size == HELD_PHRASES:
                             yield from counts_of(held)
@@ -133,8 +127,7 @@ def frequent_in_a_shard(texts: DataFrame, support: int, hashes: Callable[[Words]
         if size:
             yield from counts_of(held[:size])
 
-    local = -(-support // SHARDS)
-    found = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= local)
+    found = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
     return HashFilter.of(found.select("key"))
 
 
@@ -144,10 +137,10 @@ def count_phrases(texts: DataFrame, support: int, longest: int) -> DataFrame:
     A row with a null phrase tells how many words each language has.
     """
     ship_package(texts.sparkSession)
-    pairs = frequent_in_a_shard(texts, support, lambda words: (h for _, _, h in words.phrases(min(2, longest))))
+    pairs = frequent_phrases(texts, support, lambda words: (h for _, _, h in words.phrases(min(2, longest))))
     wanted = pairs
     if longest > 2:
-        wanted |= frequent_in_a_shard(texts, support, lambda words: (
+        wanted |= frequent_phrases(texts, support, lambda words: (
             h for length, _, h in words.phrases(longest, pairs) if length > 2))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
