@@ -164,6 +164,16 @@ def test_jaccard_join_matches_brute_force(docs, texts, monkeypatch, words, perce
     assert sorted(tuple(r) for r in got) == _components(texts, words, percent)
 
 
+def test_only_ngrams_of_several_sets_are_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(jaccard_join, "staged", lambda frame, name: stored.append(staged(frame, name)) or stored[-1])
+    texts = [" ".join(f"w{i}x{k}" for k in range(200)) for i in range(20)] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = jaccard_join.link_documents(docs).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 20 for i in range(60)}
+    assert max(frame.count() for frame in stored) == len(texts)
+
+
 def test_jaccard_join_with_repeated_and_null_ids(spark, nothing):
     docs = spark.createDataFrame([(5, "a b c d e"), (5, "a b c d e"), (2, "A b c d e"), (None, "a b c d e"), (7, None)],
                                  "doc_id long, text string")

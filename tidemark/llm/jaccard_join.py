@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -64,7 +64,12 @@ def described(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id string, spread array<tinyint>")
 
 
-def frequent_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+def among(batch: pa.RecordBatch, wanted: HashFilter) -> pa.RecordBatch:
+    """The rows of (doc_id, text, hash) whose hash is wanted, and a few others by chance."""
+    return batch.filter(pa.array(wanted.holds(batch.column(2).to_numpy().view(np.uint64))))
+
+
+def frequent_grams(docs: DataFrame, wanted: HashFilter, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams, in order of their hashes, and their places from rare to frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +80,7 @@ def frequent_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]
 
         held, size = [], 0
         for batch in batches:
-            for _, _, data, offsets in block_texts(batch.column(1)):
+            for _, _, data, offsets in block_texts(among(batch, wanted).column(1)):
                 held.append(shingle_sets(data, offsets, words)[0])
                 size += len(held[-1])
                 if size >= HELD_GRAMS:
@@ -91,15 +96,18 @@ def frequent_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]
     return grams[order], len(rows) - order
 
 
-def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(gram, place, doc_id, size, mark): the first n-grams of every set, rare ones first.
+def prefixes(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """(gram, place, doc_id, size): the first n-grams of the documents in ``sets``, rare ones first.
 
-    Sets with ``percent`` similarity share one of these.  ``mark`` is equal for equal sets.
+    Sets with ``percent`` similarity share one of these.  A few other documents may be among them.
     """
-    listed, places = frequent_grams(docs, words)
+    wanted = HashFilter.of(sets.select(F.xxhash64("doc_id").alias("hash")))
+    docs = docs.withColumn("hash", F.xxhash64("doc_id"))
+    listed, places = frequent_grams(docs, wanted, words)
 
     def first_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = among(batch, wanted)
             for first, last, data, offsets in block_texts(batch.column(1)):
                 grams, bounds = shingle_sets(data, offsets, words)
                 sizes = np.diff(bounds)
@@ -116,14 +124,13 @@ def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 start = np.searchsorted(row[often], np.arange(len(sizes)))
                 place[often] = np.arange(len(often)) + (np.diff(rare[bounds]) - start)[row[often]]
                 keep = place <= (sizes - (sizes * percent + 99) // 100)[row]
-                marks = np.diff(np.append(np.uint64(0), np.cumsum(mix(grams)))[bounds]).view(np.int64)
                 row = row[keep]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams[keep].view(np.int64)), pa.array(place[keep].astype(np.int32)),
-                     batch.column(0).slice(first, last - first).take(pa.array(row)), pa.array(sizes[row].astype(np.int32)),
-                     pa.array(marks[row])], names=["gram", "place", "doc_id", "size", "mark"])
+                     batch.column(0).slice(first, last - first).take(pa.array(row)), pa.array(sizes[row].astype(np.int32))],
+                    names=["gram", "place", "doc_id", "size"])
 
-    return docs.mapInArrow(first_grams, "gram long, place int, doc_id long, size int, mark long")
+    return docs.mapInArrow(first_grams, "gram long, place int, doc_id long, size int")
 
 
 def overlap(percent: int, size: Column, other: Column) -> Column:
@@ -154,7 +161,7 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(wanted.holds(batch.column(2).to_numpy().view(np.uint64))))
+            batch = among(batch, wanted)
             for first, last, data, offsets in block_texts(batch.column(1)):
                 grams, bounds = shingle_sets(data, offsets, words)
                 yield pa.RecordBatch.from_arrays(
@@ -214,9 +221,11 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     def linked(pairs: DataFrame) -> DataFrame:
         return staged(verified(staged(alike_in_ranges(pairs, sets, percent), "pairs"), texts, words, percent), "links")
 
-    first = staged(prefixes(texts, words, percent), "prefixes")
-    common = first.groupBy("gram").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low < high").select("gram")
-    shared = staged(first.drop("mark").join(common, "gram").join(sets.select("doc_id"), "doc_id"), "shared")
+    # One shuffle finds the n-grams of several documents and keeps their rows.
+    alike = Window.partitionBy("gram")
+    first = prefixes(texts, sets, words, percent).withColumn("low", F.min("doc_id").over(alike)).withColumn(
+        "high", F.max("doc_id").over(alike)).where("low < high").drop("low", "high")
+    shared = staged(first.join(sets.select("doc_id"), "doc_id"), "shared")
 
     heads = shared.groupBy("gram").agg(F.min(F.struct("doc_id", "size", "place")).alias("head"))
     pairs = shared.join(heads, "gram").where(
