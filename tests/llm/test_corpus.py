@@ -159,6 +159,20 @@ def test_copies_that_share_one_chunk_meet_behind_other_texts(spark, monkeypatch,
     assert found[11] == found.get(10, 10)
 
 
+def test_a_large_key_with_few_strays_takes_rows_in_proportion(spark, monkeypatch):
+    """A few unlike sets under the key of many copies meet all of them, and copies do not meet each other."""
+    monkeypatch.setattr(near_duplicates, "KEY_ROWS", 16)
+    rows = [(7, i, 0 if i > 3 else i) for i in range(1, 401)]
+    met = spark.createDataFrame(rows, "key long, doc_id long, component long")
+    groups = met.where("component = 0").select(F.col("doc_id").alias("node"), "component")
+    found = near_duplicates.meetings(near_duplicates.strays(met, groups)).collect()
+    assert len(found) < 2 * len(rows)
+    blocks = {}
+    for r in found:
+        blocks.setdefault(r.doc_id, set()).add((r.p, r.q))
+    assert all(blocks[stray] & blocks[i] for stray in (1, 2, 3) for i in range(1, 401))
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 90), (100, 90)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}

@@ -35,7 +35,7 @@ NEAR = 2 * CHUNKS
 GROUP_DISTANCE = 20
 # Documents of a group that are compared with each other at a time are twice this many.
 BLOCK_ROWS = 128
-# Up to so many documents under one key, all signatures are compared with each other.
+# Documents under one key whose signatures are compared with each other at a time.
 KEY_ROWS = 1024
 # Signature values whose frequency counts when documents are filed under their rarest ones, at most.
 LISTED = 1 << 16
@@ -115,9 +115,9 @@ def similar_groups(sets: DataFrame) -> DataFrame:
 
     The smallest document filed under a key is compared with all others there.  If that does
     not bring those others into one group, some of them may still be similar to each other.
-    Up to ``KEY_ROWS`` documents are then all compared.  Documents of larger keys are filed once
-    more, under their rarest signature values; if those leave a large key too, its documents
-    are compared in blocks.
+    Those outside the largest group of the key are then compared with all others.  Where they
+    are more than ``KEY_ROWS``, the documents of the key are filed once more, under their rarest
+    signature values, before that.
     """
     signed = sets.select("doc_id", "signature")
     other = signed.toDF("head", "head_signature")
@@ -140,27 +140,57 @@ def similar_groups(sets: DataFrame) -> DataFrame:
         near = met.select("doc_id", "head").distinct().join(signed, "doc_id").join(other, "head").where(
             distance <= GROUP_DISTANCE).select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
         groups = connected_components(near if groups is None else near.unionByName(groups.toDF("a", "b")))
-        group = F.coalesce("component", "doc_id")
-        apart = met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").groupBy("key").agg(
-            F.min(group).alias("first"), F.max(group).alias("last"), F.count("*").alias("members")).where(
-            F.col("first") < F.col("last")).select("key", "members")
-        left = staged(met.join(apart, "key").select("key", "doc_id", "members"), "apart")
+        left = staged(strays(met, groups), "apart")
         if left.isEmpty():
             break
-        parts = F.when(F.col("members") <= KEY_ROWS, 1).otherwise(F.ceil(2 * F.col("members") / KEY_ROWS)).cast("int")
-        own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
-        small = left.where(F.col("members") <= KEY_ROWS) if again else left
-        blocks = small.select("key", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-        links = blocks.select("key", "doc_id", F.least("own", "part").alias("p"), F.greatest("own", "part").alias("q")).join(
-            signed, "doc_id").groupBy("key", "p", "q").applyInArrow(compare, "a long, b long")
+        large = F.col("strays") > KEY_ROWS
+        links = meetings(left.where(~large) if again else left).join(signed, "doc_id").groupBy("key", "p", "q").applyInArrow(
+            compare, "a long, b long")
         groups = connected_components(links.unionByName(groups.toDF("a", "b")))
-        large = left.where(F.col("members") > KEY_ROWS).select("doc_id").distinct()
-        if not again or large.isEmpty():
+        crowded = left.where(large).select("doc_id").distinct()
+        if not again or crowded.isEmpty():
             break
-        filed = staged(rare_keys(signed.join(large, "doc_id", "left_semi")), "filed")
+        filed = staged(rare_keys(signed.join(crowded, "doc_id", "left_semi")), "filed")
     return groups
 
 
+def strays(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, doc_id, stray, members, strays) of the keys whose documents are in several groups.
+
+    A stray is outside the largest group of its key.
+    """
+    grouped = met.select("key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("n"))
+    apart = sizes.groupBy("key").agg(F.sum("n").alias("members"), F.max(F.struct("n", "group")).alias("most")).where(
+        F.col("most.n") < F.col("members"))
+    return grouped.join(apart, "key").select(
+        "key", "doc_id", (F.col("group") != F.col("most.group")).alias("stray"), "members",
+        (F.col("members") - F.col("most.n")).alias("strays"))
+
+
+def meetings(left: DataFrame) -> DataFrame:
+    """(key, doc_id, p, q): blocks in which every stray meets all documents of its key.
+
+    Documents of the largest group need not meet each other, so the rows grow with the
+    documents as long as the strays of a key fit in one block.
+    """
+
+    def parts(rows: str) -> Column:
+        return F.when(F.col("members") <= KEY_ROWS, 1).otherwise(F.ceil(2 * F.col(rows) / KEY_ROWS)).cast("int")
+
+    def own(rows: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), parts(rows)).cast("int")
+
+    def all_of(rows: str) -> Column:
+        return F.sequence(F.lit(0), parts(rows) - 1)
+
+    as_any = F.transform(all_of("strays"), lambda p: F.struct(p.alias("p"), own("members").alias("q")))
+    as_stray = F.transform(all_of("members"), lambda q: F.struct(own("strays").alias("p"), q.alias("q")))
+    pairs = F.when(F.col("stray"), F.array_union(as_any, as_stray)).otherwise(as_any)
+    return left.select("key", "doc_id", F.explode(pairs).alias("pair")).select("key", "doc_id", "pair.*")
+
+
 def tied(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect what a matrix of links connects: (node, smallest node)."""
     label, reach = np.arange(len(ids)), None
