@@ -173,6 +173,14 @@ def test_a_large_key_with_few_strays_takes_rows_in_proportion(spark, monkeypatch
     assert all(blocks[stray] & blocks[i] for stray in (1, 2, 3) for i in range(1, 401))
 
 
+def test_settled_links_are_not_walked_again(spark, monkeypatch):
+    stages = []
+    monkeypatch.setattr(components, "staged", lambda frame, name: stages.append(name) or frame.localCheckpoint())
+    links = spark.createDataFrame([(i, 1) for i in range(2, 9)], "a long, b long")
+    assert {r.node: r.component for r in components.connected_components(links).collect()} == {i: 1 for i in range(2, 9)}
+    assert len(stages) == 1
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 90), (100, 90)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}

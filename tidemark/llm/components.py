@@ -17,15 +17,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, after a number of rounds that grows with the logarithm of its size.
     """
     current = staged(_downward(links.select(F.col("a").alias("node"), F.col("b").alias("component"))), "links")
-    mark = _fingerprint(current)
-    while mark[0]:
+    while not _settled(current):
         both = current.unionByName(current.select(
             F.col("component").alias("node"), F.col("node").alias("component")))
         current = _to_smallest(both, larger=True)
         current = staged(_to_smallest(current, larger=False), "links")
-        before, mark = mark, _fingerprint(current)
-        if mark == before:
-            break
     return current
 
 
@@ -47,6 +43,9 @@ def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
     return _downward(moved)
 
 
-def _fingerprint(links: DataFrame) -> tuple[int, int | None]:
-    row = links.agg(F.count("*").alias("n"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)")).alias("h")).first()
-    return row["n"], row["h"]
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has a single link, to one that has none itself."""
+    ends = links.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("component").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not nodes.agg(F.max((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1)))).first()[0]
