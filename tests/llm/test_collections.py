@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 from math import floor, log
 
+import numpy as np
 import pytest
 
 from tidemark.llm import jaccard_join, phrases, ranked_search
@@ -111,6 +112,19 @@ def test_only_phrases_with_support_in_all_are_counted_again(spark, monkeypatch):
     assert sizes == [3, 0]  # often, seen, often seen
 
 
+def test_counts_of_phrases_take_few_bytes():
+    hashes = np.random.default_rng(3).integers(0, 1 << 63, 1 << 20, dtype=np.uint64) * np.uint64(2)
+    hashes[:100] = hashes[0]
+    batch, = phrases.packed_counts(hashes.copy(), 30)
+    assert batch.nbytes < 4 * len(hashes)
+    found = {}
+    for part, size, packed in zip(*(column.to_pylist() for column in batch.columns)):
+        keys, counts = phrases.unpacked_counts(size, packed)
+        found.update(zip((keys.astype(np.int64) + (part << phrases.RANGE_BITS)).tolist(), counts.tolist()))
+    short, n = np.unique(phrases._short(hashes), return_counts=True)
+    assert found == dict(zip(short.tolist(), np.minimum(n, 30).tolist()))
+
+
 def _ranked(items, texts, top: int):
     term = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
     counts = [Counter(term.findall(_lower(text))) for text in texts]

@@ -29,6 +29,8 @@ UNKNOWN = "und"
 HELD_PHRASES = 1 << 21
 # Counts that a task hands on at a time; Spark takes each such batch into memory whole.
 COUNTS_A_BATCH = 1 << 16
+# Ranges of hashes, each of which is counted as a whole, and the bits that tell hashes apart within one.
+HASH_RANGES, RANGE_BITS = 1 << 11, 28
 # Scores reach 1,000,000, so a language has a thousand steps of this size.
 SCORE_STEP = 1000
 
@@ -67,7 +69,7 @@ class Words:
                 total = mix(total[keep] * np.uint64(3) + self.hashes[at + length - 1])
             yield length, at, total
             if length == 2 and frequent is not None:
-                keep = frequent.holds(total)
+                keep = frequent.holds(short_hashes(total))
                 at, total = at[keep], total[keep]
                 joined = np.zeros_like(joined)
                 joined[at] = True
@@ -97,13 +99,41 @@ def language_hashes(column: pa.Array) -> np.ndarray:
     return np.array(values, np.uint64)[coded.indices.to_numpy()]
 
 
-def counts_of(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(key, n) for each key with its number of occurrences; sorts ``keys`` in place."""
-    keys.sort()
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - RANGE_BITS - HASH_RANGES.bit_length() + 1)
+
+
+def short_hashes(hashes: np.ndarray) -> np.ndarray:
+    """Hashes by which frequent phrases are known: a few phrases share one by chance."""
+    return mix(_short(hashes))
+
+
+def packed_counts(hashes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """(part, size, packed): how often each hash occurs, up to ``most``, by range of hashes.
+
+    Sorted hashes differ little from one to the next, so their differences take a fraction of the
+    room of rows with a hash and a count each.
+    """
+    keys = np.sort(_short(hashes))
     firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    for at in range(0, len(firsts), COUNTS_A_BATCH):
-        bounds = np.append(firsts[at:at + COUNTS_A_BATCH + 1], len(keys))[:COUNTS_A_BATCH + 1]
-        yield pa.RecordBatch.from_arrays([pa.array(keys[bounds[:-1]].view(np.int64)), pa.array(np.diff(bounds))], names=["key", "n"])
+    counts = np.minimum(np.diff(np.append(firsts, len(keys))), most).astype(np.uint32)
+    keys = keys[firsts]
+    part = (keys >> np.uint64(RANGE_BITS)).astype(np.int32)
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    steps = np.diff(keys, prepend=keys[:1])
+    steps[starts] = keys[starts] & np.uint64((1 << RANGE_BITS) - 1)
+    cells = np.stack([steps.astype(np.uint32), counts], axis=1).view(np.uint8)
+    ends = np.append(starts[1:], len(keys))
+    packed = [pa.compress(cells[x:y].T.tobytes(), codec="zstd", asbytes=True) for x, y in zip(starts.tolist(), ends.tolist())]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(part[starts]), pa.array((ends - starts).astype(np.int32)), pa.array(packed, pa.binary())], names=["part", "size", "packed"])
+
+
+def unpacked_counts(size: int, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes within their range, and their counts."""
+    cells = np.frombuffer(pa.decompress(packed, decompressed_size=8 * size, codec="zstd"), np.uint8).reshape(8, size)
+    steps, counts = np.ascontiguousarray(cells.T).view(np.uint32).T
+    return np.cumsum(steps, dtype=np.uint32), counts
 
 
 def frequent_phrases(texts: DataFrame, support: int, hashes: Callable[[Words], Iterator[np.ndarray]]) -> HashFilter:
@@ -122,13 +152,23 @@ def frequent_phrases(texts: DataFrame, support: int, hashes: Callable[[Words], I
                         held[size:size + len(taken)] = taken
                         size, part = size + len(taken), part[len(taken):]
                         if size == HELD_PHRASES:
-                            yield from counts_of(held)
+                            yield from packed_counts(held, support)
                             size = 0
         if size:
-            yield from counts_of(held[:size])
+            yield from packed_counts(held[:size], support)
+
+    def add(table: pa.Table) -> pa.Table:
+        parts = [unpacked_counts(*row) for row in zip(table.column("size").to_pylist(), table.column("packed").to_pylist())]
+        keys, counts = (np.concatenate(part) for part in zip(*parts))
+        order = np.argsort(keys)
+        keys = keys[order]
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        often = keys[firsts[np.add.reduceat(counts[order], firsts, dtype=np.int64) >= support]].astype(np.uint64)
+        often |= np.uint64(table.column("part")[0].as_py() << RANGE_BITS)
+        return pa.table({"key": mix(often).view(np.int64)})
 
-    found = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
-    return HashFilter.of(found.select("key"))
+    counted = texts.mapInArrow(count, "part int, size int, packed binary")
+    return HashFilter.of(counted.groupBy("part").applyInArrow(add, "key long"))
 
 
 def count_phrases(texts: DataFrame, support: int, longest: int) -> DataFrame:
@@ -168,7 +208,7 @@ def count_phrases(texts: DataFrame, support: int, longest: int) -> DataFrame:
             for words in words_of(batch.column(0), language_hashes(batch.column(1))):
                 totals += np.bincount(codes[words.rows], minlength=len(names))
                 for length, at, hashes in words.phrases(longest, pairs):
-                    keep = wanted.holds(hashes)
+                    keep = wanted.holds(short_hashes(hashes))
                     at = at[keep]
                     held.append((hashes[keep], words.starts[at] + base, words.ends[at + length - 1] + base,
                                  np.full(len(at), length, np.int32), codes[words.rows[at]]))
